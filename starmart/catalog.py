@@ -217,3 +217,88 @@ def route_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per origin airport: airports reachable over loaded routes, and the most hops needed."""
     edges = reports.route_edges(_loaded(spark, source_dir)[1])
     return reach_summary(edges).select(F.col("node").alias("airport_code"), "reachable", "max_hops")
+
+
+# ------------------------------------------------------------ loads
+
+def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole job into a new folder; row counts of the four stored tables."""
+    from starmart.plans import job
+    from starmart.session import scratch_dir
+    return job.run(spark, read_sources(spark, source_dir), scratch_dir(spark, "star"), "refresh").row_counts
+
+
+def star_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two refreshing runs over one folder; the stored rows are those of one run."""
+    from starmart.plans import job
+    from starmart.session import scratch_dir
+    out_dir = scratch_dir(spark, "refresh")
+    sources = read_sources(spark, source_dir)
+    job.run(spark, sources, out_dir, "refresh")
+    return job.run(spark, sources, out_dir, "refresh").row_counts
+
+
+def star_checked_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checked append of a freshly built star into a new folder."""
+    from starmart.plans import job
+    from starmart.session import scratch_dir
+    return job.run(spark, read_sources(spark, source_dir), scratch_dir(spark, "append"), "append").row_counts
+
+
+def star_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airline report given as SQL text, run over a freshly stored star."""
+    from starmart.plans import job, load
+    from starmart.session import scratch_dir
+    out_dir = scratch_dir(spark, "sql")
+    job.run(spark, read_sources(spark, source_dir), out_dir, "refresh")
+    return load.run_sql(spark, out_dir, load.AIRLINE_DELAY_REPORT_SQL)
+
+
+# ------------------------------------------------------------ streams
+
+def _run_stream(spark: SparkSession, source_dir: str, start, read, with_lookups: bool) -> DataFrame:
+    """Run one streaming job over the flights table until every record is read."""
+    from starmart.session import scratch_dir
+    from starmart.streaming import flights as streams
+    base = scratch_dir(spark, "stream")
+    stream = streams.flight_stream(spark, streams.file_glob(f"{source_dir.rstrip('/')}/flights.parquet"))
+    args = [stream]
+    if with_lookups is True:
+        args.append(read_sources(spark, source_dir))
+    elif with_lookups == "airports":
+        args.append(read_table(spark, source_dir, "airports"))
+    query = start(*args, f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"streaming job failed: {query.exception()}")
+    return read(spark, f"{base}/out")
+
+
+def stream_airline_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.streaming import flights as s
+    return _run_stream(spark, source_dir, s.start_airline_frequencies, s.read_airline_frequencies, False)
+
+
+def stream_arrival_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.streaming import flights as s
+    return _run_stream(spark, source_dir, s.start_arrival_histogram, s.read_arrival_histogram, False)
+
+
+def stream_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.streaming import flights as s
+    return _run_stream(spark, source_dir, s.start_orphan_audit, s.read_running_table, "airports")
+
+
+def stream_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.streaming import flights as s
+    return _run_stream(spark, source_dir, s.start_reject_counts, s.read_running_table, True)
+
+
+def stream_daily_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.streaming import flights as s
+    return _run_stream(spark, source_dir, s.start_daily_arrival_delay, s.read_running_table, True)
+
+
+def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starmart.streaming import flights as s
+    return _run_stream(spark, source_dir, s.start_fact_load, s.read_fact_load, True)
