@@ -302,3 +302,11 @@ def stream_daily_arrival_delay(spark: SparkSession, source_dir: str) -> DataFram
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     from starmart.streaming import flights as s
     return _run_stream(spark, source_dir, s.start_fact_load, s.read_fact_load, True)
+
+
+# ------------------------------------------------------------ model
+
+def arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the arrival-delay regression on the loaded star; held-out metrics per split."""
+    from starmart.plans.model import train_and_evaluate
+    return train_and_evaluate(_loaded(spark, source_dir)[1])

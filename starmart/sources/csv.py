@@ -68,8 +68,28 @@ def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.St
 
 def read_flights_csv(spark: SparkSession, paths: str | Sequence[str],
                      null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Flight records as delivered: the source columns the star uses, typed."""
-    return read_typed_csv(spark, paths, schemas.FLIGHTS_SOURCE, null_tokens)
+    """Flight records as delivered: the source columns the star uses, typed.
+
+    A file without a ``ROW_NUM`` column gets one: data lines are numbered
+    1..n in file order (file path, then split offset, then place in the
+    split) by the distributed ``running_id``, never in a single task.
+    """
+    from starmart.operators.keys import running_id
+
+    raw = spark.read.options(**CSV_OPTIONS).csv(paths if isinstance(paths, str) else list(paths))
+    if "ROW_NUM" in raw.columns:
+        return read_typed_csv(spark, paths, schemas.FLIGHTS_SOURCE, null_tokens)
+    fields = [f for f in schemas.FLIGHTS_SOURCE.fields if f.name != "ROW_NUM"]
+    missing = [f.name for f in fields if f.name not in raw.columns]
+    if missing:
+        raise MissingColumns(f"CSV header lacks {missing}")
+    typed = raw.select(
+        F.col("_metadata.file_path").alias("__file"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__row"),
+        *[_parse(_text(f.name, null_tokens), f.dataType).alias(f.name) for f in fields])
+    numbered = running_id(typed, "ROW_NUM", ["__file", "__block", "__row"])
+    return numbered.select(*[f.name for f in schemas.FLIGHTS_SOURCE.fields])
 
 
 def read_positioned_csv(spark: SparkSession, path: str, schema: T.StructType,
