@@ -7,7 +7,7 @@ lookup lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,7 +276,8 @@ def daily_flight_volume(sources: FlightSources, loaded: DataFrame) -> DataFrame:
     raw = sources.flights.groupBy(flight_date().alias("date")).agg(_count().alias("raw_flights"))
     numbered = positional_id(raw, "time_id", ["date"])
     per_date = loaded.groupBy("date").agg(_count().alias("flights"))
-    return (numbered.join(per_date, "date", "left")
+    # One row per loaded date, never more than the calendar has: bounded.
+    return (numbered.join(F.broadcast(per_date), "date", "left")
                     .select("time_id", "date", "raw_flights",
                             F.coalesce("flights", F.lit(0)).cast(T.LongType()).alias("flights")))
 

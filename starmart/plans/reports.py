@@ -267,8 +267,10 @@ def airport_traffic(loaded: DataFrame, airports: DataFrame) -> DataFrame:
     )).alias("r")).select("r.*")
     counts = roles.groupBy("code").agg(F.sum("dep").cast(T.LongType()).alias("departures"),
                                        F.sum("arr").cast(T.LongType()).alias("arrivals"))
+    # Loaded flights carry only codes that matched the airport list, so
+    # ``counts`` has at most one row per lookup airport: a proven bound.
     return (airports.select(F.col("IATA_CODE").alias("airport_code"))
-                    .join(counts, F.col("airport_code") == F.col("code"), "left")
+                    .join(F.broadcast(counts), F.col("airport_code") == F.col("code"), "left")
                     .select("airport_code",
                             F.coalesce("departures", F.lit(0)).cast(T.LongType()).alias("departures"),
                             F.coalesce("arrivals", F.lit(0)).cast(T.LongType()).alias("arrivals")))
