@@ -26,23 +26,26 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
               .distinct()
               .checkpoint())
     frontier = e.select(F.col("a").alias("source"), F.col("b").alias("target"))
-    reached = frontier.withColumn("hops", F.lit(1).cast(T.IntegerType())).checkpoint()
-    frontier = reached.select("source", "target")
+    rounds = [frontier.withColumn("hops", F.lit(1).cast(T.IntegerType()))]
+    reached = frontier
     hops = 1
     while max_hops is None or hops < max_hops:
         step = (frontier.join(e, F.col("target") == F.col("a"))
                         .select("source", F.col("b").alias("target"))
                         .where(F.col("source") != F.col("target"))
                         .distinct()
-                        .join(reached.select("source", "target"), ["source", "target"], "left_anti")
+                        .join(reached, ["source", "target"], "left_anti")
                         .checkpoint())
         if step.isEmpty():
             break
         hops += 1
-        reached = reached.unionByName(
-            step.withColumn("hops", F.lit(hops).cast(T.IntegerType()))).checkpoint()
+        rounds.append(step.withColumn("hops", F.lit(hops).cast(T.IntegerType())))
+        reached = reached.unionByName(step)
         frontier = step
-    return reached
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -23,7 +23,7 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-           take: dict[str, str], how: str = "left",
+           take: dict[str, str], how: str = "left", checked: bool = False,
            max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach columns of ``dim`` to ``fact`` by exact equality of one key.
 
@@ -32,12 +32,20 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     leaves the taken columns null under ``how='left'`` and drops the row under
     ``how='inner'``.  The lookup key must be unique in ``dim`` or fact rows
     multiply; the star checks verify that before any store.
+
+    Only the key and the taken columns are shipped.  For a lookup read from
+    files, Spark's planner sizes it from file statistics and broadcasts it
+    when it is under ``spark.sql.autoBroadcastJoinThreshold`` (a shuffle join
+    otherwise).  A dimension derived from the fact itself (the calendar) has
+    no such statistics; pass ``checked=True`` to count it against ``max_rows``
+    before broadcasting it.
     """
     key_alias = f"__lookup_{fact_key}"
     side = dim.select(F.col(dim_key).alias(key_alias),
                       *[F.col(src).alias(dst) for src, dst in take.items()])
-    joined = fact.join(bounded_broadcast(side, max_rows),
-                       F.col(fact_key) == F.col(key_alias), how)
+    if checked:
+        side = bounded_broadcast(side, max_rows)
+    joined = fact.join(side, F.col(fact_key) == F.col(key_alias), how)
     return joined.drop(key_alias)
 
 

@@ -15,15 +15,19 @@ from pyspark.sql import types as T
 from starmart.operators.joins import bounded_broadcast
 
 
-def flag_match(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_match(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str,
+               checked: bool = False) -> DataFrame:
     """Add boolean ``flag``: ``column`` equals some ``key`` value exactly.
 
     The keys are de-duplicated first, so the left join never multiplies rows;
-    a null never matches.
+    a null never matches.  As in ``joins.lookup``, keys read from files are
+    sized by the planner; ``checked=True`` counts derived keys before a
+    broadcast.
     """
     alias = f"__match_{flag}"
     side = keys.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
-    joined = df.join(bounded_broadcast(side), F.col(column) == F.col(alias), "left")
+    joined = df.join(bounded_broadcast(side) if checked else side,
+                     F.col(column) == F.col(alias), "left")
     return joined.withColumn(flag, F.col(alias).isNotNull()).drop(alias)
 
 
@@ -64,7 +68,7 @@ def orphan_key_counts(fact: DataFrame, table: str,
     """
     flagged = fact.select(*{c for c, _, _ in references})
     for i, (col, ref, key) in enumerate(references):
-        flagged = flag_match(flagged, col, ref, key, f"__ok{i}")
+        flagged = flag_match(flagged, col, ref, key, f"__ok{i}", checked=True)
     row = flagged.agg(*[F.count_if(F.col(col).isNotNull() & ~F.col(f"__ok{i}")).alias(col)
                         for i, (col, _, _) in enumerate(references)])
     return _unpivot_counts(row, table, [c for c, _, _ in references])

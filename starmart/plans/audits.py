@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from starmart import schemas
 from starmart.functions.dates import flight_date
 from starmart.functions.measures import present
-from starmart.operators.joins import bounded_broadcast
 from starmart.operators.keys import positional_id
 from starmart.operators.profile import fixed_histogram, value_frequencies
 from starmart.operators.quality import flag_match
@@ -173,7 +172,7 @@ def orphan_airport_codes(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.struct(F.lit("destination").alias("role"), F.col("DESTINATION_AIRPORT").alias("code")),
     )).alias("r")).select("r.*")
     codes = airports.select(F.col("IATA_CODE").alias("__known")).where("__known IS NOT NULL").distinct()
-    unmatched = roles.join(bounded_broadcast(codes), F.col("code") == F.col("__known"), "left_anti")
+    unmatched = roles.join(codes, F.col("code") == F.col("__known"), "left_anti")
     return unmatched.groupBy("role", "code").agg(_count().alias("flights"))
 
 
@@ -190,7 +189,7 @@ def orphan_airline_codes(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Per carrier code that names no lookup carrier (null included): rows using it."""
     codes = airlines.select(F.col("IATA_CODE").alias("__known")).where("__known IS NOT NULL").distinct()
     unmatched = flights.select(F.col("AIRLINE").alias("code")).join(
-        bounded_broadcast(codes), F.col("code") == F.col("__known"), "left_anti")
+        codes, F.col("code") == F.col("__known"), "left_anti")
     return unmatched.groupBy("code").agg(_count().alias("flights"))
 
 

@@ -111,7 +111,7 @@ def stage_flights(flights: DataFrame) -> DataFrame:
 def _attach_keys(staged: DataFrame, d_time: DataFrame, d_airlines: DataFrame,
                  d_airports: DataFrame, how: str, names: bool = False) -> DataFrame:
     """Replace date and codes by dimension ids through four broadcast lookups."""
-    out = lookup(staged, d_time, "date", "date", {"time_id": "time_id"}, how)
+    out = lookup(staged, d_time, "date", "date", {"time_id": "time_id"}, how, checked=True)
     airline_take = {"airline_id": "airline_id"}
     origin_take = {"airport_id": "origin_airport_id"}
     destination_take = {"airport_id": "destination_airport_id"}
@@ -167,7 +167,8 @@ def loaded_flights(sources: FlightSources, with_time_id: bool = False) -> DataFr
     d_airports = airport_rows(sources.airports)
     out = staged
     if with_time_id:
-        out = lookup(out, dim_time(sources.flights), "date", "date", {"time_id": "time_id"}, "inner")
+        out = lookup(out, dim_time(sources.flights), "date", "date", {"time_id": "time_id"}, "inner",
+                     checked=True)
     out = lookup(out, d_airlines, "AIRLINE", "IATA_CODE",
                  {"airline_id": "airline_id", "AIRLINE": "airline_name"}, "inner")
     out = lookup(out, d_airports, "ORIGIN_AIRPORT", "IATA_CODE",
