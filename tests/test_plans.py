@@ -37,12 +37,14 @@ def test_top_k_is_not_a_global_sort(spark, small_dir, capsys):
     assert "TakeOrderedAndProject" in text
 
 
-def test_fact_numbering_has_no_single_partition_exchange_on_the_fact(spark, small_dir, capsys):
+def test_fact_rows_shuffle_once_by_range_bucket(spark, small_dir, capsys):
     text = plan_text(fact_flights(read_sources(spark, small_dir)), capsys)
-    assert "EvalPython" not in text
-    # after the checkpoint the fact is read from its ranges; only the tiny
-    # per-range counts pass through a single partition
-    assert text.count("SinglePartition") <= 1
+    tree = text.split("\n\n")[0]
+    assert "EvalPython" not in text and "rangepartitioning" not in text
+    # the rows move once, hashed on their range bucket; the window numbers
+    # each bucket, never the whole fact in one partition
+    assert "Window" in tree and "hashpartitioning(__rid_b" in text
+    assert "windowspecdefinition(__rid_b" in text
 
 
 def test_name_folding_runs_python_only_on_the_lookup(spark, small_dir, capsys):
