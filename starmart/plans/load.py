@@ -47,11 +47,14 @@ def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh(star: Star, root: str, check: bool = True) -> None:
     """Replace all four stored tables with ``star``; a rerun stores one copy."""
-    if check:
-        enforce(star)
-    conformed = star.conformed()
-    for name, frame in conformed.tables().items():
-        store.write_table(frame, root, name, "overwrite")
+    kept = star.persisted()
+    try:
+        if check:
+            enforce(kept)
+        for name, frame in kept.conformed().tables().items():
+            store.write_table(frame, root, name, "overwrite")
+    finally:
+        kept.unpersist()
 
 
 def _collisions(new: DataFrame, stored: DataFrame, column: str) -> DataFrame:
@@ -67,6 +70,14 @@ def checked_append(star: Star, root: str, check: bool = True) -> None:
     writes nothing.  Appending into an empty folder stores the star as is.
     """
     spark = star.d_airlines.sparkSession
+    star = star.persisted()
+    try:
+        _checked_append(spark, star, root, check)
+    finally:
+        star.unpersist()
+
+
+def _checked_append(spark: SparkSession, star: Star, root: str, check: bool) -> None:
     if check:
         enforce(star)
     states = {name: store.table_state(spark, root, name) for name in schemas.STAR_SCHEMAS}
@@ -97,14 +108,18 @@ def resume(star: Star, root: str, check: bool = True) -> list[str]:
     ``star`` must be built from the same sources as the stopped run.
     """
     spark = star.d_airlines.sparkSession
-    if check:
-        enforce(star)
-    written = []
-    for name, frame in star.conformed().tables().items():
-        if not store.is_complete(spark, root, name):
-            store.write_table(frame, root, name, "overwrite")
-            written.append(name)
-    return written
+    kept = star.persisted()
+    try:
+        if check:
+            enforce(kept)
+        written = []
+        for name, frame in kept.conformed().tables().items():
+            if not store.is_complete(spark, root, name):
+                store.write_table(frame, root, name, "overwrite")
+                written.append(name)
+        return written
+    finally:
+        kept.unpersist()
 
 
 def run_sql(spark: SparkSession, root: str, sql: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +45,22 @@ class Star:
         return Star(**{name: schemas.conform(df, schemas.STAR_SCHEMAS[name])
                        for name, df in self.tables().items()})
 
+    def persisted(self) -> "Star":
+        """The star with the tables built from the flights kept after first use.
+
+        A load reads the fact several times (every constraint check, then the
+        write); keeping it avoids rebuilding it from the raw records each time.
+        The build is deterministic, so a partition lost with an executor is
+        recomputed to the same rows.
+        """
+        level = StorageLevel.MEMORY_AND_DISK
+        return Star(d_airlines=self.d_airlines, d_airports=self.d_airports,
+                    d_time=self.d_time.persist(level), f_flights=self.f_flights.persist(level))
+
+    def unpersist(self) -> None:
+        self.d_time.unpersist()
+        self.f_flights.unpersist()
+
 
 # ---------------------------------------------------------------- dimensions
 
