@@ -138,6 +138,16 @@ def approx_distinct_tails(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.approx_distinct_tails(read_table(spark, source_dir, "flights"))
 
 
+def record_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per flight month: records arriving more than 1, 7 and 30 days late, and the longest lag."""
+    return audits.record_arrival_lag(read_table(spark, source_dir, "flights"))
+
+
+def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled raw rows per carrier code and reason."""
+    return audits.cancellation_reasons(read_table(spark, source_dir, "flights"))
+
+
 def daily_flight_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     sources, loaded = _loaded(spark, source_dir)
     return audits.daily_flight_volume(sources, loaded)

@@ -288,3 +288,53 @@ SELECT CAST(row_number() OVER (ORDER BY raw.date) AS INTEGER) AS time_id, raw.da
        CAST(raw.n AS BIGINT) AS raw_flights, CAST(coalesce(per.n, 0) AS BIGINT) AS flights
 FROM raw LEFT JOIN per ON raw.date = per.date
 """
+
+
+def record_arrival_lag(flights: DataFrame) -> DataFrame:
+    """Per flight year and month: how late records reached the landing area.
+
+    The lag is in whole UTC days from the flight date to ``RECEIVED_AT``
+    (independent of the session time zone).  Counts of records more than 1,
+    7 and 30 days late and the longest lag show how long a streaming load must
+    keep accepting records for a past date.
+    """
+    received_day = F.floor(F.unix_seconds(F.col("RECEIVED_AT")) / F.lit(86400))
+    lag = (received_day - F.unix_date(flight_date())).cast(T.IntegerType())
+    return (flights.select(F.col("YEAR").cast(T.IntegerType()).alias("year"),
+                           F.col("MONTH").cast(T.IntegerType()).alias("month"), lag.alias("lag"))
+                   .groupBy("year", "month")
+                   .agg(_count().alias("records"),
+                        F.count_if(F.col("lag") > 1).cast(T.LongType()).alias("over_1_day"),
+                        F.count_if(F.col("lag") > 7).cast(T.LongType()).alias("over_7_days"),
+                        F.count_if(F.col("lag") > 30).cast(T.LongType()).alias("over_30_days"),
+                        F.max("lag").alias("max_lag_days")))
+
+
+RECORD_ARRIVAL_LAG_SQL = """
+WITH l AS (
+  SELECT CAST(YEAR AS INTEGER) AS year, CAST(MONTH AS INTEGER) AS month,
+         CAST(floor(epoch(RECEIVED_AT) / 86400) - (make_date(YEAR, MONTH, DAY) - DATE '1970-01-01')
+              AS INTEGER) AS lag
+  FROM flights
+)
+SELECT year, month, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE lag > 1) AS BIGINT) AS over_1_day,
+       CAST(count(*) FILTER (WHERE lag > 7) AS BIGINT) AS over_7_days,
+       CAST(count(*) FILTER (WHERE lag > 30) AS BIGINT) AS over_30_days,
+       max(lag) AS max_lag_days
+FROM l GROUP BY year, month
+"""
+
+
+def cancellation_reasons(flights: DataFrame) -> DataFrame:
+    """Cancelled raw rows per carrier code (nulls left out) and cancellation reason."""
+    return (flights.where((F.col("CANCELLED") == 1) & F.col("AIRLINE").isNotNull())
+                   .groupBy(F.col("AIRLINE").alias("airline_code"),
+                            F.col("CANCELLATION_REASON").alias("reason"))
+                   .agg(_count().alias("cancelled")))
+
+
+CANCELLATION_REASONS_SQL = """
+SELECT AIRLINE AS airline_code, CANCELLATION_REASON AS reason, CAST(count(*) AS BIGINT) AS cancelled
+FROM flights WHERE CANCELLED = 1 AND AIRLINE IS NOT NULL GROUP BY 1, 2
+"""

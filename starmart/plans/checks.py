@@ -82,7 +82,7 @@ def enforce(star: Star) -> None:
         raise ConstraintViolation(f"star breaks its constraints: {detail}")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- answer SQL (DuckDB)
 # Over the star built in DuckDB (``duck.STAR_CTE``); on a clean build every count is 0.
 
 

@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference SQL kept beside each query.
+"""Building blocks of the DuckDB SQL kept beside each query as its expected answer.
 
 These strings are not used by the Spark jobs.  Tests run them in DuckDB over
 the same source tables (registered as views ``flights``, ``airlines`` and

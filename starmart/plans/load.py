@@ -128,7 +128,7 @@ def run_sql(spark: SparkSession, root: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
-# Reference SQL (DuckDB) for the row counts a complete store holds.
+# Answer SQL (DuckDB) for the row counts a complete store holds.
 STORED_ROW_COUNTS_SQL = """
 SELECT 'd_airlines' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM airlines
 UNION ALL SELECT 'd_airports', CAST(count(*) AS BIGINT) FROM airports

@@ -64,7 +64,7 @@ def airport_delays(loaded: DataFrame, min_flights: int = DEFAULT_MIN_FLIGHTS,
 
 def top_airports_by_delay(loaded: DataFrame, min_flights: int = DEFAULT_MIN_FLIGHTS,
                           k: int = DEFAULT_TOP) -> DataFrame:
-    """The airport report as the reference queries it: name and mean departure delay."""
+    """The airport report: name and mean departure delay of the busiest-enough airports."""
     return airport_delays(loaded, min_flights, k, with_counts=False)
 
 

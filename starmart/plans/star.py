@@ -227,7 +227,7 @@ def build_star(sources: FlightSources, partitions: int | None = None) -> Star:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- answer SQL (DuckDB)
 
 DIM_AIRLINES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY LINE_NO) AS INTEGER) AS airline_id, IATA_CODE, AIRLINE

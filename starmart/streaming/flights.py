@@ -185,7 +185,7 @@ def read_fact_load(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ answer SQL (DuckDB)
 
 DAILY_ARRIVAL_DELAY_SQL = """
 WITH loaded AS (

@@ -1,4 +1,4 @@
-"""Run DuckDB reference SQL over the source tables and compare with a Spark result."""
+"""Run DuckDB answer SQL over the source tables and compare with a Spark result."""
 
 from __future__ import annotations
 

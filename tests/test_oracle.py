@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives DuckDB's answer, on clean and on odd data."""
+"""Every job with answer SQL gives DuckDB's answer, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from starmart import catalog
 from starmart.plans import audits, checks, reports, star
 from tests.oracle import assert_same
 
-# (job, reference SQL, whether row order is part of the answer)
+# (job, DuckDB answer SQL, whether row order is part of the answer)
 CASES = {
     "dim_airlines": (catalog.dim_airlines, star.DIM_AIRLINES_SQL, False),
     "dim_airports": (catalog.dim_airports, star.DIM_AIRPORTS_SQL, False),
@@ -36,6 +36,8 @@ CASES = {
                                 audits.RAW_CANCELLATION_COUNTS_SQL, False),
     "shared_carrier_names": (catalog.shared_carrier_names, audits.SHARED_CARRIER_NAMES_SQL, False),
     "daily_flight_volume": (catalog.daily_flight_volume, audits.DAILY_FLIGHT_VOLUME_SQL, False),
+    "record_arrival_lag": (catalog.record_arrival_lag, audits.RECORD_ARRIVAL_LAG_SQL, False),
+    "cancellation_reasons": (catalog.cancellation_reasons, audits.CANCELLATION_REASONS_SQL, False),
     "top_airlines_by_delay": (catalog.top_airlines_by_delay, reports.TOP_AIRLINES_BY_DELAY_SQL, True),
     "weekday_weekend_delay": (catalog.weekday_weekend_delay, reports.WEEKDAY_WEEKEND_DELAY_SQL, True),
     "airline_delay_all": (catalog.airline_delay_all, reports.AIRLINE_DELAY_ALL_SQL, False),
@@ -55,7 +57,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, small_dir, odd_dir, name, which):
+def test_matches_duckdb_sql(spark, small_dir, odd_dir, name, which):
     job, sql, ordered = CASES[name]
     source_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, source_dir), source_dir, sql, ordered)
