@@ -303,3 +303,22 @@ def route_edges(loaded: DataFrame) -> DataFrame:
     """Distinct directed routes (origin code, destination code) of loaded flights."""
     return loaded.select(F.col("ORIGIN_AIRPORT").alias("src"),
                          F.col("DESTINATION_AIRPORT").alias("dst")).distinct()
+
+
+# Breadth-first reach as a keyed recursive query: each (source, target) pair is
+# kept once, at the round that first reached it, so ``hops`` is the shortest.
+ROUTE_REACHABILITY_SQL = LOADED_FLIGHTS_CTE + """
+, routes AS (SELECT DISTINCT origin_code AS s, destination_code AS t FROM loaded),
+edges AS (SELECT s, t FROM routes WHERE s <> t),
+reach AS (
+  SELECT * FROM (
+    WITH RECURSIVE r(s, t, hops) USING KEY (s, t) AS (
+      SELECT s, t, 1 FROM edges
+      UNION
+      SELECT r.s, e.t, r.hops + 1 FROM r JOIN edges e ON r.t = e.s
+      WHERE r.s <> e.t AND NOT EXISTS (SELECT 1 FROM recurring.r x WHERE x.s = r.s AND x.t = e.t)
+    ) SELECT * FROM r)
+)
+SELECT o.s AS airport_code, CAST(count(r.t) AS BIGINT) AS reachable, CAST(max(r.hops) AS INTEGER) AS max_hops
+FROM (SELECT DISTINCT s FROM routes) o LEFT JOIN reach r ON r.s = o.s GROUP BY o.s
+"""

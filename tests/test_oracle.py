@@ -52,6 +52,7 @@ CASES = {
                                reports.AIRLINE_DAY_TYPE_DELAY_SQL, False),
     "airline_origin_delay": (catalog.airline_origin_delay, reports.AIRLINE_ORIGIN_DELAY_SQL, False),
     "airport_traffic": (catalog.airport_traffic, reports.AIRPORT_TRAFFIC_SQL, False),
+    "route_reachability": (catalog.route_reachability, reports.ROUTE_REACHABILITY_SQL, False),
 }
 
 
