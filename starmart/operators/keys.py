@@ -27,17 +27,18 @@ def positional_id(df: DataFrame, name: str, order_by: list[str]) -> DataFrame:
 
 
 def running_id(df: DataFrame, name: str, order_by: list[str],
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Number all rows 1..n in ``order_by`` order without a single-task window.
 
     Rows with equal order keys get consecutive numbers in an unspecified (but
     repeatable) order.  With one integral order column the numbering needs no
-    extra write (``range_running_id``); otherwise the ranged rows are
-    checkpointed once (``checkpointed_running_id``).
+    extra write (``range_running_id``; ``bounds_from`` may name a cheaper frame
+    with a similar key distribution to sample range bounds from); otherwise the
+    ranged rows are checkpointed once (``checkpointed_running_id``).
     """
     n_ranges = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if len(order_by) == 1 and isinstance(df.schema[order_by[0]].dataType, _INTEGRAL):
-        return range_running_id(df, name, order_by[0], n_ranges)
+        return range_running_id(df, name, order_by[0], n_ranges, bounds_from=bounds_from)
     return checkpointed_running_id(df, name, order_by, n_ranges)
 
 
@@ -55,12 +56,13 @@ def _range_splits(quantiles: list[float]) -> tuple[list[float], dict[float, int]
 
 
 def range_running_id(df: DataFrame, name: str, key: str, ranges: int,
-                     relative_error: float | None = None) -> DataFrame:
+                     relative_error: float | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Running id over one integral column, in one shuffle and no extra write.
 
     1. Range bounds: ``approxQuantile`` of ``key`` (``ranges - 1`` values to
-       the driver).  The bounds only balance the work; correctness does not
-       depend on their accuracy.
+       the driver), from ``df`` or from ``bounds_from``.  The bounds only
+       balance the work; correctness does not depend on their accuracy.
     2. Every row gets a bucket by binary search over the bounds (a
        deterministic function of its key, so separate passes agree), plus a
        sub-bucket: 0, or for a heavy value's own bucket its scan position
@@ -75,7 +77,8 @@ def range_running_id(df: DataFrame, name: str, key: str, ranges: int,
     spark = df.sparkSession
     seq, kd, b, s = "__rid_seq", "__rid_kd", "__rid_b", "__rid_s"
     err = relative_error if relative_error is not None else 1.0 / (10 * max(ranges, 1))
-    quantiles = df.approxQuantile(key, [i / ranges for i in range(1, ranges)], err) if ranges > 1 else []
+    sample = (bounds_from if bounds_from is not None else df).select(key)
+    quantiles = sample.approxQuantile(key, [i / ranges for i in range(1, ranges)], err) if ranges > 1 else []
     splits, heavy = _range_splits(quantiles)
     keyed = df.withColumn(seq, F.monotonically_increasing_id())
     if len(splits) > 2:

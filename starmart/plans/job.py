@@ -3,7 +3,8 @@
     result = run(spark, sources, out_dir)
 
 reads the three sources, profiles the raw flights (carrier counts and the
-arrival-delay histogram), reports raw, dropped and loaded rows, builds the
+arrival-delay histogram, stored under ``_profile/`` in the output folder),
+reports raw, dropped and loaded rows, builds the
 star, checks every constraint before the first write (a violation stores
 nothing and raises), stores the dimensions and then the fact, and runs the
 airline, airport and day-type reports on the stored tables.
@@ -24,6 +25,9 @@ from starmart.sources.tables import FlightSources
 log = logging.getLogger(__name__)
 
 MODES = ("refresh", "append", "resume")
+# Raw-data profiles are stored beside the star, in a folder readers of the
+# star tables never open.
+PROFILE_DIR = "_profile"
 
 
 @dataclass
@@ -64,8 +68,12 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
     """Run the whole job into ``out_dir``; see the module docstring."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    profile = {"airline_frequencies": audits.airline_frequencies(sources.flights),
-               "arrival_delay_histogram": audits.delay_histogram(sources.flights)}
+    profile = {}
+    for name, frame in (("airline_frequencies", audits.airline_frequencies(sources.flights)),
+                        ("arrival_delay_histogram", audits.delay_histogram(sources.flights))):
+        path = f"{out_dir.rstrip('/')}/{PROFILE_DIR}/{name}"
+        frame.write.mode("overwrite").parquet(path)
+        profile[name] = spark.read.parquet(path)
     rejects = audits.reject_counts(sources)
     counts = rejects.first()
     log.info("raw %s, missing measures %s, rejected %s, loaded %s", counts["raw_rows"],

@@ -206,7 +206,10 @@ def flight_rows(sources: FlightSources, partitions: int | None = None) -> DataFr
     staged = loadable(sources.flights)
     keyed = _attach_keys(staged, dim_time(sources.flights), airline_rows(sources.airlines),
                          airport_rows(sources.airports), "inner")
-    numbered = running_id(keyed, "flight_id", ["ROW_NUM"], partitions)
+    # Range bounds are sampled from the raw ROW_NUM column alone (one narrow
+    # column) rather than from the joined rows; they only balance the ranges.
+    numbered = running_id(keyed, "flight_id", ["ROW_NUM"], partitions,
+                          bounds_from=sources.flights.select(F.col("ROW_NUM").cast(T.LongType())))
     return numbered.select(
         "flight_id", "time_id", "airline_id", "origin_airport_id", "destination_airport_id",
         "DEPARTURE_DELAY", "ARRIVAL_DELAY", "AIR_TIME", *schemas.OTHER_MEASURES)

@@ -36,6 +36,7 @@ def test_refresh_twice_stores_one_copy(spark, sources, expected, tmp_path):
     assert counts(spark, out) == expected
     assert sorted(r.flight_id for r in store.read_stored(spark, out, "f_flights").collect()) == ids
     assert ids == list(range(1, expected["f_flights"] + 1))
+    assert first.profile["arrival_delay_histogram"].count() == 120
     assert set(first.reports) == {"top_airlines_by_delay", "top_airports_by_delay",
                                   "weekday_weekend_delay"}
 
