@@ -32,12 +32,26 @@ def _count() -> F.Column:
     return F.count(F.lit(1)).cast(T.LongType())
 
 
-def top_airlines_by_delay(loaded: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
+def _by_name(loaded: DataFrame, column: str, alias: str, collation: str | None, *aggs) -> DataFrame:
+    """Group by a name, exactly or under a Spark collation such as ``UNICODE_CI_AI``.
+
+    Under a collation, names equal but for case or accents form one group,
+    reported under the smallest of its spellings.
+    """
+    if collation is None:
+        return loaded.groupBy(F.col(column).alias(alias)).agg(*aggs)
+    grouped = loaded.groupBy(F.collate(F.col(column), collation).alias("__name_key")).agg(
+        F.min(column).alias(alias), *aggs)
+    return grouped.drop("__name_key")
+
+
+def top_airlines_by_delay(loaded: DataFrame, k: int = DEFAULT_TOP,
+                          collation: str | None = None) -> DataFrame:
     """The ``k`` carrier names with the highest mean arrival delay."""
-    return (loaded.groupBy(F.col("airline_name"))
-                  .agg(mean_4dp("ARRIVAL_DELAY").alias("average_delay"))
-                  .orderBy(F.desc("average_delay"), F.asc("airline_name"))
-                  .limit(k))
+    return (_by_name(loaded, "airline_name", "airline_name", collation,
+                     mean_4dp("ARRIVAL_DELAY").alias("average_delay"))
+            .orderBy(F.desc("average_delay"), F.asc("airline_name"))
+            .limit(k))
 
 
 TOP_AIRLINES_BY_DELAY_SQL = LOADED_FLIGHTS_CTE + f"""
@@ -48,12 +62,13 @@ ORDER BY average_delay DESC, airline_name LIMIT 10
 
 
 def airport_delays(loaded: DataFrame, min_flights: int = DEFAULT_MIN_FLIGHTS,
-                   k: int | None = DEFAULT_TOP, with_counts: bool = False) -> DataFrame:
+                   k: int | None = DEFAULT_TOP, with_counts: bool = False,
+                   collation: str | None = None) -> DataFrame:
     """Origin airport names with more than ``min_flights`` loaded departures,
     the ``k`` with the highest mean departure delay (all of them if ``k`` is None)."""
-    grouped = (loaded.groupBy(F.col("origin_name").alias("airport_name"))
-                     .agg(_count().alias("total_flights"),
-                          mean_4dp("DEPARTURE_DELAY").alias("average_departure_delay"))
+    grouped = (_by_name(loaded, "origin_name", "airport_name", collation,
+                        _count().alias("total_flights"),
+                        mean_4dp("DEPARTURE_DELAY").alias("average_departure_delay"))
                      .where(F.col("total_flights") > F.lit(min_flights))
                      .orderBy(F.desc("average_departure_delay"), F.asc("airport_name")))
     if k is not None:
@@ -100,12 +115,12 @@ FROM loaded GROUP BY 1, 2 ORDER BY 1
 """
 
 
-def airline_delay_all(loaded: DataFrame) -> DataFrame:
+def airline_delay_all(loaded: DataFrame, collation: str | None = None) -> DataFrame:
     """Every carrier name with loaded flights: count and mean arrival and departure delay."""
-    return loaded.groupBy(F.col("airline_name")).agg(
-        _count().alias("flights"),
-        mean_4dp("ARRIVAL_DELAY").alias("average_arrival_delay"),
-        mean_4dp("DEPARTURE_DELAY").alias("average_departure_delay"))
+    return _by_name(loaded, "airline_name", "airline_name", collation,
+                    _count().alias("flights"),
+                    mean_4dp("ARRIVAL_DELAY").alias("average_arrival_delay"),
+                    mean_4dp("DEPARTURE_DELAY").alias("average_departure_delay"))
 
 
 AIRLINE_DELAY_ALL_SQL = LOADED_FLIGHTS_CTE + f"""

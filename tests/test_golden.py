@@ -95,3 +95,17 @@ def test_missing_file_fails_before_any_job(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_csv_sources(spark, str(tmp_path / "nope.csv"), str(tmp_path / "a.csv"),
                          str(tmp_path / "b.csv"))
+
+
+def test_collated_grouping_merges_case_and_accent_variants(spark):
+    # made-up carriers: two spellings of one name, differing in case and accent
+    from pyspark.sql import Row
+    loaded = spark.createDataFrame([
+        Row(airline_name="Compañía Air", ARRIVAL_DELAY=10),
+        Row(airline_name="COMPANIA air", ARRIVAL_DELAY=20),
+        Row(airline_name="Other ", ARRIVAL_DELAY=5),
+    ])
+    exact = reports.airline_delay_all(loaded.withColumn("DEPARTURE_DELAY", loaded.ARRIVAL_DELAY))
+    assert exact.count() == 3
+    folded = reports.top_airlines_by_delay(loaded, collation="UNICODE_CI_AI").collect()
+    assert [tuple(r) for r in folded] == [("COMPANIA air", 15.0), ("Other ", 5.0)]
