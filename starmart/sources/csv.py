@@ -53,17 +53,25 @@ def _parse(text: Column, data_type: T.DataType) -> Column:
     return text.cast(data_type)
 
 
+def _read_text(spark: SparkSession, paths: str | Sequence[str],
+               options: dict[str, str] | None = None) -> DataFrame:
+    return spark.read.options(**{**CSV_OPTIONS, **(options or {})}).csv(
+        paths if isinstance(paths, str) else list(paths))
+
+
+def _typed(raw: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str]) -> list[Column]:
+    missing = [f.name for f in fields if f.name not in raw.columns]
+    if missing:
+        raise MissingColumns(f"CSV header lacks {missing}")
+    return [_parse(_text(f.name, null_tokens), f.dataType).alias(f.name) for f in fields]
+
+
 def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                    null_tokens: Sequence[str] = NULL_TOKENS,
                    options: dict[str, str] | None = None) -> DataFrame:
     """Read headed CSV file(s) and return ``schema``'s columns, by name, typed."""
-    raw = spark.read.options(**{**CSV_OPTIONS, **(options or {})}).csv(
-        paths if isinstance(paths, str) else list(paths))
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise MissingColumns(f"CSV header lacks {missing}")
-    return raw.select(*[_parse(_text(f.name, null_tokens), f.dataType).alias(f.name)
-                        for f in schema.fields])
+    raw = _read_text(spark, paths, options)
+    return raw.select(*_typed(raw, schema.fields, null_tokens))
 
 
 def read_flights_csv(spark: SparkSession, paths: str | Sequence[str],
@@ -76,18 +84,15 @@ def read_flights_csv(spark: SparkSession, paths: str | Sequence[str],
     """
     from starmart.operators.keys import running_id
 
-    raw = spark.read.options(**CSV_OPTIONS).csv(paths if isinstance(paths, str) else list(paths))
+    raw = _read_text(spark, paths)
     if "ROW_NUM" in raw.columns:
-        return read_typed_csv(spark, paths, schemas.FLIGHTS_SOURCE, null_tokens)
+        return raw.select(*_typed(raw, schemas.FLIGHTS_SOURCE.fields, null_tokens))
     fields = [f for f in schemas.FLIGHTS_SOURCE.fields if f.name != "ROW_NUM"]
-    missing = [f.name for f in fields if f.name not in raw.columns]
-    if missing:
-        raise MissingColumns(f"CSV header lacks {missing}")
     typed = raw.select(
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
-        *[_parse(_text(f.name, null_tokens), f.dataType).alias(f.name) for f in fields])
+        *_typed(raw, fields, null_tokens))
     numbered = running_id(typed, "ROW_NUM", ["__file", "__block", "__row"])
     return numbered.select(*[f.name for f in schemas.FLIGHTS_SOURCE.fields])
 
@@ -102,19 +107,16 @@ def read_positioned_csv(spark: SparkSession, path: str, schema: T.StructType,
     order.  The numbering is one global window, meant for lookup lists whose
     size is bounded.
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise MissingColumns(f"CSV header lacks {missing}")
+    raw = _read_text(spark, path)
+    typed = _typed(raw, schema.fields, null_tokens)
     ordered = raw.select(
-        "*",
+        *typed,
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"))
     window = Window.orderBy("__file", "__block", "__row")
-    return ordered.select(
-        F.row_number().over(window).cast(T.IntegerType()).alias(position),
-        *[_parse(_text(f.name, null_tokens), f.dataType).alias(f.name) for f in schema.fields])
+    return ordered.select(F.row_number().over(window).cast(T.IntegerType()).alias(position),
+                          *[f.name for f in schema.fields])
 
 
 def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:

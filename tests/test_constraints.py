@@ -29,7 +29,8 @@ def replace(star: Star, **tables) -> Star:
 
 
 def test_clean_star_has_no_violations(clean):
-    assert set(checks.all_checks(clean).select("violations").distinct().collect()[0]) == {0}
+    assert {r.violations for r in checks.all_checks(clean).collect()} == {0}
+    assert checks.all_checks(clean).count() == 7 + 13 + 4 + 14
     assert len(violations(checks.check_unique_keys(clean))) == 7
     assert len(violations(checks.check_not_null(clean))) == 13
     assert len(violations(checks.check_foreign_keys(clean))) == 4
