@@ -270,6 +270,14 @@ def airline_delay_folded_names(loaded: DataFrame, airlines: DataFrame) -> DataFr
         mean_4dp("ARRIVAL_DELAY").alias("average_arrival_delay"))
 
 
+# DuckDB's strip_accents removes combining marks after decomposition, as the fold does.
+AIRLINE_DELAY_FOLDED_NAMES_SQL = LOADED_FLIGHTS_CTE + f"""
+SELECT lower(strip_accents(airline_name)) AS name_key, CAST(count(*) AS BIGINT) AS flights,
+       {duck_mean('arr_delay')} AS average_arrival_delay
+FROM loaded GROUP BY 1
+"""
+
+
 def airport_traffic(loaded: DataFrame, airports: DataFrame) -> DataFrame:
     """Per lookup airport, loaded departures and arrivals (0 when none).
 

@@ -52,6 +52,8 @@ CASES = {
                                reports.AIRLINE_DAY_TYPE_DELAY_SQL, False),
     "airline_origin_delay": (catalog.airline_origin_delay, reports.AIRLINE_ORIGIN_DELAY_SQL, False),
     "airport_traffic": (catalog.airport_traffic, reports.AIRPORT_TRAFFIC_SQL, False),
+    "airline_delay_folded_names": (catalog.airline_delay_folded_names,
+                                   reports.AIRLINE_DELAY_FOLDED_NAMES_SQL, False),
     "route_reachability": (catalog.route_reachability, reports.ROUTE_REACHABILITY_SQL, False),
 }
 
