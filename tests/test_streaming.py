@@ -83,3 +83,29 @@ def test_histogram_stream_fills_empty_bins(spark, small_dir, tmp_path):
     _run(streams.start_arrival_histogram(stream, str(tmp_path / "h"), str(tmp_path / "hck")))
     got = [tuple(r) for r in streams.read_arrival_histogram(spark, str(tmp_path / "h")).collect()]
     assert got == [tuple(r) for r in audits.delay_histogram(src.flights).collect()]
+
+
+def test_fact_load_stopped_mid_stream_resumes_exactly_once(spark, arrivals, tmp_path):
+    import time
+
+    src, order, ranked = arrivals
+    incoming, out, ck = (str(tmp_path / n) for n in ("incoming", "fact", "ck"))
+    for batch in order:
+        _deliver(spark, ranked, incoming, batch)
+    lookups = FlightSources(flights=src.flights, airlines=src.airlines, airports=src.airports)
+
+    running = streams.start_fact_load(streams.flight_stream(spark, incoming, max_files_per_trigger=1),
+                                      lookups, out, ck, available_now=False)
+    deadline = time.time() + 120
+    while not any(p["numInputRows"] > 0 for p in running.recentProgress) and time.time() < deadline:
+        time.sleep(0.5)
+    running.stop()
+    partial = streams.read_fact_load(spark, out).count()
+    loaded = loaded_flights(src)
+    assert 0 < partial < loaded.count()
+
+    _run(streams.start_fact_load(streams.flight_stream(spark, incoming, max_files_per_trigger=1),
+                                 lookups, out, ck))
+    fact = streams.read_fact_load(spark, out)
+    got = sorted(r.ROW_NUM for r in fact.select("ROW_NUM").collect())
+    assert got == sorted(r.ROW_NUM for r in loaded.select("ROW_NUM").collect())
