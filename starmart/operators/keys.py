@@ -74,7 +74,6 @@ def range_running_id(df: DataFrame, name: str, key: str, ranges: int,
     4. A window clustered on (bucket, sub-bucket) numbers the rows of each
        group by (key, scan position): the only shuffle of the rows.
     """
-    spark = df.sparkSession
     seq, kd, b, s = "__rid_seq", "__rid_kd", "__rid_b", "__rid_s"
     err = relative_error if relative_error is not None else 1.0 / (10 * max(ranges, 1))
     sample = (bounds_from if bounds_from is not None else df).select(key)

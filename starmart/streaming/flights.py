@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas
-from starmart.functions.dates import flight_date
 from starmart.functions.measures import mean_4dp, present, whole_minutes
 from starmart.operators.joins import lookup
 from starmart.operators.quality import flag_match
