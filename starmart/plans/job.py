@@ -16,6 +16,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans import audits, load, reports
 from starmart.plans.star import build_star
@@ -41,21 +42,34 @@ class JobResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def stored_reports(spark: SparkSession, out_dir: str,
-                   min_flights: int = reports.DEFAULT_MIN_FLIGHTS) -> dict[str, DataFrame]:
-    """The three reports computed from the stored star (not from memory)."""
-    from pyspark.sql import functions as F
+def loaded_from_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Loaded flights rebuilt from the stored star, with the columns reports use.
 
+    The fact joins its four dimensions by id (all small, broadcast by the
+    planner), giving codes, names, the date and the stored whole-minute
+    measures, so every report in ``plans.reports`` runs over stored tables.
+    """
     d_airlines = store.read_stored(spark, out_dir, "d_airlines")
     d_airports = store.read_stored(spark, out_dir, "d_airports")
     d_time = store.read_stored(spark, out_dir, "d_time")
     fact = store.read_stored(spark, out_dir, "f_flights")
-    loaded = (fact.join(F.broadcast(d_airlines.select("airline_id", F.col("AIRLINE").alias("airline_name"))),
-                        "airline_id")
-                  .join(F.broadcast(d_airports.select(F.col("airport_id").alias("origin_airport_id"),
-                                                      F.col("AIRPORT").alias("origin_name"))),
-                        "origin_airport_id")
-                  .join(F.broadcast(d_time.select("time_id", "date")), "time_id"))
+
+    def airport(role: str) -> DataFrame:
+        return d_airports.select(F.col("airport_id").alias(f"{role}_airport_id"),
+                                 F.col("IATA_CODE").alias(f"{role.upper()}_AIRPORT"),
+                                 F.col("AIRPORT").alias(f"{role}_name"))
+
+    return (fact.join(d_airlines.select("airline_id", F.col("IATA_CODE").alias("AIRLINE"),
+                                        F.col("AIRLINE").alias("airline_name")), "airline_id")
+                .join(airport("origin"), "origin_airport_id")
+                .join(airport("destination"), "destination_airport_id")
+                .join(d_time.select("time_id", "date"), "time_id"))
+
+
+def stored_reports(spark: SparkSession, out_dir: str,
+                   min_flights: int = reports.DEFAULT_MIN_FLIGHTS) -> dict[str, DataFrame]:
+    """The three reports computed from the stored star (not from memory)."""
+    loaded = loaded_from_store(spark, out_dir)
     return {
         "top_airlines_by_delay": reports.top_airlines_by_delay(loaded),
         "top_airports_by_delay": reports.top_airports_by_delay(loaded, min_flights),

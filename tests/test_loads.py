@@ -85,3 +85,17 @@ def test_sql_over_the_stored_star(spark, sources, tmp_path):
     got = [tuple(r) for r in load.run_sql(spark, out, load.AIRLINE_DELAY_REPORT_SQL).collect()]
     want = [tuple(r) for r in reports.top_airlines_by_delay(loaded_flights(sources)).collect()]
     assert got == want
+
+
+def test_reports_over_the_stored_star_match_the_sources(spark, sources, tmp_path):
+    from starmart.plans import reports
+    from starmart.plans.star import loaded_flights
+    out = str(tmp_path / "star")
+    load.refresh(build_star(sources), out)
+    stored = job.loaded_from_store(spark, out)
+    fresh = loaded_flights(sources)
+    for report in (reports.route_delays, reports.airline_delay_all, reports.day_of_week_delay,
+                   reports.destination_airport_delays, reports.monthly_airline_delay,
+                   reports.airline_origin_delay, reports.busiest_routes):
+        assert sorted(tuple(r) for r in report(stored).collect()) == \
+               sorted(tuple(r) for r in report(fresh).collect()), report.__name__
