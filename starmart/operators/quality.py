@@ -93,3 +93,31 @@ def domain_counts(df: DataFrame, table: str, text_limits: dict[str, int],
     aggs = [F.count_if(_too_long(F.col(c), n)).alias(c) for c, n in text_limits.items()]
     aggs += [F.count_if(_does_not_fit(F.col(c), t)).alias(c) for c, t in numeric_types.items()]
     return _unpivot_counts(df.agg(*aggs), table, [*text_limits, *numeric_types])
+
+
+def row_checks(df: DataFrame, table: str, required: list[str] = (),
+               text_limits: dict[str, int] | None = None,
+               numeric_types: dict[str, T.DataType] | None = None,
+               references: list[tuple[str, DataFrame, str]] = ()) -> DataFrame:
+    """Every row-level check of one table in a single pass over it.
+
+    Returns (check, table_name, column_name, violations) for required
+    columns ('not_null'), references ('foreign_key') and domains ('domain').
+    """
+    flagged = df
+    for i, (col, ref, key) in enumerate(references):
+        flagged = flag_match(flagged, col, ref, key, f"__ok{i}", checked=True)
+    named = []
+    for c in required:
+        named.append(("not_null", c, F.count_if(F.col(c).isNull())))
+    for i, (c, _, _) in enumerate(references):
+        named.append(("foreign_key", c, F.count_if(F.col(c).isNotNull() & ~F.col(f"__ok{i}"))))
+    for c, n in (text_limits or {}).items():
+        named.append(("domain", c, F.count_if(_too_long(F.col(c), n))))
+    for c, t in (numeric_types or {}).items():
+        named.append(("domain", c, F.count_if(_does_not_fit(F.col(c), t))))
+    row = flagged.agg(*[agg.alias(f"v{i}") for i, (_, _, agg) in enumerate(named)])
+    pairs = ", ".join(f"'{kind}', '{col}', `v{i}`" for i, (kind, col, _) in enumerate(named))
+    return row.selectExpr(f"stack({len(named)}, {pairs}) AS (check, column_name, violations)").select(
+        "check", F.lit(table).alias("table_name"), "column_name",
+        F.col("violations").cast(T.LongType()).alias("violations"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starmart import schemas
 from starmart.operators.quality import (domain_counts, duplicate_values, null_counts,
-                                        orphan_key_counts)
+                                        orphan_key_counts, row_checks)
 from starmart.plans.duck import STAR_CTE
 from starmart.plans.star import Star
 
@@ -62,11 +62,22 @@ def check_domains(star: Star) -> DataFrame:
 
 
 def all_checks(star: Star) -> DataFrame:
-    """Every check, tagged with its kind: (check, table_name, column_name, violations)."""
+    """Every check: (check, table_name, column_name, violations).
+
+    Row-level checks (required columns, references, domains) of each table
+    run as one aggregate over it, so the fact is read once for them and once
+    more for its key uniqueness.
+    """
     from pyspark.sql import functions as F
-    parts = [("unique", check_unique_keys), ("not_null", check_not_null),
-             ("foreign_key", check_foreign_keys), ("domain", check_domains)]
-    return _union([fn(star).select(F.lit(kind).alias("check"), "*") for kind, fn in parts])
+    tables = star.tables()
+    refs = [(fk.column, tables[fk.table], fk.key) for fk in schemas.FOREIGN_KEYS]
+    parts = [check_unique_keys(star).select(F.lit("unique").alias("check"), "*")]
+    for name in schemas.STAR_SCHEMAS:
+        parts.append(row_checks(
+            tables[name], name, list(schemas.REQUIRED_COLUMNS.get(name, ())),
+            schemas.TEXT_LIMITS.get(name), schemas.NUMERIC_LIMITS.get(name),
+            refs if name == "f_flights" else []))
+    return _union(parts)
 
 
 class ConstraintViolation(RuntimeError):
