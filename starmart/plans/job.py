@@ -82,12 +82,6 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
     """Run the whole job into ``out_dir``; see the module docstring."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    profile = {}
-    for name, frame in (("airline_frequencies", audits.airline_frequencies(sources.flights)),
-                        ("arrival_delay_histogram", audits.delay_histogram(sources.flights))):
-        path = f"{out_dir.rstrip('/')}/{PROFILE_DIR}/{name}"
-        frame.write.mode("overwrite").parquet(path)
-        profile[name] = spark.read.parquet(path)
     rejects = audits.reject_counts(sources)
     counts = rejects.first()
     log.info("raw %s, missing measures %s, rejected %s, loaded %s", counts["raw_rows"],
@@ -99,6 +93,13 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
         load.checked_append(star, out_dir)
     else:
         load.resume(star, out_dir)
+    # Profiles are stored only once the star is: a refused load writes nothing.
+    profile = {}
+    for name, frame in (("airline_frequencies", audits.airline_frequencies(sources.flights)),
+                        ("arrival_delay_histogram", audits.delay_histogram(sources.flights))):
+        path = f"{out_dir.rstrip('/')}/{PROFILE_DIR}/{name}"
+        frame.write.mode("overwrite").parquet(path)
+        profile[name] = spark.read.parquet(path)
     return JobResult(out_dir=out_dir, row_counts=load.stored_row_counts(spark, out_dir),
                      profile=profile, rejects=rejects,
                      reports=stored_reports(spark, out_dir, min_flights))

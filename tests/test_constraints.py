@@ -93,3 +93,17 @@ def test_faulty_star_is_never_stored(clean, tmp_path):
         load.refresh(bad, out)
     assert not os.path.exists(out)
     assert not path_exists(clean.d_airlines.sparkSession, out)
+
+
+def test_whole_job_on_faulty_sources_writes_nothing(spark, tmp_path):
+    from starmart.plans import job
+    # made-up lookup with one carrier code listed twice, which breaks its natural key
+    (tmp_path / "src").mkdir()
+    paths = write_fixture(str(tmp_path / "src"))
+    with open(paths["airlines"], "a", encoding="utf-8") as fh:
+        fh.write("ZB,Zephyr Again\n")
+    sources = read_csv_sources(spark, paths["flights"], paths["airlines"], paths["airports"])
+    out = str(tmp_path / "star")
+    with pytest.raises(checks.ConstraintViolation, match="d_airlines.IATA_CODE"):
+        job.run(spark, sources, out, "refresh")
+    assert not os.path.exists(out)
