@@ -72,6 +72,17 @@ def evaluate(model: PipelineModel, frame: DataFrame) -> DataFrame:
                   .orderBy("split"))
 
 
-def train_and_evaluate(loaded: DataFrame, reg_param: float = 1e-3) -> DataFrame:
+def train_and_evaluate(loaded: DataFrame, reg_param: float = 1e-3,
+                       save_to: str | None = None) -> DataFrame:
+    """Fit on the training split, optionally save the fitted pipeline, and
+    return the per-split metrics."""
     frame = model_frame(loaded)
-    return evaluate(fit(frame, reg_param), frame)
+    model = fit(frame, reg_param)
+    if save_to:
+        model.write().overwrite().save(save_to)
+    return evaluate(model, frame)
+
+
+def load_model(path: str) -> PipelineModel:
+    """A pipeline saved by ``train_and_evaluate``; ``transform(model_frame(...))`` scores flights."""
+    return PipelineModel.load(path)

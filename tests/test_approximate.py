@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import math
 
+import pytest
+
 from starmart import catalog
 from starmart.plans.star import loaded_flights
 from starmart.sources.tables import read_sources
@@ -72,3 +74,13 @@ def test_model_beats_the_mean_on_held_out_flights(spark, small_dir):
     assert test.rows > 0 and math.isfinite(test.rmse)
     assert test.rmse < 0.6 * test.baseline_rmse
     assert test.r2 > 0.5
+
+
+def test_saved_model_scores_the_same(spark, small_dir, tmp_path):
+    from starmart.plans import model
+    loaded = loaded_flights(read_sources(spark, small_dir))
+    path = str(tmp_path / "delay_model")
+    first = {r.split: r.rmse for r in model.train_and_evaluate(loaded, save_to=path).collect()}
+    again = {r.split: r.rmse for r in model.evaluate(model.load_model(path),
+                                                     model.model_frame(loaded)).collect()}
+    assert again == pytest.approx(first)
