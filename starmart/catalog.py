@@ -17,6 +17,7 @@ from starmart.sources.tables import read_sources, read_table
 
 
 def _loaded(spark: SparkSession, source_dir: str):
+    """The sources and their loaded flights."""
     sources = read_sources(spark, source_dir)
     return sources, star.loaded_flights(sources)
 
@@ -60,6 +61,7 @@ def fact_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ checks
 
 def _built_star(spark: SparkSession, source_dir: str) -> star.Star:
+    """The star built from the sources, before storage casts."""
     return star.build_star(read_sources(spark, source_dir))
 
 
@@ -86,37 +88,45 @@ def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ profiles and audits
 
 def airline_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per carrier code as delivered, busiest first: the raw profile before any cleaning."""
     return audits.airline_frequencies(read_table(spark, source_dir, "flights"))
 
 
 def arrival_delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """120 two-minute bins of raw arrival delay over [-60, 180]; empty bins count 0."""
     return audits.delay_histogram(read_table(spark, source_dir, "flights"), "ARRIVAL_DELAY")
 
 
 def departure_delay_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """120 two-minute bins of raw departure delay over [-60, 180]; empty bins count 0."""
     return audits.delay_histogram(read_table(spark, source_dir, "flights"), "DEPARTURE_DELAY")
 
 
 def reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows, rows lacking a delay or air time, rows rejected for keys or gaps, loaded rows."""
     return audits.reject_counts(read_sources(spark, source_dir))
 
 
 def orphan_airport_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows whose origin, destination or either airport code names no lookup airport."""
     s = read_sources(spark, source_dir)
     return audits.orphan_airport_audit(s.flights, s.airports)
 
 
 def orphan_airport_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each unmatched airport code per role (origin, destination) with its row count."""
     s = read_sources(spark, source_dir)
     return audits.orphan_airport_codes(s.flights, s.airports)
 
 
 def orphan_airline_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each carrier code that names no lookup carrier (null included) with its row count."""
     s = read_sources(spark, source_dir)
     return audits.orphan_airline_codes(s.flights, s.airlines)
 
 
 def orphan_records_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows and rows with an unmatched airport code per flight year and month."""
     s = read_sources(spark, source_dir)
     return audits.orphan_records_by_month(s.flights, s.airports)
 
@@ -127,14 +137,17 @@ def repeated_record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_cancellation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw carrier code: rows, cancelled rows and diverted rows, before cleaning."""
     return audits.raw_cancellation_counts(read_table(spark, source_dir, "flights"))
 
 
 def shared_carrier_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier names used by several codes, which name-grouped reports merge."""
     return audits.shared_carrier_names(read_table(spark, source_dir, "airlines"))
 
 
 def approx_distinct_tails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw carrier code: exact rows and an estimate (HyperLogLog++) of distinct aircraft."""
     return audits.approx_distinct_tails(read_table(spark, source_dir, "flights"))
 
 
@@ -149,6 +162,7 @@ def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_flight_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per calendar date: its time_id, raw rows and loaded flights (0 when all were rejected)."""
     sources, loaded = _loaded(spark, source_dir)
     return audits.daily_flight_volume(sources, loaded)
 
@@ -156,70 +170,86 @@ def daily_flight_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ reports
 
 def top_airlines_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten carrier names with the highest mean arrival delay over loaded flights."""
     return reports.top_airlines_by_delay(_loaded(spark, source_dir)[1])
 
 
 def top_airports_by_delay(spark: SparkSession, source_dir: str,
                           min_flights: int = reports.DEFAULT_MIN_FLIGHTS) -> DataFrame:
+    """The ten origin airports above ``min_flights`` departures with the highest mean departure delay."""
     return reports.top_airports_by_delay(_loaded(spark, source_dir)[1], min_flights)
 
 
 def top_airports_with_counts(spark: SparkSession, source_dir: str,
                              min_flights: int = reports.DEFAULT_MIN_FLIGHTS) -> DataFrame:
+    """``top_airports_by_delay`` with each airport's number of loaded departures."""
     return reports.top_airports_with_counts(_loaded(spark, source_dir)[1], min_flights)
 
 
 def weekday_weekend_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean arrival delay on weekdays against weekends."""
     return reports.weekday_weekend_delay(_loaded(spark, source_dir)[1])
 
 
 def airline_delay_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every carrier name: loaded flights and mean arrival and departure delay."""
     return reports.airline_delay_all(_loaded(spark, source_dir)[1])
 
 
 def airport_delay_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every origin airport name: loaded departures and mean departure delay."""
     return reports.airport_delay_all(_loaded(spark, source_dir)[1])
 
 
 def destination_airport_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per destination airport: loaded arrivals and mean arrival delay."""
     return reports.destination_airport_delays(_loaded(spark, source_dir)[1])
 
 
 def route_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per directed route: loaded flights, mean distance and mean arrival delay."""
     return reports.route_delays(_loaded(spark, source_dir)[1])
 
 
 def busiest_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten directed routes with the most loaded flights, with their mean arrival delay."""
     return reports.busiest_routes(_loaded(spark, source_dir)[1])
 
 
 def monthly_airline_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier name and calendar month: loaded flights and mean arrival delay."""
     return reports.monthly_airline_delay(_loaded(spark, source_dir)[1])
 
 
 def day_of_week_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of week (Monday 0): loaded flights and mean departure and arrival delay."""
     return reports.day_of_week_delay(_loaded(spark, source_dir)[1])
 
 
 def airline_day_type_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier name on weekdays and on weekends: loaded flights and mean arrival delay."""
     return reports.airline_day_type_delay(_loaded(spark, source_dir)[1])
 
 
 def airline_origin_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier code and origin airport code: loaded flights and mean departure delay."""
     return reports.airline_origin_delay(_loaded(spark, source_dir)[1])
 
 
 def airline_delay_folded_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier delays with names grouped ignoring case and accents."""
     sources, loaded = _loaded(spark, source_dir)
     return reports.airline_delay_folded_names(loaded, sources.airlines)
 
 
 def airport_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per lookup airport: loaded departures and arrivals, 0 when none."""
     sources, loaded = _loaded(spark, source_dir)
     return reports.airport_traffic(loaded, sources.airports)
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier name: exact flights and approximate p50, p90, p99 of arrival delay."""
     return reports.approx_arrival_delay_quantiles(_loaded(spark, source_dir)[1])
 
 
@@ -285,31 +315,37 @@ def _run_stream(spark: SparkSession, source_dir: str, start, read, with_lookups:
 
 
 def stream_airline_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier frequencies kept by a stream over the flights table, read at the end."""
     from starmart.streaming import flights as s
     return _run_stream(spark, source_dir, s.start_airline_frequencies, s.read_airline_frequencies, False)
 
 
 def stream_arrival_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arrival-delay histogram kept by a stream over the flights table."""
     from starmart.streaming import flights as s
     return _run_stream(spark, source_dir, s.start_arrival_histogram, s.read_arrival_histogram, False)
 
 
 def stream_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orphan-airport audit kept by a stream over the flights table."""
     from starmart.streaming import flights as s
     return _run_stream(spark, source_dir, s.start_orphan_audit, s.read_running_table, "airports")
 
 
 def stream_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reject counts kept by a stream over the flights table."""
     from starmart.streaming import flights as s
     return _run_stream(spark, source_dir, s.start_reject_counts, s.read_running_table, True)
 
 
 def stream_daily_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per flight date: loaded flights and mean arrival delay kept by a stream."""
     from starmart.streaming import flights as s
     return _run_stream(spark, source_dir, s.start_daily_arrival_delay, s.read_running_table, True)
 
 
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded records appended to a fact folder by a stream, read back."""
     from starmart.streaming import flights as s
     return _run_stream(spark, source_dir, s.start_fact_load, s.read_fact_load, True)
 
