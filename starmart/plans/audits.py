@@ -207,10 +207,12 @@ def repeated_record_audit(flights: DataFrame, copy_key: str | None = None) -> Da
     (as flight records do for ``ROW_NUM``), distinct rows are the distinct
     keys, and only that one column is shuffled instead of whole rows.
     """
-    distinct_rows = (flights.select(copy_key) if copy_key else flights).distinct()
-    raw = flights.agg(_count().alias("raw_rows"))
-    unique = distinct_rows.agg(_count().alias("distinct_rows"))
-    return raw.crossJoin(unique).select(
+    # A struct is never null, so rows with null fields still count; Spark
+    # normalises NaN inside grouping keys, so two NaNs compare equal.
+    row = F.struct(*[F.col(c) for c in ([copy_key] if copy_key else flights.columns)])
+    counts = flights.agg(_count().alias("raw_rows"),
+                         F.count_distinct(row).cast(T.LongType()).alias("distinct_rows"))
+    return counts.select(
         "raw_rows", "distinct_rows",
         (F.col("raw_rows") - F.col("distinct_rows")).cast(T.LongType()).alias("repeated_rows"))
 

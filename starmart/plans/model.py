@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,20 +56,30 @@ def fit(frame: DataFrame, reg_param: float = 1e-3) -> PipelineModel:
 
 def evaluate(model: PipelineModel, frame: DataFrame) -> DataFrame:
     """Per split: rows, RMSE, MAE and R² of the model, and the RMSE of always
-    predicting the training mean (the bar the model has to clear)."""
-    train_mean = frame.where(F.col("split") == "train").agg(F.avg("label").alias("train_mean"))
-    scored = model.transform(frame).crossJoin(F.broadcast(train_mean))
-    err = F.col("prediction") - F.col("label")
-    base = F.col("train_mean") - F.col("label")
+    predicting the training mean (the bar the model has to clear).
+
+    One aggregate per split gives the sums everything is computed from; the
+    training mean reaches the other split through a window over the two
+    aggregated rows.
+    """
     y = F.col("label")
-    sst = F.sum(y * y) - F.sum(y) * F.sum(y) / F.count(F.lit(1))
-    return (scored.groupBy("split")
-                  .agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows"),
-                       F.sqrt(F.avg(err * err)).alias("rmse"),
-                       F.avg(F.abs(err)).alias("mae"),
-                       (F.lit(1.0) - F.sum(err * err) / sst).alias("r2"),
-                       F.sqrt(F.avg(base * base)).alias("baseline_rmse"))
-                  .orderBy("split"))
+    err = F.col("prediction") - y
+    sums = (model.transform(frame).groupBy("split")
+                 .agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows"),
+                      F.sum(err * err).alias("sse"), F.sum(F.abs(err)).alias("sae"),
+                      F.sum(y).alias("sy"), F.sum(y * y).alias("syy")))
+    n = F.col("rows")
+    train_mean = F.max(F.when(F.col("split") == "train", F.col("sy") / n)).over(Window.partitionBy())
+    sums = sums.withColumn("train_mean", train_mean)
+    m = F.col("train_mean")
+    baseline_sse = F.col("syy") - F.lit(2.0) * m * F.col("sy") + n * m * m
+    sst = F.col("syy") - F.col("sy") * F.col("sy") / n
+    return sums.select(
+        "split", "rows",
+        F.sqrt(F.col("sse") / n).alias("rmse"),
+        (F.col("sae") / n).alias("mae"),
+        (F.lit(1.0) - F.col("sse") / sst).alias("r2"),
+        F.sqrt(F.greatest(baseline_sse, F.lit(0.0)) / n).alias("baseline_rmse")).orderBy("split")
 
 
 def train_and_evaluate(loaded: DataFrame, reg_param: float = 1e-3,
