@@ -13,6 +13,7 @@ Layout:
   plans/      the star model, reports, audits, loads and the whole batch job
   streaming/  the same loads and audits over a stream of arriving records
   catalog     one function per named job, taking (spark, source_dir)
+  __main__    command line: ``python -m starmart load|run|list``
 """
 
 __version__ = "0.1.0"
