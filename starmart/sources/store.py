@@ -66,3 +66,13 @@ def register_views(spark: SparkSession, root: str) -> None:
     """Make the four stored tables visible to SQL under their own names."""
     for name in schemas.STAR_SCHEMAS:
         read_stored(spark, root, name).createOrReplaceTempView(name)
+
+
+def read_star(spark: SparkSession, root: str):
+    """The four committed tables of a stored star, as a ``plans.star.Star``.
+
+    Useful to re-run the constraint checks over what is stored, e.g.
+    ``checks.check_foreign_keys(read_star(spark, root))``.
+    """
+    from starmart.plans.star import Star
+    return Star(**{name: read_stored(spark, root, name) for name in schemas.STAR_SCHEMAS})

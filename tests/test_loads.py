@@ -99,3 +99,11 @@ def test_reports_over_the_stored_star_match_the_sources(spark, sources, tmp_path
                    reports.airline_origin_delay, reports.busiest_routes):
         assert sorted(tuple(r) for r in report(stored).collect()) == \
                sorted(tuple(r) for r in report(fresh).collect()), report.__name__
+
+
+def test_checks_over_the_stored_star(spark, sources, tmp_path):
+    from starmart.plans import checks
+    out = str(tmp_path / "star")
+    load.refresh(build_star(sources), out)
+    stored = store.read_star(spark, out)
+    assert {r.violations for r in checks.all_checks(stored).collect()} == {0}
