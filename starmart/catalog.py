@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import reach_summary
-from starmart.plans import audits, checks, reports, star
+from starmart.plans import audits, checks, job, load, reports, star
+from starmart.plans.model import train_and_evaluate
+from starmart.session import scratch_dir
 from starmart.sources.tables import read_sources, read_table
+from starmart.streaming import flights as streams
 
 
 def _loaded(spark: SparkSession, source_dir: str):
@@ -263,15 +266,12 @@ def route_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole job into a new folder; row counts of the four stored tables."""
-    from starmart.plans import job
-    from starmart.session import scratch_dir
-    return job.run(spark, read_sources(spark, source_dir), scratch_dir(spark, "star"), "refresh").row_counts
+    out_dir = scratch_dir(spark, "star")
+    return job.run(spark, read_sources(spark, source_dir), out_dir, "refresh").row_counts
 
 
 def star_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two refreshing runs over one folder; the stored rows are those of one run."""
-    from starmart.plans import job
-    from starmart.session import scratch_dir
     out_dir = scratch_dir(spark, "refresh")
     sources = read_sources(spark, source_dir)
     job.run(spark, sources, out_dir, "refresh")
@@ -280,15 +280,12 @@ def star_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_checked_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checked append of a freshly built star into a new folder."""
-    from starmart.plans import job
-    from starmart.session import scratch_dir
-    return job.run(spark, read_sources(spark, source_dir), scratch_dir(spark, "append"), "append").row_counts
+    out_dir = scratch_dir(spark, "append")
+    return job.run(spark, read_sources(spark, source_dir), out_dir, "append").row_counts
 
 
 def star_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The airline report given as SQL text, run over a freshly stored star."""
-    from starmart.plans import job, load
-    from starmart.session import scratch_dir
     out_dir = scratch_dir(spark, "sql")
     job.run(spark, read_sources(spark, source_dir), out_dir, "refresh")
     return load.run_sql(spark, out_dir, load.AIRLINE_DELAY_REPORT_SQL)
@@ -298,10 +295,9 @@ def star_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _run_stream(spark: SparkSession, source_dir: str, start, read, with_lookups: bool) -> DataFrame:
     """Run one streaming job over the flights table until every record is read."""
-    from starmart.session import scratch_dir
-    from starmart.streaming import flights as streams
     base = scratch_dir(spark, "stream")
-    stream = streams.flight_stream(spark, streams.file_glob(f"{source_dir.rstrip('/')}/flights.parquet"))
+    flights_file = f"{source_dir.rstrip('/')}/flights.parquet"
+    stream = streams.flight_stream(spark, streams.file_glob(flights_file))
     args = [stream]
     if with_lookups is True:
         args.append(read_sources(spark, source_dir))
@@ -316,43 +312,42 @@ def _run_stream(spark: SparkSession, source_dir: str, start, read, with_lookups:
 
 def stream_airline_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carrier frequencies kept by a stream over the flights table, read at the end."""
-    from starmart.streaming import flights as s
-    return _run_stream(spark, source_dir, s.start_airline_frequencies, s.read_airline_frequencies, False)
+    return _run_stream(spark, source_dir, streams.start_airline_frequencies,
+                       streams.read_airline_frequencies, False)
 
 
 def stream_arrival_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """The arrival-delay histogram kept by a stream over the flights table."""
-    from starmart.streaming import flights as s
-    return _run_stream(spark, source_dir, s.start_arrival_histogram, s.read_arrival_histogram, False)
+    return _run_stream(spark, source_dir, streams.start_arrival_histogram,
+                       streams.read_arrival_histogram, False)
 
 
 def stream_orphan_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orphan-airport audit kept by a stream over the flights table."""
-    from starmart.streaming import flights as s
-    return _run_stream(spark, source_dir, s.start_orphan_audit, s.read_running_table, "airports")
+    return _run_stream(spark, source_dir, streams.start_orphan_audit,
+                       streams.read_running_table, "airports")
 
 
 def stream_reject_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reject counts kept by a stream over the flights table."""
-    from starmart.streaming import flights as s
-    return _run_stream(spark, source_dir, s.start_reject_counts, s.read_running_table, True)
+    return _run_stream(spark, source_dir, streams.start_reject_counts,
+                       streams.read_running_table, True)
 
 
 def stream_daily_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per flight date: loaded flights and mean arrival delay kept by a stream."""
-    from starmart.streaming import flights as s
-    return _run_stream(spark, source_dir, s.start_daily_arrival_delay, s.read_running_table, True)
+    return _run_stream(spark, source_dir, streams.start_daily_arrival_delay,
+                       streams.read_running_table, True)
 
 
 def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loaded records appended to a fact folder by a stream, read back."""
-    from starmart.streaming import flights as s
-    return _run_stream(spark, source_dir, s.start_fact_load, s.read_fact_load, True)
+    return _run_stream(spark, source_dir, streams.start_fact_load,
+                       streams.read_fact_load, True)
 
 
 # ------------------------------------------------------------ model
 
 def arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the arrival-delay regression on the loaded star; held-out metrics per split."""
-    from starmart.plans.model import train_and_evaluate
     return train_and_evaluate(_loaded(spark, source_dir)[1])
