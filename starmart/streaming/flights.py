@@ -32,12 +32,14 @@ def file_glob(path: str) -> str:
     return f"{folder}/[{name[0]}]{name[1:]}"
 
 
-def flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                  schema: T.StructType | None = None) -> DataFrame:
     """Flight records arriving as Parquet files in the folder (or glob) ``path``.
 
-    The schema is taken from the files already there.
+    Without ``schema`` it is taken from the files already there; pass one for
+    a landing folder that may start empty.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

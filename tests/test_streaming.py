@@ -109,3 +109,16 @@ def test_fact_load_stopped_mid_stream_resumes_exactly_once(spark, arrivals, tmp_
     fact = streams.read_fact_load(spark, out)
     got = sorted(r.ROW_NUM for r in fact.select("ROW_NUM").collect())
     assert got == sorted(r.ROW_NUM for r in loaded.select("ROW_NUM").collect())
+
+
+def test_stream_over_an_empty_landing_folder(spark, arrivals, tmp_path):
+    src, order, ranked = arrivals
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "freq", "ck"))
+    (tmp_path / "landing").mkdir()
+    schema = ranked.drop("batch").schema
+    _run(streams.start_airline_frequencies(streams.flight_stream(spark, landing, schema=schema), out, ck))
+    _deliver(spark, ranked, landing, order[0])
+    _run(streams.start_airline_frequencies(streams.flight_stream(spark, landing, schema=schema), out, ck))
+    first = ranked.where(F.col("batch") == order[0]).drop("batch")
+    got = sorted(tuple(r) for r in streams.read_airline_frequencies(spark, out).collect())
+    assert got == sorted(tuple(r) for r in audits.airline_frequencies(first).collect())
