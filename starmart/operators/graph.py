@@ -18,19 +18,27 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
     growing with the number of rounds; the loop ends when a round reaches
     nothing new (at most the number of nodes rounds).
 
-    The pair frame grows with (number of nodes) squared, so use it on graphs
-    whose node set is bounded, such as airports.
+    The edge list is broadcast and the frontier is spread over the shuffle
+    partitions by source, so a round's expansion (frontier x out-degree rows)
+    runs in parallel rather than in the single task a small input would
+    otherwise collapse to.  Pairs and edges grow with (number of nodes)
+    squared, so use this on graphs whose node set is bounded, such as
+    airports.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
               .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
               .distinct()
               .checkpoint())
+    out_edges = F.broadcast(e)  # at most (number of nodes) squared rows
     frontier = e.select(F.col("a").alias("source"), F.col("b").alias("target"))
     rounds = [frontier.withColumn("hops", F.lit(1).cast(T.IntegerType()))]
     reached = frontier
     hops = 1
     while max_hops is None or hops < max_hops:
-        step = (frontier.join(e, F.col("target") == F.col("a"))
+        step = (frontier.repartition(parts, "source")
+                        .join(out_edges, F.col("target") == F.col("a"))
                         .select("source", F.col("b").alias("target"))
                         .where(F.col("source") != F.col("target"))
                         .distinct()
@@ -49,7 +57,13 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Per node with an outgoing edge: nodes reachable and the largest shortest hop count."""
+    """Per node with an outgoing edge: nodes reachable and the largest shortest hop count.
+
+    The distinct edges are materialised once (checkpoint), so the search and
+    the list of origins both read that small copy instead of recomputing the
+    edges from their source.
+    """
+    edges = edges.select(src, dst).distinct().checkpoint()
     pairs = shortest_hops(edges, src, dst)
     origins = edges.select(F.col(src).alias("source")).where(F.col("source").isNotNull()).distinct()
     summary = pairs.groupBy("source").agg(F.count(F.lit(1)).cast(T.LongType()).alias("reachable"),
