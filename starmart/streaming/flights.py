@@ -46,9 +46,22 @@ def flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
+TRIGGER_INTERVAL = "10 seconds"
+
+
+def _trigger(writer, available_now: bool, interval: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval or TRIGGER_INTERVAL)
+
+
 def _start_running_table(agg: DataFrame, out_dir: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep ``agg`` (a running aggregate) stored as a Parquet table under ``out_dir``."""
+                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep ``agg`` (a running aggregate) stored as a Parquet table under ``out_dir``.
+
+    ``available_now`` processes what has arrived and stops; otherwise the
+    query runs continuously, one micro-batch per ``interval``.
+    """
     target = f"{out_dir}/{RESULT}"
 
     def store_batch(batch: DataFrame, _epoch: int) -> None:
@@ -56,8 +69,7 @@ def _start_running_table(agg: DataFrame, out_dir: str, checkpoint: str,
 
     writer = (agg.writeStream.outputMode("complete").foreachBatch(store_batch)
                  .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_running_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -67,11 +79,12 @@ def read_running_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------ raw profiles
 
 def start_airline_frequencies(stream: DataFrame, out_dir: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True,
+                              interval: str | None = None) -> StreamingQuery:
     agg = (stream.where(F.col("AIRLINE").isNotNull())
                  .groupBy(F.col("AIRLINE").alias("airline_code"))
                  .agg(F.count(F.lit(1)).cast(T.LongType()).alias("flights")))
-    return _start_running_table(agg, out_dir, checkpoint, available_now)
+    return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
 
 
 def read_airline_frequencies(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -79,7 +92,8 @@ def read_airline_frequencies(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_arrival_histogram(stream: DataFrame, out_dir: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            interval: str | None = None) -> StreamingQuery:
     low, high = HISTOGRAM_RANGE
     width = (high - low) / HISTOGRAM_BINS
     value = F.col("ARRIVAL_DELAY")
@@ -87,7 +101,7 @@ def start_arrival_histogram(stream: DataFrame, out_dir: str, checkpoint: str,
     agg = (stream.where(present(value) & value.between(low, high))
                  .groupBy(bin_of.cast(T.IntegerType()).alias("bin"))
                  .agg(F.count(F.lit(1)).cast(T.LongType()).alias("flights")))
-    return _start_running_table(agg, out_dir, checkpoint, available_now)
+    return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
 
 
 def read_arrival_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -107,7 +121,8 @@ def read_arrival_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------ audits against the lookups
 
 def start_orphan_audit(stream: DataFrame, airports: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       interval: str | None = None) -> StreamingQuery:
     flagged = flag_match(stream.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"),
                          "ORIGIN_AIRPORT", airports, "IATA_CODE", "origin_ok")
     flagged = flag_match(flagged, "DESTINATION_AIRPORT", airports, "IATA_CODE", "destination_ok")
@@ -115,11 +130,12 @@ def start_orphan_audit(stream: DataFrame, airports: DataFrame, out_dir: str, che
         F.count_if(~F.col("origin_ok")).cast(T.LongType()).alias("orphan_origin"),
         F.count_if(~F.col("destination_ok")).cast(T.LongType()).alias("orphan_destination"),
         F.count_if(~(F.col("origin_ok") & F.col("destination_ok"))).cast(T.LongType()).alias("orphan_records"))
-    return _start_running_table(agg, out_dir, checkpoint, available_now)
+    return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
 
 
 def start_reject_counts(stream: DataFrame, lookups: FlightSources, out_dir: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        interval: str | None = None) -> StreamingQuery:
     used = stream.select(*schemas.FLIGHT_CODES, *schemas.REQUIRED_MEASURES, *schemas.OTHER_MEASURES)
     flagged = flag_match(used, "AIRLINE", lookups.airlines, "IATA_CODE", "airline_ok")
     flagged = flag_match(flagged, "ORIGIN_AIRPORT", lookups.airports, "IATA_CODE", "origin_ok")
@@ -133,7 +149,7 @@ def start_reject_counts(stream: DataFrame, lookups: FlightSources, out_dir: str,
         F.count_if(~measures).cast(T.LongType()).alias("missing_measures"),
         F.count_if(measures & ~loadable_row).cast(T.LongType()).alias("rejected_rows"),
         F.count_if(loadable_row).cast(T.LongType()).alias("loaded_rows"))
-    return _start_running_table(agg, out_dir, checkpoint, available_now)
+    return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
 
 
 # ------------------------------------------------------------ the load
@@ -154,17 +170,19 @@ def loaded_stream(stream: DataFrame, lookups: FlightSources) -> DataFrame:
 
 
 def start_daily_arrival_delay(stream: DataFrame, lookups: FlightSources, out_dir: str,
-                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                              checkpoint: str, available_now: bool = True,
+                              interval: str | None = None) -> StreamingQuery:
     """Per flight date: running count and mean arrival delay; late records revise old dates."""
     agg = (loaded_stream(stream, lookups)
            .groupBy("date")
            .agg(F.count(F.lit(1)).cast(T.LongType()).alias("flights"),
                 mean_4dp(whole_minutes("ARRIVAL_DELAY")).alias("average_arrival_delay")))
-    return _start_running_table(agg, out_dir, checkpoint, available_now)
+    return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
 
 
 def start_fact_load(stream: DataFrame, lookups: FlightSources, out_dir: str, checkpoint: str,
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    interval: str | None = None) -> StreamingQuery:
     """Append each loaded record, typed as in the fact, to the Parquet folder ``out_dir``."""
     rows = loaded_stream(stream, lookups).select(
         F.col("ROW_NUM").cast(T.LongType()).alias("ROW_NUM"), "date", "airline_id",
@@ -177,8 +195,7 @@ def start_fact_load(stream: DataFrame, lookups: FlightSources, out_dir: str, che
         F.col("DIVERTED").cast(T.ByteType()).alias("DIVERTED"))
     writer = (rows.writeStream.outputMode("append").format("parquet")
                   .option("path", out_dir).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_fact_load(spark: SparkSession, out_dir: str) -> DataFrame:
