@@ -52,3 +52,22 @@ def read_back_summary(spark: SparkSession, url: str, properties: Mapping[str, st
                  .selectExpr("CAST(table_name AS STRING) AS table_name",
                              "CAST(row_count AS BIGINT) AS row_count",
                              "CAST(id_sum AS BIGINT) AS id_sum"))
+
+
+def read_table_jdbc(spark: SparkSession, url: str, properties: Mapping[str, str], name: str,
+                    partitions: int = 8) -> DataFrame:
+    """Read one stored star table back in parallel.
+
+    The database returns the id column's range first; Spark then opens
+    ``partitions`` connections, each reading one slice of that range, rather
+    than pulling a fact-sized table through a single connection.
+    """
+    id_col = schemas.ID_COLUMNS[name]
+    props = dict(properties)
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({id_col}) AS lo, MAX({id_col}) AS hi FROM {name}) b",
+                             properties=props).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, name, properties=props)
+    return spark.read.jdbc(url, name, column=id_col, lowerBound=int(bounds["lo"]),
+                           upperBound=int(bounds["hi"]) + 1, numPartitions=partitions,
+                           properties=props)

@@ -48,3 +48,19 @@ def test_failure_names_the_table_and_keeps_earlier_ones(spark, small_dir, record
     with pytest.raises(jdbc.DatabaseLoadError, match="d_time.*d_airlines.*d_airports"):
         jdbc.write_star_jdbc(tables, "jdbc:example://db/flights", {"user": "u"})
     assert [c[0] for c in recorded] == ["d_airlines", "d_airports", "d_time"]
+
+
+def test_table_read_is_split_by_id_range(spark, monkeypatch):
+    from pyspark.sql import DataFrameReader
+    calls = []
+
+    def fake_read(self, url, table, column=None, lowerBound=None, upperBound=None,
+                  numPartitions=None, predicates=None, properties=None):
+        calls.append((table, column, lowerBound, upperBound, numPartitions))
+        if table.startswith("(SELECT MIN"):
+            return spark.createDataFrame([(1, 1000)], "lo long, hi long")
+        return spark.range(3)
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_read)
+    jdbc.read_table_jdbc(spark, "jdbc:example://db/flights", {"user": "u"}, "f_flights", partitions=4)
+    assert calls[-1] == ("f_flights", "flight_id", 1, 1001, 4)
