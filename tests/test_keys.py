@@ -69,3 +69,13 @@ def test_hot_key_is_spread_over_several_tasks(spark):
     numbered = running_id(base, "rid", ["k"], 6)
     per_task = numbered.where("k = 500").groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_task) >= 2
+
+
+def test_keys_beyond_double_precision(spark):
+    # keys above 2**53 share doubles; buckets stay ordered, so numbering stays exact
+    base = 2 ** 60
+    rows = [(base + 3 * (i % 500),) for i in range(2000)] + [(base + 1,)] * 700
+    df = spark.createDataFrame(rows, "k long").repartition(4)
+    got = sorted((r.rid, r.k) for r in running_id(df, "rid", ["k"], 6).collect())
+    assert [rid for rid, _ in got] == list(range(1, len(rows) + 1))
+    assert [k for _, k in got] == sorted(k for (k,) in rows)
