@@ -14,6 +14,7 @@ record always fall on the same side.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -51,7 +52,17 @@ def delay_pipeline(reg_param: float = 1e-3) -> Pipeline:
 
 
 def fit(frame: DataFrame, reg_param: float = 1e-3) -> PipelineModel:
-    return delay_pipeline(reg_param).fit(frame.where(F.col("split") == "train"))
+    """Fit on the training split.
+
+    Fitting reads the rows more than once (the one-hot category sizes, then
+    the regression's pass), so the training rows are kept for the duration of
+    the fit and released afterwards.
+    """
+    train = frame.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return delay_pipeline(reg_param).fit(train)
+    finally:
+        train.unpersist()
 
 
 def evaluate(model: PipelineModel, frame: DataFrame) -> DataFrame:
