@@ -45,6 +45,10 @@ def test_fact_rows_shuffle_once_by_range_bucket(spark, small_dir, capsys):
     # each bucket, never the whole fact in one partition
     assert "Window" in tree and "hashpartitioning(__rid_b" in text
     assert "windowspecdefinition(__rid_b" in text
+    # exactly one exchange moves the rows (the other one carries partial counts)
+    import re
+    row_moves = re.findall(r"Arguments: hashpartitioning\(__rid_b#\d+, \d+\),", text)
+    assert len(row_moves) == 1 and "REPARTITION_BY_NUM" not in text
 
 
 def test_name_folding_runs_python_only_on_the_lookup(spark, small_dir, capsys):
