@@ -24,18 +24,15 @@ def duck_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    """Exact comparison key; only NaN (never equal to itself) and time zones are normalised."""
     if v is None:
         return ("null",)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", round(v, 9))
-    if isinstance(v, decimal.Decimal):
-        return ("f", round(float(v), 9))
-    if isinstance(v, int):
-        return ("f", float(v))
+    if isinstance(v, (int, float, decimal.Decimal)):
+        return ("n", decimal.Decimal(v) if not isinstance(v, decimal.Decimal) else v)
     if isinstance(v, datetime.datetime):
         return ("t", v.replace(tzinfo=None))
     if isinstance(v, datetime.date):
