@@ -63,6 +63,10 @@ def _start_running_table(agg: DataFrame, out_dir: str, checkpoint: str,
     query runs continuously, one micro-batch per ``interval``.
     """
     target = f"{out_dir}/{RESULT}"
+    spark = agg.sparkSession
+    # Until the first records arrive the table exists, empty, so readers see
+    # "nothing yet" rather than a missing folder ("ignore" keeps a stored one).
+    spark.createDataFrame([], agg.schema).write.mode("ignore").parquet(target)
 
     def store_batch(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(target)

@@ -122,3 +122,14 @@ def test_stream_over_an_empty_landing_folder(spark, arrivals, tmp_path):
     first = ranked.where(F.col("batch") == order[0]).drop("batch")
     got = sorted(tuple(r) for r in streams.read_airline_frequencies(spark, out).collect())
     assert got == sorted(tuple(r) for r in audits.airline_frequencies(first).collect())
+
+
+def test_running_table_is_readable_before_any_record(spark, arrivals, tmp_path):
+    _, _, ranked = arrivals
+    (tmp_path / "landing").mkdir()
+    out, ck = str(tmp_path / "hist"), str(tmp_path / "ck")
+    schema = ranked.drop("batch").schema
+    _run(streams.start_arrival_histogram(
+        streams.flight_stream(spark, str(tmp_path / "landing"), schema=schema), out, ck))
+    rows = streams.read_arrival_histogram(spark, out).collect()
+    assert len(rows) == 120 and {r.flights for r in rows} == {0}
