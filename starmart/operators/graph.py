@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.joins import bounded_broadcast
+
 
 def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
                   max_hops: int | None = None) -> DataFrame:
@@ -18,8 +20,9 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
     growing with the number of rounds; the loop ends when a round reaches
     nothing new (at most the number of nodes rounds).
 
-    The edge list is broadcast and the frontier is spread over the shuffle
-    partitions by source, so a round's expansion (frontier x out-degree rows)
+    The edge list is broadcast (after a count against the bound) and the
+    frontier is spread over the shuffle partitions by source, so a round's
+    expansion (frontier x out-degree rows)
     runs in parallel rather than in the single task a small input would
     otherwise collapse to.  Pairs and edges grow with (number of nodes)
     squared, so use this on graphs whose node set is bounded, such as
@@ -31,7 +34,7 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
               .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
               .distinct()
               .checkpoint())
-    out_edges = F.broadcast(e)  # at most (number of nodes) squared rows
+    out_edges = bounded_broadcast(e)  # counted: the edges are already materialised
     frontier = e.select(F.col("a").alias("source"), F.col("b").alias("target"))
     rounds = [frontier.withColumn("hops", F.lit(1).cast(T.IntegerType()))]
     reached = frontier

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from starmart import schemas
 from starmart.functions.dates import flight_date
 from starmart.functions.measures import present
+from starmart.operators.joins import MAX_BROADCAST_ROWS
 from starmart.operators.keys import positional_id
 from starmart.operators.profile import fixed_histogram, value_frequencies
 from starmart.operators.quality import flag_match
@@ -277,8 +278,10 @@ def daily_flight_volume(sources: FlightSources, loaded: DataFrame) -> DataFrame:
     raw = sources.flights.groupBy(flight_date().alias("date")).agg(_count().alias("raw_flights"))
     numbered = positional_id(raw, "time_id", ["date"])
     per_date = loaded.groupBy("date").agg(_count().alias("flights"))
-    # One row per loaded date, never more than the calendar has: bounded.
-    return (numbered.join(F.broadcast(per_date), "date", "left")
+    # Loaded dates are a subset of the calendar, so once the calendar is within
+    # the broadcast bound, so are they; beyond it the planner picks the join.
+    calendar_ok = raw.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return (numbered.join(F.broadcast(per_date) if calendar_ok else per_date, "date", "left")
                     .select("time_id", "date", "raw_flights",
                             F.coalesce("flights", F.lit(0)).cast(T.LongType()).alias("flights")))
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from starmart.functions.dates import day_type, is_weekend, weekday_from_monday
 from starmart.functions.measures import mean_4dp
 from starmart.functions.names import fold_name
-from starmart.operators.joins import lookup
+from starmart.operators.joins import MAX_BROADCAST_ROWS, lookup
 from starmart.plans.duck import LOADED_FLIGHTS_CTE, mean_4dp as duck_mean
 
 DEFAULT_TOP = 10
@@ -291,9 +291,12 @@ def airport_traffic(loaded: DataFrame, airports: DataFrame) -> DataFrame:
     counts = roles.groupBy("code").agg(F.sum("dep").cast(T.LongType()).alias("departures"),
                                        F.sum("arr").cast(T.LongType()).alias("arrivals"))
     # Loaded flights carry only codes that matched the airport list, so
-    # ``counts`` has at most one row per lookup airport: a proven bound.
+    # ``counts`` has at most one row per lookup airport: once the (small)
+    # list is within the broadcast bound, so are the counts.
+    list_ok = airports.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
     return (airports.select(F.col("IATA_CODE").alias("airport_code"))
-                    .join(F.broadcast(counts), F.col("airport_code") == F.col("code"), "left")
+                    .join(F.broadcast(counts) if list_ok else counts,
+                          F.col("airport_code") == F.col("code"), "left")
                     .select("airport_code",
                             F.coalesce("departures", F.lit(0)).cast(T.LongType()).alias("departures"),
                             F.coalesce("arrivals", F.lit(0)).cast(T.LongType()).alias("arrivals")))
