@@ -22,9 +22,8 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     The edge list is broadcast (after a count against the bound) and the
     frontier is spread over the shuffle partitions by source, so a round's
-    expansion (frontier x out-degree rows)
-    runs in parallel rather than in the single task a small input would
-    otherwise collapse to.  Pairs and edges grow with (number of nodes)
+    expansion (frontier x out-degree rows) runs in parallel rather than in the
+    single task a small input would otherwise collapse to.  Pairs and edges grow with (number of nodes)
     squared, so use this on graphs whose node set is bounded, such as
     airports.
     """
