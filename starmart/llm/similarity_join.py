@@ -2,13 +2,14 @@
 
 The n-grams of a document are ordered from rare to frequent, the same way everywhere.
 Two documents that are similar enough share an n-gram within the first fifth of that
-order, so only these prefixes are joined.  Length, positional and suffix filters
-discard most candidates, and each remaining pair is verified once on the whole sets.
+order, so only these prefixes are joined.  Filters on the length, on the number of
+n-grams that the prefixes have in common and on how the rest is spread over the hash
+range discard most candidates.  Each remaining pair is verified once on the whole sets.
 
 A group of near copies shares many n-grams, but its pairs are not all needed to find
-who belongs together: first every member is compared with the smallest document under
-the same n-gram, and only documents that are still apart are then compared with each
-other.
+who belongs together: first every member is compared with the most typical document under
+the same n-gram, the one whose n-grams most others share, and only documents that are
+still apart are then compared with each other.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ WORDS = 5
 PERCENT = 80
 # N-grams above this share of all occurrences count as frequent; at most 1 / share can.
 FREQUENT_SHARE = 2.0 ** -18
-RANGES = 32
+RANGE_BITS = 8
+RANGES = 1 << RANGE_BITS
 
 
 def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +42,7 @@ def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            for _, data, offsets in text_slices(rows.column(0), 8_000_000):
+            for _, data, offsets in text_slices(rows.column(0)):
                 grams, _ = shingle_sets(data, offsets, words)
                 values, counts = np.unique(grams, return_counts=True)
                 often = counts > max(1, len(grams) * FREQUENT_SHARE)
@@ -81,7 +83,7 @@ def ngram_profiles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                 inside = np.arange(len(grams)) - first[owner] < lengths[owner]
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(grams))])
                 identity = scramble(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64))
-                ranges = np.bincount(owner * RANGES + (grams >> np.uint64(59)).astype(np.int64),
+                ranges = np.bincount(owner * RANGES + (grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64),
                                      minlength=len(sizes) * RANGES).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0)[part], pa.array(sizes), pa.array(identity.view(np.int64)),
@@ -155,31 +157,38 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     placed = profiles.join(bounded_broadcast(copies), "identity", "left").withColumn(
         "node", F.coalesce("first_id", "doc_id"))
     prefixes = placed.where("doc_id = node and n_shingles > 0").select(
-        "node", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "gram"))
-    pivots = (prefixes.groupBy("gram").agg(F.min("node").alias("pivot"), F.max("node").alias("far"))
-              .where("pivot < far").drop("far"))
-    shared = stored(prefixes.join(pivots, "gram"), "shared-ngrams")
-
-    stars = shared.where("pivot < node").select(
-        F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+        "node", F.col("n_shingles").alias("size"), F.explode("prefix").alias("gram"))
+    counts = prefixes.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = stored(prefixes.join(counts, "gram"), "shared-ngrams")
+    typical = shared.groupBy("node").agg((F.sum("holders") / F.first("size")).alias("typical"))
+    pivots = shared.select("gram", "node").join(typical, "node").groupBy("gram").agg(
+        F.max(F.struct("typical", -F.col("node")))["col2"].alias("pivot"))
+
+    stars = shared.join(pivots.select("gram", (-F.col("pivot")).alias("pivot")), "gram").where(
+        "pivot <> node").select(F.least("pivot", "node").alias("a"),
+                                F.greatest("pivot", "node").alias("b")).distinct()
+    stars = stored(stars, "typical-pairs")
     links = _verify(stars, profiles, docs, words, percent)
     groups = connected_components(links)
-    apart = stored(shared.drop("pivot").join(
+    apart = stored(shared.drop("holders").join(
         groups, F.col("node") == F.col("id"), "left").select(
-        "gram", "node", "size", "place", F.coalesce("component", "node").alias("joined")),
+        "gram", "node", "size", F.coalesce("component", "node").alias("joined")),
         "apart-ngrams")
     open_grams = apart.groupBy("gram").agg(F.min("joined").alias("x"), F.max("joined").alias("y")
                                            ).where("x < y").select("gram")
     left = apart.join(open_grams, "gram")
     right = left.withColumnsRenamed({c: f"{c}_b" for c in left.columns})
-    most = (F.least("place", "place_b") + 1
-            + F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")) - 1)
+    # Beyond the n-grams common to both prefixes, at most the longer rest can be common.
+    rest = F.greatest(*[F.floor((F.col(size) * percent + 99) / 100) - 1
+                        for size in ("size", "size_b")])
     crossing = left.join(right, (F.col("gram") == F.col("gram_b")) & (F.col("node") < F.col("node_b"))
                          & (F.col("joined") != F.col("joined_b"))
                          & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-                         & _enough(most, F.col("size"), F.col("size_b"), percent)).select(
-        F.col("node").alias("a"), F.col("node_b").alias("b")).distinct().join(
-        stars, ["a", "b"], "left_anti")
+                         ).groupBy(
+        F.col("node").alias("a"), F.col("node_b").alias("b"), "size", "size_b").agg(
+        F.count(F.lit(1)).alias("common")).where(
+        _enough(F.col("common") + rest, F.col("size"), F.col("size_b"), percent)).select(
+        "a", "b").join(stars, ["a", "b"], "left_anti")
     groups = connected_components(
         links.union(_verify(crossing, profiles, docs, words, percent)))
     return placed.join(groups, F.col("node") == F.col("id"), "left").select(

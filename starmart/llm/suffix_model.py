@@ -70,17 +70,48 @@ def _grams(stream: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return key
 
 
+class _Counter:
+    """Sums of counts by 64-bit key, in arrays of a bounded size."""
+
+    def __init__(self) -> None:
+        self._keys, self._counts, self._waiting = [], [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        values, counts = np.unique(keys, return_counts=True)
+        self._keys.append(values)
+        self._counts.append(counts)
+        self._waiting += len(values)
+
+    def take(self, least: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sums so far, once more than ``least`` entries wait."""
+        if self._waiting > least:
+            keys, place = np.unique(np.concatenate(self._keys), return_inverse=True)
+            counts = np.bincount(place, np.concatenate(self._counts)).astype(np.int64)
+            self.__init__()
+            if len(keys) <= least // 2:
+                self._keys, self._counts, self._waiting = [keys], [counts], len(keys)
+            else:
+                yield keys, counts
+
+
 def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counters = {False: _Counter(), True: _Counter()}
+
+    def take(least: int) -> Iterator[pa.RecordBatch]:
+        for is_word, counter in counters.items():
+            for keys, counts in counter.take(least):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), is_word)), pa.array(keys.view(np.int64)),
+                     pa.array(counts)], names=["is_word", "key", "n"])
+
     for rows in batches:
-        for _, data, offsets in text_slices(rows.column(0), 8_000_000):
+        for _, data, offsets in text_slices(rows.column(0)):
             words = find_words(data, offsets)
             stream, ends = _stream(data, offsets, words)
-            hashed = RollingHash(LOWER[data]).ranges(words.starts, words.ends)
-            for is_word, keys in ((False, _grams(stream, ends)), (True, hashed)):
-                values, counts = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(values), is_word)), pa.array(values.view(np.int64)),
-                     pa.array(counts)], names=["is_word", "key", "n"])
+            counters[False].add(_grams(stream, ends))
+            counters[True].add(RollingHash(LOWER[data]).ranges(words.starts, words.ends))
+            yield from take(3_000_000)
+    yield from take(0)
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
