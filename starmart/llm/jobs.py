@@ -11,6 +11,7 @@ from starmart.llm.line_templates import drop_recurring_lines
 from starmart.llm.mixing import mix_sources
 from starmart.llm.quality_classifier import classify_quality
 from starmart.llm.quality_rules import apply_quality_rules
+from starmart.llm.repeated_passages import remove_repeated_passages
 from starmart.llm.segmentation import encode_pieces, load_vocabulary
 from starmart.llm.similarity_join import similar_documents
 from starmart.llm.suffix_model import score_corpus
@@ -58,3 +59,8 @@ def piece_segmentations(spark: SparkSession, source_dir: str, model_file: str |
 def recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents without the lines that recur across them."""
     return drop_recurring_lines(read_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte passages found earlier."""
+    return remove_repeated_passages(read_table(spark, source_dir, "documents")).drop("kept")

@@ -70,6 +70,13 @@ class RollingHash:
         return scramble((self._sums[ends] - self._sums[starts]) * self._down[starts]
                         + (ends - starts).astype(np.uint64))
 
+    def windows(self, width: int) -> np.ndarray:
+        """Hashes of all runs of ``width`` bytes, by first byte."""
+        if len(self._sums) <= width:
+            return np.zeros(0, np.uint64)
+        return scramble((self._sums[width:] - self._sums[:-width])
+                        * self._down[:len(self._sums) - width] + np.uint64(width))
+
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int
                  ) -> tuple[np.ndarray, np.ndarray]:
