@@ -21,6 +21,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.llm.tables import text_or_empty, text_slices
 from starmart.llm.words import RollingHash
@@ -272,4 +273,5 @@ def decode_pieces(encoded: DataFrame, vocab: Vocabulary, column: str = "pieces")
                                              names=[*rows.schema.names, "text"])
 
     plain = encoded.drop("text")
-    return plain.mapInArrow(decode, plain.schema.add("text", "string"))
+    return plain.mapInArrow(decode, StructType(
+        [*plain.schema.fields, StructField("text", StringType())]))
