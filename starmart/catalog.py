@@ -291,6 +291,13 @@ def star_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.run_sql(spark, out_dir, load.AIRLINE_DELAY_REPORT_SQL)
 
 
+def rejected_flight_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected flight records stored whole, to be mended; their line and columns at fault."""
+    out_dir = f"{scratch_dir(spark, 'quarantine')}/rejected_flights"
+    audits.rejected_flights(read_sources(spark, source_dir)).write.parquet(out_dir)
+    return spark.read.parquet(out_dir).select("ROW_NUM", "failed_columns")
+
+
 # ------------------------------------------------------------ streams
 
 def _run_stream(spark: SparkSession, source_dir: str, start, read, with_lookups: bool) -> DataFrame:

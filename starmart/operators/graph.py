@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.joins import bounded_broadcast
+from starmart.session import checkpoint_root
 
 
 def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -28,6 +29,7 @@ def shortest_hops(edges: DataFrame, src: str = "src", dst: str = "dst",
     airports.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
               .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
@@ -65,6 +67,7 @@ def reach_summary(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataF
     the list of origins both read that small copy instead of recomputing the
     edges from their source.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select(src, dst).distinct().checkpoint()
     pairs = shortest_hops(edges, src, dst)
     origins = edges.select(F.col(src).alias("source")).where(F.col("source").isNotNull()).distinct()

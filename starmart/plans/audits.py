@@ -96,6 +96,21 @@ def reject_counts(sources: FlightSources) -> DataFrame:
         F.count_if(_loadable_row()).cast(T.LongType()).alias("loaded_rows"))
 
 
+def rejected_flights(sources: FlightSources) -> DataFrame:
+    """Raw rows that the load leaves out, with all their columns and ``failed_columns``.
+
+    ``failed_columns`` names every column at fault: codes missing from the lookups, then
+    missing measures.  One pass, repeated rows kept.
+    """
+    passed = {"AIRLINE": F.col("airline_ok"), "ORIGIN_AIRPORT": F.col("origin_ok"),
+              "DESTINATION_AIRPORT": F.col("destination_ok")}
+    passed |= {c: present(c) for c in schemas.REQUIRED_MEASURES}
+    passed |= {c: F.col(c).isNotNull() for c in schemas.OTHER_MEASURES}
+    failed = F.array_compact(F.array(*[F.when(~ok, F.lit(c)) for c, ok in passed.items()]))
+    return _code_flags(sources).withColumn("failed_columns", failed).where(
+        F.size("failed_columns") > 0).select(*sources.flights.columns, "failed_columns")
+
+
 REJECT_COUNTS_SQL = LOADED_FLIGHTS_CTE + """
 , m AS (SELECT count(*) AS n FROM flights
         WHERE DEPARTURE_DELAY IS NULL OR isnan(DEPARTURE_DELAY) OR ARRIVAL_DELAY IS NULL

@@ -7,7 +7,7 @@ arrival-delay histogram, stored under ``_profile/`` in the output folder),
 reports raw, dropped and loaded rows, builds the
 star, checks every constraint before the first write (a violation stores
 nothing and raises), stores the dimensions and then the fact, and runs the
-airline, airport and day-type reports on the stored tables.
+airline, airport and day-type reports on the stored tables (kept under ``_reports/``).
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ MODES = ("refresh", "append", "resume")
 # Raw-data profiles are stored beside the star, in a folder readers of the
 # star tables never open.
 PROFILE_DIR = "_profile"
+REPORT_DIR = "_reports"
 
 
 @dataclass
@@ -100,8 +101,14 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
         path = f"{out_dir.rstrip('/')}/{PROFILE_DIR}/{name}"
         frame.write.mode("overwrite").parquet(path)
         profile[name] = spark.read.parquet(path)
+    results = {}
+    for name, frame in stored_reports(spark, out_dir, min_flights).items():
+        # One file keeps the report's order; each has ten rows at most.
+        path = f"{out_dir.rstrip('/')}/{REPORT_DIR}/{name}"
+        frame.coalesce(1).write.mode("overwrite").parquet(path)
+        results[name] = spark.read.parquet(path)
     return JobResult(out_dir=out_dir, row_counts=load.stored_row_counts(spark, out_dir),
                      profile=profile, rejects=rejects,
-                     reports=stored_reports(spark, out_dir, min_flights))
+                     reports=results)
 
 

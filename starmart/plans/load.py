@@ -46,13 +46,19 @@ def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh(star: Star, root: str, check: bool = True) -> None:
-    """Replace all four stored tables with ``star``; a rerun stores one copy."""
+    """Replace all four stored tables with ``star``; a rerun stores one copy.
+
+    Until a table is replaced readers refuse it, so they never combine two stars.
+    """
+    spark = star.d_airlines.sparkSession
     kept = star.persisted()
     try:
         if check:
             enforce(kept)
+        store.note_load(spark, root, store.BEGIN)
         for name, frame in kept.conformed().tables().items():
             store.write_table(frame, root, name, "overwrite")
+            store.note_load(spark, root, name)
     finally:
         kept.unpersist()
 
@@ -103,8 +109,9 @@ def _checked_append(spark: SparkSession, star: Star, root: str, check: bool) ->
 def resume(star: Star, root: str, check: bool = True) -> list[str]:
     """Finish a load that stopped part way; returns the tables written now.
 
-    Committed tables are kept; a missing table, or one whose folder lacks the
-    commit marker, is written again in full (overwrite), dimensions first.
+    Tables that the stopped load stored are kept; a missing table, one whose folder
+    lacks the commit marker, or one left from an older star is written again in full
+    (overwrite), dimensions first.
     ``star`` must be built from the same sources as the stopped run.
     """
     spark = star.d_airlines.sparkSession
@@ -116,6 +123,7 @@ def resume(star: Star, root: str, check: bool = True) -> list[str]:
         for name, frame in kept.conformed().tables().items():
             if not store.is_complete(spark, root, name):
                 store.write_table(frame, root, name, "overwrite")
+                store.note_load(spark, root, name)
                 written.append(name)
         return written
     finally:

@@ -46,7 +46,7 @@ def delay_pipeline(reg_param: float = 1e-3) -> Pipeline:
     return Pipeline(stages=[
         OneHotEncoder(inputCols=list(CATEGORICAL), outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=[*encoded, "departure_delay"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", solver="normal",
+        LinearRegression(featuresCol="features", labelCol="label", solver="l-bfgs",
                          regParam=reg_param, elasticNetParam=0.0),
     ])
 

@@ -3,15 +3,23 @@
 A table is complete when its folder holds the ``_SUCCESS`` marker that Spark's
 file committer writes when the whole write job commits.  Readers refuse a
 table without it, so a write that stopped part way is never read as complete.
+
+A load that replaces the star notes its beginning, and each table once stored, as
+empty files under ``_loads``.  From its beginning on, only tables that it has stored
+count as complete, so tables of an older star are never read, or kept, beside new ones.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
 
 SUCCESS_MARKER = "_SUCCESS"
+LOADS_DIR = "_loads"
+BEGIN = "begin"
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,9 +37,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def note_load(spark: SparkSession, root: str, event: str) -> None:
+    """Record that a replacing load begins (``BEGIN``) or has stored the named table."""
+    p, fs = _hadoop_path(spark, f"{table_path(root, LOADS_DIR)}/{time.time_ns():020d}-{event}")
+    fs.create(p).close()
+
+
+def _stored_by_last_load(spark: SparkSession, root: str) -> set[str] | None:
+    """Tables stored since the last replacing load began; None if none is recorded."""
+    p, fs = _hadoop_path(spark, table_path(root, LOADS_DIR))
+    if not fs.exists(p):
+        return None
+    events = [name.split("-", 1)[1] for name in
+              sorted(status.getPath().getName() for status in fs.listStatus(p))]
+    last = len(events) - 1 - events[::-1].index(BEGIN) if BEGIN in events else None
+    return None if last is None else set(events[last + 1:])
+
+
 def is_complete(spark: SparkSession, root: str, name: str) -> bool:
-    """The table's folder exists and its write committed."""
-    return path_exists(spark, f"{table_path(root, name)}/{SUCCESS_MARKER}")
+    """The table's write committed, and it belongs to the last load that began."""
+    stored = _stored_by_last_load(spark, root)
+    return (stored is None or name in stored) and path_exists(
+        spark, f"{table_path(root, name)}/{SUCCESS_MARKER}")
 
 
 def table_state(spark: SparkSession, root: str, name: str) -> str:

@@ -202,9 +202,18 @@ def start_fact_load(stream: DataFrame, lookups: FlightSources, out_dir: str, che
     return _trigger(writer, available_now, interval).start()
 
 
+FACT_LOAD_SCHEMA = (
+    "ROW_NUM bigint, date date, airline_id int, origin_airport_id int, destination_airport_id int,"
+    " DEPARTURE_DELAY int, ARRIVAL_DELAY int, AIR_TIME float, DISTANCE int, CANCELLED tinyint,"
+    " DIVERTED tinyint")
+
+
 def read_fact_load(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows the file sink committed (its log hides files of unfinished batches)."""
-    return spark.read.parquet(out_dir)
+    """Rows the file sink committed (its log hides files of unfinished batches).
+
+    Before the first record has loaded this is an empty table.
+    """
+    return spark.read.schema(FACT_LOAD_SCHEMA).parquet(out_dir)
 
 
 # ------------------------------------------------------------ answer SQL (DuckDB)

@@ -84,3 +84,20 @@ def test_saved_model_scores_the_same(spark, small_dir, tmp_path):
     again = {r.split: r.rmse for r in model.evaluate(model.load_model(path),
                                                      model.model_frame(loaded)).collect()}
     assert again == pytest.approx(first)
+
+
+def test_model_fits_more_airports_than_a_normal_equation_holds(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.plans.model import evaluate, fit
+    frame = spark.range(9000).select(
+        (F.col("id") % 5).cast("double").alias("airline_id"),
+        (F.col("id") % 2200).cast("double").alias("origin_airport_id"),
+        (F.col("id") * 7 % 2200).cast("double").alias("destination_airport_id"),
+        (F.col("id") % 12 + 1).cast("double").alias("month"),
+        (F.col("id") % 7).cast("double").alias("day_of_week"),
+        (F.col("id") % 90).cast("double").alias("departure_delay"),
+        (F.col("id") % 90 * 0.9 + 3).alias("label"),
+        F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"))
+    scores = {r.split: r for r in evaluate(fit(frame), frame).collect()}
+    assert scores["test"].rmse < 0.2 * scores["test"].baseline_rmse

@@ -9,7 +9,7 @@ import pytest
 from starmart.plans import job, load
 from starmart.plans.star import build_star
 from starmart.sources import store
-from starmart.sources.tables import read_sources
+from starmart.sources.tables import FlightSources, read_sources
 
 
 def counts(spark, root):
@@ -77,6 +77,59 @@ def test_resume_finishes_a_stopped_load(spark, sources, expected, tmp_path):
     assert load.resume(build_star(sources), out) == []
 
 
+@pytest.mark.parametrize("stored_first", [1, 2, 3])
+def test_resume_replaces_every_table_of_an_older_star(spark, sources, expected, tmp_path, monkeypatch,
+                                                      stored_first):
+    out = str(tmp_path / "star")
+    old = FlightSources(sources.flights.where("MONTH <= 3"), sources.airlines, sources.airports)
+    load.refresh(build_star(old), out)
+    written, write = [], store.write_table
+
+    def stop_part_way(frame, root, name, mode):
+        if len(written) == stored_first:
+            raise OSError("stopped")
+        written.append(name)
+        write(frame, root, name, mode)
+
+    monkeypatch.setattr(store, "write_table", stop_part_way)
+    with pytest.raises(OSError, match="stopped"):
+        load.refresh(build_star(sources), out)
+    monkeypatch.undo()
+    with pytest.raises(store.IncompleteTable):
+        store.read_stored(spark, out, "f_flights")
+    assert load.resume(build_star(sources), out) == list(expected)[stored_first:]
+    assert counts(spark, out) == expected
+
+
+def test_reports_are_stored_and_a_failing_one_fails_the_job(spark, sources, tmp_path, monkeypatch):
+    from starmart.plans import reports
+    from starmart.plans.star import loaded_flights
+    out = str(tmp_path / "star")
+    result = job.run(spark, sources, out, min_flights=10)
+    fresh = reports.top_airports_by_delay(loaded_flights(sources), 10)
+    assert result.reports["top_airports_by_delay"].collect() == fresh.collect() != []
+    monkeypatch.setattr(reports, "weekday_weekend_delay",
+                        lambda loaded: loaded.selectExpr("raise_error('broken') AS x"))
+    with pytest.raises(Exception, match="broken"):
+        job.run(spark, sources, out)
+
+
+def test_rejected_flights_name_every_column_at_fault(sources):
+    from starmart.plans import audits
+    counted = audits.reject_counts(sources).first()
+    rejected = audits.rejected_flights(sources)
+    assert rejected.columns == [*sources.flights.columns, "failed_columns"]
+    rows = rejected.collect()
+    assert len(rows) == counted.missing_measures + counted.rejected_rows
+    carriers = {r.IATA_CODE for r in sources.airlines.collect()}
+    airports = {r.IATA_CODE for r in sources.airports.collect()}
+    for r in rows:
+        codes = [("AIRLINE", carriers), ("ORIGIN_AIRPORT", airports), ("DESTINATION_AIRPORT", airports)]
+        measures = ["DEPARTURE_DELAY", "ARRIVAL_DELAY", "AIR_TIME", "DISTANCE", "CANCELLED", "DIVERTED"]
+        assert r.failed_columns == [c for c, known in codes if r[c] not in known] + [
+            c for c in measures if r[c] is None or r[c] != r[c]]
+
+
 def test_sql_over_the_stored_star(spark, sources, tmp_path):
     from starmart.plans import reports
     from starmart.plans.star import loaded_flights
