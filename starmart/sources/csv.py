@@ -10,6 +10,8 @@ before any job or write.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,10 +55,42 @@ def _parse(text: Column, data_type: T.DataType) -> Column:
     return text.cast(data_type)
 
 
+def _first_line(spark: SparkSession, uri: str) -> tuple[str, str]:
+    """A file's path and its header line, decompressed if its name asks for it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return path.toString(), reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def _read_text(spark: SparkSession, paths: str | Sequence[str],
-               options: dict[str, str] | None = None) -> DataFrame:
-    return spark.read.options(**{**CSV_OPTIONS, **(options or {})}).csv(
-        paths if isinstance(paths, str) else list(paths))
+               options: dict[str, str] | None = None) -> list[DataFrame]:
+    """The files as text columns, one frame per distinct header.
+
+    Spark names the columns of all files by the first file's header, so files whose
+    columns come in another order are read on their own.
+    """
+    reader = spark.read.options(**{**CSV_OPTIONS, **(options or {})})
+    whole = reader.csv(paths if isinstance(paths, str) else list(paths))
+    files = whole.inputFiles()
+    if len(files) < 2:
+        return [whole]
+    by_header: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for path, header in pool.map(lambda uri: _first_line(spark, uri), sorted(files)):
+            if header:
+                by_header.setdefault(header, []).append(path)
+    return [whole] if len(by_header) < 2 else [reader.csv(own) for own in by_header.values()]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _typed(raw: DataFrame, fields: Sequence[T.StructField], null_tokens: Sequence[str]) -> list[Column]:
@@ -70,8 +104,8 @@ def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.St
                    null_tokens: Sequence[str] = NULL_TOKENS,
                    options: dict[str, str] | None = None) -> DataFrame:
     """Read headed CSV file(s) and return ``schema``'s columns, by name, typed."""
-    raw = _read_text(spark, paths, options)
-    return raw.select(*_typed(raw, schema.fields, null_tokens))
+    return _union([raw.select(*_typed(raw, schema.fields, null_tokens))
+                   for raw in _read_text(spark, paths, options)])
 
 
 def read_flights_csv(spark: SparkSession, paths: str | Sequence[str],
@@ -84,15 +118,16 @@ def read_flights_csv(spark: SparkSession, paths: str | Sequence[str],
     """
     from starmart.operators.keys import running_id
 
-    raw = _read_text(spark, paths)
-    if "ROW_NUM" in raw.columns:
-        return raw.select(*_typed(raw, schemas.FLIGHTS_SOURCE.fields, null_tokens))
+    parts = _read_text(spark, paths)
+    if any("ROW_NUM" in raw.columns for raw in parts):
+        return _union([raw.select(*_typed(raw, schemas.FLIGHTS_SOURCE.fields, null_tokens))
+                       for raw in parts])
     fields = [f for f in schemas.FLIGHTS_SOURCE.fields if f.name != "ROW_NUM"]
-    typed = raw.select(
+    typed = _union([raw.select(
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
-        *_typed(raw, fields, null_tokens))
+        *_typed(raw, fields, null_tokens)) for raw in parts])
     numbered = running_id(typed, "ROW_NUM", ["__file", "__block", "__row"])
     return numbered.select(*[f.name for f in schemas.FLIGHTS_SOURCE.fields])
 
@@ -107,13 +142,11 @@ def read_positioned_csv(spark: SparkSession, path: str, schema: T.StructType,
     order.  The numbering is one global window, meant for lookup lists whose
     size is bounded.
     """
-    raw = _read_text(spark, path)
-    typed = _typed(raw, schema.fields, null_tokens)
-    ordered = raw.select(
-        *typed,
+    ordered = _union([raw.select(
+        *_typed(raw, schema.fields, null_tokens),
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__row"))
+        F.monotonically_increasing_id().alias("__row")) for raw in _read_text(spark, path)])
     window = Window.orderBy("__file", "__block", "__row")
     return ordered.select(F.row_number().over(window).cast(T.IntegerType()).alias(position),
                           *[f.name for f in schema.fields])
