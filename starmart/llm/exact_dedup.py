@@ -1,8 +1,9 @@
 """Exact de-duplication by sorting the contents.
 
-Rows are dealt out by sampled splitters over the text itself, each partition is
-sorted externally so that equal texts become neighbours, and the window compares
-neighbouring texts in full.  A text with more rows than a fair partition holds is
+Rows are dealt out by sampled splitters over the text's beginning and a digest, which
+keeps the splitters short however long the texts are.  Each partition is sorted
+externally so that equal texts become neighbours, and the window compares neighbouring
+texts in full.  A text with more rows than a fair partition holds is
 cut into slices of that size, so no group of copies meets in one task; the slices'
 results, one row each, are merged afterwards.
 """
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import shuffle_partitions, stored, text_or_empty
 
 
+SPLITTER_CHARS = 32
+
+
 def content_sort_dedup(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """Group the rows of ``docs`` by identical text and keep the largest ``doc_id``.
 
@@ -36,10 +40,11 @@ def content_sort_dedup(docs: DataFrame, partitions: int | None = None) -> DataFr
              .join(F.broadcast(large), "digest", "left")
              .withColumn("slice", F.when(F.col("slices").isNull(), F.lit(-1)).otherwise(
                  F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")))
-             .select("doc_id", "text", "slice")
-             .repartitionByRange(partitions, "text", "slice"))
+             .select("doc_id", F.substring("text", 1, SPLITTER_CHARS).alias("beginning"), "digest",
+                     "slice", "text")
+             .repartitionByRange(partitions, "beginning", "digest", "slice"))
 
-    equal = Window.partitionBy("text", "slice")
+    equal = Window.partitionBy("beginning", "digest", "slice", "text")
     latest = equal.orderBy(F.col("doc_id").desc_nulls_last())
     runs = stored(dealt.select(
         "doc_id", "slice",
