@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.graph import reach_summary
-from starmart.plans import audits, checks, job, load, reports, star
+from starmart.operators.graph import link_ranks, reach_summary
+from starmart.plans import audits, checks, job, load, repair, reports, star
 from starmart.plans.model import train_and_evaluate
 from starmart.session import scratch_dir
+from starmart.sources.store import read_stored
 from starmart.sources.tables import read_sources, read_table
 from starmart.streaming import flights as streams
 
@@ -51,7 +52,7 @@ def resolve_flight_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged flights with dimension ids in place of date and codes (null on a miss)."""
     sources = read_sources(spark, source_dir)
     return star.resolve_flight_keys(star.stage_flights(sources.flights),
-                                    star.dim_time(sources.flights),
+                                    star.calendar(sources.flights),
                                     star.airline_rows(sources.airlines),
                                     star.airport_rows(sources.airports))
 
@@ -63,9 +64,9 @@ def fact_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ checks
 
-def _built_star(spark: SparkSession, source_dir: str) -> star.Star:
+def _built_star(spark: SparkSession, source_dir: str, numbered: bool = True) -> star.Star:
     """The star built from the sources, before storage casts."""
-    return star.build_star(read_sources(spark, source_dir))
+    return star.build_star(read_sources(spark, source_dir), numbered=numbered)
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,12 +81,12 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact-key reference violations of the star built from the sources."""
-    return checks.check_foreign_keys(_built_star(spark, source_dir))
+    return checks.check_foreign_keys(_built_star(spark, source_dir, numbered=False))
 
 
 def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Length and range violations of the star built from the sources."""
-    return checks.check_domains(_built_star(spark, source_dir))
+    return checks.check_domains(_built_star(spark, source_dir, numbered=False))
 
 
 # ------------------------------------------------------------ profiles and audits
@@ -166,8 +167,7 @@ def cancellation_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_flight_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per calendar date: its time_id, raw rows and loaded flights (0 when all were rejected)."""
-    sources, loaded = _loaded(spark, source_dir)
-    return audits.daily_flight_volume(sources, loaded)
+    return audits.daily_flight_volume(read_sources(spark, source_dir))
 
 
 # ------------------------------------------------------------ reports
@@ -262,6 +262,17 @@ def route_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     return reach_summary(edges).select(F.col("node").alias("airport_code"), "reachable", "max_hops")
 
 
+def airport_hub_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Airports ranked by the loaded flights that arrive from high-ranking airports."""
+    links = reports.route_weights(_loaded(spark, source_dir)[1])
+    return link_ranks(links).select(F.col("node").alias("airport_code"), "rank")
+
+
+def aircraft_delay_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of successive late departures of one aircraft within a day."""
+    return audits.aircraft_delay_chains(read_table(spark, source_dir, "flights"))
+
+
 # ------------------------------------------------------------ loads
 
 def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,6 +302,19 @@ def star_sql_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return load.run_sql(spark, out_dir, load.AIRLINE_DELAY_REPORT_SQL)
 
 
+def orphan_airport_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lookup airport that each unknown airport code stands for, by distances flown."""
+    s = read_sources(spark, source_dir)
+    return repair.orphan_airport_matches(s.flights, s.airports)
+
+
+def repaired_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact stored after removing repeated records and mending unknown airport codes."""
+    out_dir = scratch_dir(spark, "repaired")
+    load.refresh(star.build_star(repair.repaired_sources(read_sources(spark, source_dir))), out_dir)
+    return read_stored(spark, out_dir, "f_flights")
+
+
 def rejected_flight_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected flight records stored whole, to be mended; their line and columns at fault."""
     out_dir = f"{scratch_dir(spark, 'quarantine')}/rejected_flights"

@@ -7,18 +7,18 @@ lookup lists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
 from starmart.functions.dates import flight_date
 from starmart.functions.measures import present
-from starmart.operators.joins import MAX_BROADCAST_ROWS
 from starmart.operators.keys import positional_id
 from starmart.operators.profile import fixed_histogram, value_frequencies
 from starmart.operators.quality import flag_match
 from starmart.plans.duck import LOADED_FLIGHTS_CTE
+from starmart.plans.repair import distinct_flights
 from starmart.sources.tables import FlightSources
 
 HISTOGRAM_RANGE = (-60.0, 180.0)
@@ -283,22 +283,18 @@ def approx_distinct_tails(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
                         F.approx_count_distinct("TAIL_NUMBER", rsd).cast(T.LongType()).alias("tails")))
 
 
-def daily_flight_volume(sources: FlightSources, loaded: DataFrame) -> DataFrame:
+def daily_flight_volume(sources: FlightSources) -> DataFrame:
     """Per calendar date of the raw flights: its ``time_id``, raw rows and loaded flights.
 
-    The per-date raw counts are the calendar itself (one row per distinct
-    date), numbered by date; loaded flights per date are joined to it.
-    Both sides have one row per date.
+    One pass flags and counts the raw rows; the dates are numbered afterwards.
     """
-    raw = sources.flights.groupBy(flight_date().alias("date")).agg(_count().alias("raw_flights"))
-    numbered = positional_id(raw, "time_id", ["date"])
-    per_date = loaded.groupBy("date").agg(_count().alias("flights"))
-    # Loaded dates are a subset of the calendar, so once the calendar is within
-    # the broadcast bound, so are they; beyond it the planner picks the join.
-    calendar_ok = raw.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    return (numbered.join(F.broadcast(per_date) if calendar_ok else per_date, "date", "left")
-                    .select("time_id", "date", "raw_flights",
-                            F.coalesce("flights", F.lit(0)).cast(T.LongType()).alias("flights")))
+    used = sources.flights.select("YEAR", "MONTH", "DAY", *schemas.FLIGHT_CODES,
+                                  *schemas.REQUIRED_MEASURES, *schemas.OTHER_MEASURES)
+    per_date = _code_flags(sources, used).groupBy(flight_date().alias("date")).agg(
+        _count().alias("raw_flights"),
+        F.count_if(_loadable_row()).cast(T.LongType()).alias("flights"))
+    return positional_id(per_date, "time_id", ["date"]).select(
+        "time_id", "date", "raw_flights", "flights")
 
 
 DAILY_FLIGHT_VOLUME_SQL = LOADED_FLIGHTS_CTE + """
@@ -358,3 +354,40 @@ CANCELLATION_REASONS_SQL = """
 SELECT AIRLINE AS airline_code, CANCELLATION_REASON AS reason, CAST(count(*) AS BIGINT) AS cancelled
 FROM flights WHERE CANCELLED = 1 AND AIRLINE IS NOT NULL GROUP BY 1, 2
 """
+
+
+def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
+    """Runs of at least two successive late departures of an aircraft on one date.
+
+    Repeated deliveries count once.  A flight that is on time, cancelled or without a
+    departure delay ends a run.  The window and the grouping share one shuffle.
+    """
+    late = (present("DEPARTURE_DELAY") & (F.col("DEPARTURE_DELAY") > 0)
+            & ~F.col("CANCELLED").eqNullSafe(1))
+    legs = distinct_flights(flights.where("TAIL_NUMBER is not null")).select(
+        F.col("TAIL_NUMBER").alias("tail_number"), flight_date().alias("date"),
+        F.struct("SCHEDULED_DEPARTURE", "ROW_NUM", "DEPARTURE_DELAY").alias("leg"), late.alias("late"))
+    day = Window.partitionBy("tail_number", "date").orderBy("leg")
+    runs = legs.withColumn("run", F.count_if(~F.col("late")).over(day)).where("late")
+    return runs.groupBy("tail_number", "date", "run").agg(
+        _count().alias("flights"), F.min("leg").alias("first"), F.max("leg").alias("last")
+    ).where("flights > 1").select(
+        F.col("first.ROW_NUM").alias("first_row_num"), "tail_number", "date", "flights",
+        F.col("first.DEPARTURE_DELAY").alias("first_delay"),
+        F.col("last.DEPARTURE_DELAY").alias("last_delay"))
+
+
+AIRCRAFT_DELAY_CHAINS_SQL = """
+WITH once AS (SELECT * EXCLUDE (ROW_NUM, RECEIVED_AT), min(ROW_NUM) AS ROW_NUM
+              FROM flights WHERE TAIL_NUMBER IS NOT NULL GROUP BY ALL),
+legs AS (SELECT *, make_date(YEAR, MONTH, DAY) AS date,
+                coalesce(DEPARTURE_DELAY > 0 AND NOT isnan(DEPARTURE_DELAY), false)
+                AND CANCELLED IS DISTINCT FROM 1 AS late FROM once),
+runs AS (SELECT *, count(*) FILTER (WHERE NOT late) OVER (
+                PARTITION BY TAIL_NUMBER, date ORDER BY SCHEDULED_DEPARTURE, ROW_NUM) AS run FROM legs)
+SELECT first(ROW_NUM ORDER BY SCHEDULED_DEPARTURE, ROW_NUM) AS first_row_num,
+       TAIL_NUMBER AS tail_number, date, CAST(count(*) AS BIGINT) AS flights,
+       first(DEPARTURE_DELAY ORDER BY SCHEDULED_DEPARTURE, ROW_NUM) AS first_delay,
+       last(DEPARTURE_DELAY ORDER BY SCHEDULED_DEPARTURE, ROW_NUM) AS last_delay
+FROM runs WHERE late GROUP BY TAIL_NUMBER, date, run HAVING count(*) > 1
+"""

@@ -25,7 +25,7 @@ from starmart.sources.tables import FlightSources
 
 log = logging.getLogger(__name__)
 
-MODES = ("refresh", "append", "resume")
+MODES = ("refresh", "append", "add", "resume")
 # Raw-data profiles are stored beside the star, in a folder readers of the
 # star tables never open.
 PROFILE_DIR = "_profile"
@@ -87,13 +87,14 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
     counts = rejects.first()
     log.info("raw %s, missing measures %s, rejected %s, loaded %s", counts["raw_rows"],
              counts["missing_measures"], counts["rejected_rows"], counts["loaded_rows"])
-    star = build_star(sources)
     if mode == "refresh":
-        load.refresh(star, out_dir)
+        load.refresh(build_star(sources), out_dir)
     elif mode == "append":
-        load.checked_append(star, out_dir)
+        load.checked_append(build_star(sources), out_dir)
+    elif mode == "add":
+        load.add_delivery(sources, out_dir)
     else:
-        load.resume(star, out_dir)
+        load.resume(build_star(sources), out_dir)
     # Profiles are stored only once the star is: a refused load writes nothing.
     profile = {}
     for name, frame in (("airline_frequencies", audits.airline_frequencies(sources.flights)),
@@ -110,5 +111,3 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
     return JobResult(out_dir=out_dir, row_counts=load.stored_row_counts(spark, out_dir),
                      profile=profile, rejects=rejects,
                      reports=results)
-
-

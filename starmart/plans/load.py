@@ -1,4 +1,4 @@
-"""Storing the star: full refresh, checked append, resuming a stopped load.
+"""Storing the star: full refresh, checked append, new deliveries, resuming a stopped load.
 
 Every mode checks the star's constraints before its first write and writes the
 dimensions before the fact.  A store is read back through ``sources.store``,
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
+from starmart.operators.keys import positional_id
 from starmart.plans.checks import enforce
-from starmart.plans.star import Star
+from starmart.plans.star import (Star, airline_rows, airport_rows, calendar, keyed_flights,
+                                 number_flights)
 from starmart.sources import store
+from starmart.sources.tables import FlightSources
 
 # Report over the stored star, in Spark SQL.  Averages of whole minutes are
 # taken as decimals so they round half away from zero at 4 places, the way a
@@ -106,6 +109,48 @@ def _checked_append(spark: SparkSession, star: Star, root: str, check: bool) ->
         store.write_table(frame, root, name, "append")
 
 
+def _last_id(df: DataFrame, column: str) -> int:
+    return df.agg(F.max(column)).first()[0] or 0
+
+
+def add_delivery(sources: FlightSources, root: str) -> None:
+    """Add one delivery of flight records to the stored star, or start a star with it.
+
+    Carriers, airports and dates not stored yet get ids after the highest stored ones,
+    and so do the loaded flights; stored rows stay as they are.  All constraints are
+    checked first, and a violation adds nothing.  A run that stops before its flights are
+    stored can be repeated: the dimension rows it left are found again.  A delivery whose
+    flights are stored must not be added again.
+    """
+    spark = sources.flights.sparkSession
+    states = {name: store.table_state(spark, root, name) for name in schemas.STAR_SCHEMAS}
+    if "incomplete" in states.values():
+        raise store.IncompleteTable(f"store {root} has part-written tables {states}; resume it first")
+    stored = {name: store.read_stored(spark, root, name) if states[name] == "complete"
+              else spark.createDataFrame([], schema) for name, schema in schemas.STAR_SCHEMAS.items()}
+    delivered = {"d_time": calendar(sources.flights), "d_airlines": airline_rows(sources.airlines),
+                 "d_airports": airport_rows(sources.airports)}
+    added, known = {}, {}
+    for name, rows in delivered.items():
+        key, natural = schemas.PRIMARY_KEYS[name], schemas.NATURAL_KEYS[name]
+        new = rows.join(stored[name].select(natural), natural, "left_anti").withColumnRenamed(key, "place")
+        new = positional_id(new, key, ["place"]).drop("place")
+        added[name] = new.withColumn(key, F.col(key) + _last_id(stored[name], key)).checkpoint()
+        # A copy of its own: Spark refreshes persisted plans that read a folder it appends to.
+        known[name] = stored[name].unionByName(added[name]).checkpoint()
+    keyed = keyed_flights(sources.flights, **known)
+    flights = number_flights(keyed, sources.flights, after=_last_id(stored["f_flights"], "flight_id"))
+    star = Star(f_flights=flights, **known).persisted()
+    try:
+        enforce(star)
+        for name in schemas.STAR_SCHEMAS:
+            rows = added.get(name, star.f_flights)
+            if states[name] == "missing" or not rows.isEmpty():
+                store.write_table(rows, root, name, "append")
+    finally:
+        star.unpersist()
+
+
 def resume(star: Star, root: str, check: bool = True) -> list[str]:
     """Finish a load that stopped part way; returns the tables written now.
 

@@ -331,6 +331,13 @@ def route_edges(loaded: DataFrame) -> DataFrame:
                          F.col("DESTINATION_AIRPORT").alias("dst")).distinct()
 
 
+def route_weights(loaded: DataFrame) -> DataFrame:
+    """Directed routes with their number of loaded flights: src, dst, weight."""
+    return loaded.groupBy(F.col("ORIGIN_AIRPORT").alias("src"),
+                          F.col("DESTINATION_AIRPORT").alias("dst")).agg(
+        F.count(F.lit(1)).alias("weight"))
+
+
 # Breadth-first reach as a keyed recursive query: each (source, target) pair is
 # kept once, at the round that first reached it, so ``hops`` is the shortest.
 ROUTE_REACHABILITY_SQL = LOADED_FLIGHTS_CTE + """

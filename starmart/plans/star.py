@@ -20,6 +20,7 @@ from starmart.functions.dates import flight_date, is_weekend, weekday_from_monda
 from starmart.functions.measures import present, whole_minutes
 from starmart.operators.joins import lookup
 from starmart.operators.keys import positional_id, running_id
+from starmart.session import checkpoint_root
 from starmart.sources.tables import FlightSources
 
 # Column giving the lookup lists' file order; the CSV reader names it "position".
@@ -109,6 +110,16 @@ def dim_time(flights: DataFrame) -> DataFrame:
     )
 
 
+def calendar(flights: DataFrame) -> DataFrame:
+    """``dim_time`` computed once and kept in the shared checkpoint folder.
+
+    The calendar costs a pass over all flights; counting, joining and checking it
+    then read the stored copy.
+    """
+    checkpoint_root(flights.sparkSession)
+    return dim_time(flights).checkpoint()
+
+
 # ---------------------------------------------------------------- flights
 
 def stage_flights(flights: DataFrame) -> DataFrame:
@@ -165,7 +176,7 @@ def loadable(flights: DataFrame) -> DataFrame:
     return stage_flights(flights.where(cond))
 
 
-def loaded_flights(sources: FlightSources, with_time_id: bool = False) -> DataFrame:
+def loaded_flights(sources: FlightSources) -> DataFrame:
     """Flights the star loads, with codes, ids, lookup names and whole-minute delays.
 
     A flight loads when its six measures are present and its carrier, origin
@@ -176,17 +187,12 @@ def loaded_flights(sources: FlightSources, with_time_id: bool = False) -> DataFr
     Columns: ROW_NUM, date, AIRLINE, ORIGIN_AIRPORT, DESTINATION_AIRPORT,
     airline_id, origin_airport_id, destination_airport_id, airline_name,
     origin_name, destination_name, DEPARTURE_DELAY and ARRIVAL_DELAY (int,
-    truncated), AIR_TIME (double), DISTANCE, CANCELLED, DIVERTED (int), and
-    ``time_id`` when asked for.
+    truncated), AIR_TIME (double), DISTANCE, CANCELLED and DIVERTED (int).
     """
     staged = loadable(sources.flights)
     d_airlines = airline_rows(sources.airlines)
     d_airports = airport_rows(sources.airports)
-    out = staged
-    if with_time_id:
-        out = lookup(out, dim_time(sources.flights), "date", "date", {"time_id": "time_id"}, "inner",
-                     checked=True)
-    out = lookup(out, d_airlines, "AIRLINE", "IATA_CODE",
+    out = lookup(staged, d_airlines, "AIRLINE", "IATA_CODE",
                  {"airline_id": "airline_id", "AIRLINE": "airline_name"}, "inner")
     out = lookup(out, d_airports, "ORIGIN_AIRPORT", "IATA_CODE",
                  {"airport_id": "origin_airport_id", "AIRPORT": "origin_name"}, "inner")
@@ -196,38 +202,46 @@ def loaded_flights(sources: FlightSources, with_time_id: bool = False) -> DataFr
                .withColumn("ARRIVAL_DELAY", whole_minutes("ARRIVAL_DELAY")))
 
 
-def flight_rows(sources: FlightSources, partitions: int | None = None) -> DataFrame:
-    """The fact before storage casts: loaded flights with a running ``flight_id``.
+def keyed_flights(flights: DataFrame, d_time: DataFrame, d_airlines: DataFrame,
+                  d_airports: DataFrame) -> DataFrame:
+    """The fact before numbering and storage casts: loaded flights with their ids.
 
-    ``flight_id`` numbers loaded flights 1..n by ``ROW_NUM``; rows sharing a
-    ``ROW_NUM`` are identical copies, so their order among themselves is free.
     Delays keep their source values here so the domain check can see them.
     """
-    staged = loadable(sources.flights)
-    keyed = _attach_keys(staged, dim_time(sources.flights), airline_rows(sources.airlines),
-                         airport_rows(sources.airports), "inner")
-    # Range bounds are sampled from the raw ROW_NUM column alone (one narrow
-    # column) rather than from the joined rows; they only balance the ranges.
-    numbered = running_id(keyed, "flight_id", ["ROW_NUM"], partitions,
-                          bounds_from=sources.flights.select(F.col("ROW_NUM").cast(T.LongType())))
-    return numbered.select(
-        "flight_id", "time_id", "airline_id", "origin_airport_id", "destination_airport_id",
+    return _attach_keys(loadable(flights), d_time, d_airlines, d_airports, "inner").select(
+        "ROW_NUM", "time_id", "airline_id", "origin_airport_id", "destination_airport_id",
         "DEPARTURE_DELAY", "ARRIVAL_DELAY", "AIR_TIME", *schemas.OTHER_MEASURES)
 
 
-def fact_flights(sources: FlightSources, partitions: int | None = None) -> DataFrame:
-    """Fact table ``f_flights``: delays truncated to int, air time float, flags tinyint."""
-    return schemas.conform(flight_rows(sources, partitions), schemas.F_FLIGHTS)
+def number_flights(keyed: DataFrame, flights: DataFrame, partitions: int | None = None,
+                   after: int = 0) -> DataFrame:
+    """Add a running ``flight_id``, counting on from ``after`` in ``ROW_NUM`` order.
 
+    Rows sharing a ``ROW_NUM`` are identical copies, so their order among themselves
+    is free.  Range bounds are sampled from the raw ``flights``' ROW_NUM column alone
+    rather than from the joined rows; they only balance the ranges.
+    """
+    numbered = running_id(keyed, "flight_id", ["ROW_NUM"], partitions,
+                          bounds_from=flights.select(F.col("ROW_NUM").cast(T.LongType())))
+    return numbered.drop("ROW_NUM").withColumn("flight_id", F.col("flight_id") + F.lit(after))
 
-def build_star(sources: FlightSources, partitions: int | None = None) -> Star:
-    """The star before storage casts; ``.conformed()`` gives the stored types."""
-    return Star(
-        d_airlines=airline_rows(sources.airlines),
-        d_airports=airport_rows(sources.airports),
-        d_time=dim_time(sources.flights),
-        f_flights=flight_rows(sources, partitions),
-    )
+
+def build_star(sources: FlightSources, partitions: int | None = None, numbered: bool = True) -> Star:
+    """The star before storage casts; ``.conformed()`` gives the stored types.
+
+    Without ``numbered`` the fact lacks ``flight_id``, which is enough for checks that
+    don't use it and saves the shuffle of its rows.
+    """
+    d_time = calendar(sources.flights)
+    d_airlines, d_airports = airline_rows(sources.airlines), airport_rows(sources.airports)
+    fact = keyed_flights(sources.flights, d_time, d_airlines, d_airports)
+    return Star(d_airlines=d_airlines, d_airports=d_airports, d_time=d_time,
+                f_flights=number_flights(fact, sources.flights, partitions) if numbered else fact)
+
+
+def fact_flights(sources: FlightSources, partitions: int | None = None) -> DataFrame:
+    """Fact table ``f_flights``: delays truncated to int, air time float, flags tinyint."""
+    return schemas.conform(build_star(sources, partitions).f_flights, schemas.F_FLIGHTS)
 
 
 # ---------------------------------------------------------------- answer SQL (DuckDB)
@@ -281,19 +295,26 @@ LEFT JOIN p o ON s.ORIGIN_AIRPORT = o.IATA_CODE
 LEFT JOIN p de ON s.DESTINATION_AIRPORT = de.IATA_CODE
 """
 
-FACT_FLIGHTS_SQL = """
-WITH a AS (SELECT CAST(row_number() OVER (ORDER BY LINE_NO) AS INTEGER) AS id, IATA_CODE FROM airlines),
+
+
+def fact_ctes(flights: str = "flights", delivery: str = "0") -> str:
+    """Fact table over the rows of ``flights``, as the end of a WITH clause.
+
+    Ids follow the ``delivery`` expression first, then the date or ``ROW_NUM``.
+    """
+    return f"""
+a AS (SELECT CAST(row_number() OVER (ORDER BY LINE_NO) AS INTEGER) AS id, IATA_CODE FROM airlines),
 p AS (SELECT CAST(row_number() OVER (ORDER BY LINE_NO) AS INTEGER) AS id, IATA_CODE FROM airports),
-t AS (SELECT CAST(row_number() OVER (ORDER BY d) AS INTEGER) AS id, d
-      FROM (SELECT DISTINCT make_date(YEAR, MONTH, DAY) AS d FROM flights))
-SELECT CAST(row_number() OVER (ORDER BY f.ROW_NUM) AS BIGINT) AS flight_id,
+t AS (SELECT CAST(row_number() OVER (ORDER BY nth, d) AS INTEGER) AS id, d
+      FROM (SELECT make_date(YEAR, MONTH, DAY) AS d, min({delivery}) AS nth FROM {flights} GROUP BY 1))
+SELECT CAST(row_number() OVER (ORDER BY {delivery}, f.ROW_NUM) AS BIGINT) AS flight_id,
        t.id AS time_id, a.id AS airline_id, o.id AS origin_airport_id,
        de.id AS destination_airport_id,
        CAST(trunc(f.DEPARTURE_DELAY) AS INTEGER) AS DEPARTURE_DELAY,
        CAST(trunc(f.ARRIVAL_DELAY) AS INTEGER) AS ARRIVAL_DELAY,
        CAST(f.AIR_TIME AS FLOAT) AS AIR_TIME, CAST(f.DISTANCE AS INTEGER) AS DISTANCE,
        CAST(f.CANCELLED AS TINYINT) AS CANCELLED, CAST(f.DIVERTED AS TINYINT) AS DIVERTED
-FROM flights f
+FROM {flights} f
 JOIN t ON make_date(f.YEAR, f.MONTH, f.DAY) = t.d
 JOIN a ON f.AIRLINE = a.IATA_CODE
 JOIN p o ON f.ORIGIN_AIRPORT = o.IATA_CODE
@@ -303,3 +324,6 @@ WHERE f.DEPARTURE_DELAY IS NOT NULL AND NOT isnan(f.DEPARTURE_DELAY)
   AND f.AIR_TIME IS NOT NULL AND NOT isnan(f.AIR_TIME)
   AND f.DISTANCE IS NOT NULL AND f.CANCELLED IS NOT NULL AND f.DIVERTED IS NOT NULL
 """
+
+
+FACT_FLIGHTS_SQL = "WITH " + fact_ctes()

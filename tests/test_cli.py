@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from starmart.__main__ import job_names, main
+from starmart.catalog import fact_flights
 
 
 def test_lists_jobs(capsys):
@@ -19,3 +22,25 @@ def test_load_and_run(spark, small_dir, tmp_path):
     report = str(tmp_path / "routes")
     assert main(["run", "route_delays", "--sources", small_dir, "--out", report]) == 0
     assert spark.read.parquet(report).count() > 0
+
+
+def test_load_from_csv_files(spark, small_dir, tmp_path):
+    args = ["load", "--out", str(tmp_path / "star")]
+    for name, order_by in (("flights", "ROW_NUM"), ("airlines", "LINE_NO"), ("airports", "LINE_NO")):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        path = str(tmp_path / name)
+        table.orderBy(order_by).drop(order_by).write.csv(
+            path, header=True, nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        args += [f"--{name}", path]
+    assert main(args) == 0
+    stored = spark.read.parquet(str(tmp_path / "star" / "f_flights"))
+    assert sorted(stored.collect()) == sorted(fact_flights(spark, small_dir).collect())
+    with pytest.raises(SystemExit):
+        main(args[:-2])
+
+
+def test_a_missing_csv_file_fails_before_any_write(spark, tmp_path):
+    missing = [x for name in ("flights", "airlines", "airports") for x in (f"--{name}", str(tmp_path / name))]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        main(["load", "--out", str(tmp_path / "star"), *missing])
+    assert not (tmp_path / "star").exists()

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from starmart.plans import job, load
+from starmart.plans.checks import ConstraintViolation
 from starmart.plans.star import build_star
 from starmart.sources import store
 from starmart.sources.tables import FlightSources, read_sources
@@ -59,6 +60,39 @@ def test_checked_append_refuses_a_second_copy(spark, sources, expected, tmp_path
     assert counts(spark, out) == expected
 
 
+def test_deliveries_are_added_after_the_stored_rows(spark, sources, expected, tmp_path, monkeypatch):
+    out = str(tmp_path / "star")
+
+    def add(where):
+        load.add_delivery(FlightSources(sources.flights.where(where), sources.airlines,
+                                        sources.airports), out)
+
+    add("MONTH BETWEEN 4 AND 6")
+    before = {name: set(store.read_stored(spark, out, name).collect()) for name in expected}
+    write = store.write_table
+
+    def stop_at_the_fact(frame, root, name, mode):
+        if name == "f_flights":
+            raise OSError("stopped")
+        write(frame, root, name, mode)
+
+    monkeypatch.setattr(store, "write_table", stop_at_the_fact)
+    with pytest.raises(OSError, match="stopped"):
+        add("MONTH NOT BETWEEN 4 AND 6")
+    monkeypatch.undo()
+    add("MONTH NOT BETWEEN 4 AND 6")
+    assert counts(spark, out) == expected
+    for name, rows in before.items():
+        assert rows <= set(store.read_stored(spark, out, name).collect())
+    ids = [r.flight_id for r in store.read_stored(spark, out, "f_flights").collect()]
+    assert sorted(ids) == list(range(1, expected["f_flights"] + 1))
+    broken = sources.airlines.selectExpr("LINE_NO", "concat('X', LINE_NO) AS IATA_CODE",
+                                         "CAST(NULL AS string) AS AIRLINE")
+    with pytest.raises(ConstraintViolation):
+        load.add_delivery(FlightSources(sources.flights, broken, sources.airports), out)
+    assert counts(spark, out) == expected
+
+
 def test_resume_finishes_a_stopped_load(spark, sources, expected, tmp_path):
     out = str(tmp_path / "star")
     built = build_star(sources).conformed()

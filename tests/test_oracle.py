@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart import catalog
-from starmart.plans import audits, checks, reports, star
+from starmart.plans import audits, checks, repair, reports, star
 from tests.oracle import assert_same
 
 # (job, DuckDB answer SQL, whether row order is part of the answer)
@@ -54,6 +54,9 @@ CASES = {
     "airport_traffic": (catalog.airport_traffic, reports.AIRPORT_TRAFFIC_SQL, False),
     "airline_delay_folded_names": (catalog.airline_delay_folded_names,
                                    reports.AIRLINE_DELAY_FOLDED_NAMES_SQL, False),
+    "aircraft_delay_chains": (catalog.aircraft_delay_chains, audits.AIRCRAFT_DELAY_CHAINS_SQL, False),
+    "orphan_airport_matches": (catalog.orphan_airport_matches, repair.ORPHAN_AIRPORT_MATCHES_SQL, False),
+    "repaired_star_load": (catalog.repaired_star_load, repair.REPAIRED_FACT_SQL, False),
     "route_reachability": (catalog.route_reachability, reports.ROUTE_REACHABILITY_SQL, False),
 }
 

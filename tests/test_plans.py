@@ -51,6 +51,13 @@ def test_fact_rows_shuffle_once_by_range_bucket(spark, small_dir, capsys):
     assert len(row_moves) == 1 and "REPARTITION_BY_NUM" not in text
 
 
+@pytest.mark.parametrize("name, scans", [("fact_flights", 2), ("check_domains", 1),
+                                         ("check_foreign_keys", 1), ("daily_flight_volume", 1)])
+def test_flights_are_scanned_no_more_than_needed(spark, small_dir, capsys, name, scans):
+    text = plan_text(getattr(catalog, name)(spark, small_dir), capsys)
+    assert text.count("flights.parquet]") == scans
+
+
 def test_name_folding_runs_python_only_on_the_lookup(spark, small_dir, capsys):
     text = plan_text(catalog.airline_delay_folded_names(spark, small_dir), capsys)
     assert text.count("ArrowEvalPython") == 2  # one operator: tree and details
