@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tables import GAP_CHARS, WORD_GAP, stored, text_or_empty
+from starmart.operators.joins import bounded_broadcast
 
 LEADING = 3
 AGREEMENT = 0.7
@@ -24,32 +25,41 @@ _ENOUGH_WORDS = rf"^{_GAP}*+(?:{_WORD}++{_GAP}++){{{MIN_WORDS - 1}}}{_WORD}"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line of at least ``MIN_WORDS`` words: doc_id, line, words, leaf, body."""
+    """Every line of at least ``MIN_WORDS`` words: doc_id, line, masked text, leaf, body."""
     lines = docs.select("doc_id", F.posexplode(F.split(text_or_empty(), "\n")).alias("line", "raw"))
     masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("raw", _FIELD, "<*>")
                     ).otherwise(F.col("raw"))
     words = F.split(F.btrim(masked, F.lit(GAP_CHARS)), WORD_GAP)
     return lines.where(F.col("raw").rlike(_ENOUGH_WORDS)).select(
-        "doc_id", "line", words.alias("words")).select(
-        "doc_id", "line", "words",
+        "doc_id", "line", masked.alias("masked"), words.alias("words")).select(
+        "doc_id", "line", "masked",
         F.xxhash64(F.size("words"), F.slice("words", 1, LEADING)).alias("leaf"),
         F.xxhash64("words").alias("body"))
 
 
 def _merged_bodies(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Lines that follow another line's template: (body, template)."""
-    bodies = lines.groupBy("leaf", "body").agg(F.count(F.lit(1)).alias("n"))
-    leaves = stored(bodies.groupBy("leaf").agg(
-        F.count(F.lit(1)).alias("bodies"), F.max(F.struct("n", "body"))["body"].alias("template"))
-        .where("bodies > 1").select("leaf", "template"), "mixed-leaves")
-    texts = stored(_lines(docs).join(leaves, "leaf").groupBy("leaf", "template", "body").agg(
-        F.first("words").alias("words")), "mixed-lines")
-    models = texts.where("body = template").select("leaf", F.col("words").alias("model"))
+    """Lines that follow another line's template: (body, template).
+
+    Only one occurrence of every line that shares its leaf with others is read again.
+    """
+    site = F.xxhash64("doc_id", "line", "body")
+    bodies = lines.groupBy("leaf", "body").agg(F.count(F.lit(1)).alias("n"),
+                                               F.min(site).alias("site"))
+    leaves = bodies.groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("bodies"), F.max(F.struct("n", "body"))["body"].alias("template")
+    ).where("bodies > 1").select("leaf", "template")
+    sites = stored(bodies.join(leaves, "leaf").select("site", "template"), "mixed-leaves")
+    texts = stored(_lines(docs).select(site.alias("site"), "body", "masked")
+                   .join(bounded_broadcast(sites), "site")
+                   .dropDuplicates(["body"]).select(
+        "template", "body", F.split(F.btrim("masked", F.lit(GAP_CHARS)), WORD_GAP).alias("words")),
+        "mixed-lines")
+    models = texts.where("body = template").select("template", F.col("words").alias("model"))
     rest = F.size("words") - LEADING
     agree = F.size(F.filter(F.zip_with(
         F.slice("words", LEADING + 1, 1_000_000_000), F.slice("model", LEADING + 1, 1_000_000_000),
         lambda x, y: x == y), lambda same: same))
-    return texts.where("body <> template").join(models, "leaf").where(
+    return texts.where("body <> template").join(models, "template").where(
         (rest > 0) & (agree >= AGREEMENT * rest)).select("body", "template")
 
 
@@ -61,7 +71,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
     lines, so one copy of every text survives.  Lines under three words always stay; a
     null text stays null.  Rows that repeat a doc_id repeat the document.
     """
-    lines = stored(_lines(docs).drop("words"), "line-hashes")
+    lines = stored(_lines(docs).drop("masked"), "line-hashes")
     templates = lines.join(_merged_bodies(docs, lines), "body", "left").select(
         "doc_id", "line", F.coalesce("template", "body").alias("template"))
     recurring = templates.select("template", "doc_id").distinct().groupBy("template").agg(
