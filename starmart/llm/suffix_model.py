@@ -4,39 +4,39 @@ The tree keeps a context of up to ``DEPTH`` bytes when it is frequent enough and
 next-byte distribution diverges from that of the context without its oldest byte.
 Distributions are smoothed towards the shorter context, and every byte of a text is
 scored in the longest kept context that ends before it.
+
+The tree grows with the corpus, so it is never held in one place: it is a table with the
+log probability of every run of ``DEPTH + 1`` bytes that the texts contain.  The texts are
+dealt into parts, and every part is scored with the runs that it contains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import stored, text_or_empty, text_slices
+from starmart.llm.tables import shuffle_partitions, stored, text_or_empty, text_slices
 from starmart.llm.words import LOWER, RollingHash, Words, find_words
 
 DEPTH = 5
-# A kept context makes up at least this share of all positions.  At most
-# (DEPTH + 1) / LEAST_SHARE contexts can, which bounds the model at every corpus size.
-LEAST_SHARE = 2e-5
+# Occurrences of a kept context, whatever the size of the corpus.
+LEAST_COUNT = 2
 LEAST_DIVERGENCE = 0.003
 PRIOR = 20.0
 # Words above this share of all tokens travel with the tasks: at most 1 / HEAD_SHARE.
 HEAD_SHARE = 1e-5
+# Text bytes scored with one table of runs; smaller parts repeat more of the common runs.
+PART_BYTES = 32_000_000
 END = 0
 _BLANK = 0x20
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Children by (context, older byte), 0 for none, and log10 next-byte probabilities."""
-
-    children: np.ndarray
-    log_next: np.ndarray
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _stream(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +76,10 @@ class _Counter:
     def __init__(self) -> None:
         self._keys, self._counts, self._waiting = [], [], 0
 
-    def add(self, keys: np.ndarray) -> None:
+    def add(self, keys: np.ndarray, weight: int = 1) -> None:
         values, counts = np.unique(keys, return_counts=True)
         self._keys.append(values)
-        self._counts.append(counts)
+        self._counts.append(counts * weight)
         self._waiting += len(values)
 
     def take(self, least: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -95,95 +95,114 @@ class _Counter:
 
 
 def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters = {False: _Counter(), True: _Counter()}
+    """Counts of one part's byte runs and words; texts not learnt from add runs with count 0."""
+    counters, part = {False: _Counter(), True: _Counter()}, 0
 
     def take(least: int) -> Iterator[pa.RecordBatch]:
         for is_word, counter in counters.items():
             for keys, counts in counter.take(least):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), is_word)), pa.array(keys.view(np.int64)),
-                     pa.array(counts)], names=["is_word", "key", "n"])
+                    [pa.array(np.full(len(keys), is_word)),
+                     pa.array(np.full(len(keys), part, np.int32)), pa.array(keys.view(np.int64)),
+                     pa.array(counts)], names=["is_word", "part", "key", "n"])
 
     for rows in batches:
-        for _, data, offsets in text_slices(rows.column(0)):
-            words = find_words(data, offsets)
-            stream, ends = _stream(data, offsets, words)
-            counters[False].add(_grams(stream, ends))
-            counters[True].add(RollingHash(LOWER[data]).ranges(words.starts, words.ends))
-            yield from take(3_000_000)
+        if rows.num_rows:
+            part = rows.column("part")[0].as_py()
+        for learnt in (True, False):
+            texts = rows.column("text").filter(pc.equal(rows.column("learnt"), learnt))
+            for _, data, offsets in text_slices(texts):
+                words = find_words(data, offsets)
+                stream, ends = _stream(data, offsets, words)
+                counters[False].add(_grams(stream, ends), int(learnt))
+                if learnt:
+                    counters[True].add(RollingHash(LOWER[data]).ranges(words.starts, words.ends))
+                yield from take(3_000_000)
     yield from take(0)
 
 
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """Occurrences of every word hash and of every run of DEPTH + 1 bytes: (is_word, key, n)."""
-    found = docs.select(text_or_empty().alias("text")).mapInArrow(
-        _count_task, "is_word boolean, key bigint, n bigint")
-    return stored(found.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-
-
-def build_tree(counts: DataFrame) -> SuffixTree:
-    """Test and smooth the frequent contexts; only those reach the driver."""
-    grams = counts.where("not is_word").select("key", "n")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = grams.select(
-        F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"), "key", "n").select(
-        "depth", F.col("n"), F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("key"))
-    entries = levels.groupBy("depth", "key").agg(F.sum("n").alias("n"))
-    context = F.shiftrightunsigned("key", 8)
-    frequent = (entries.groupBy("depth", context.alias("context")).agg(F.sum("n").alias("all_n"))
-                .where(F.col("all_n") >= LEAST_SHARE * total))
-    rows = (entries.withColumn("context", context)
-            .join(F.broadcast(frequent), ["depth", "context"])
-            .orderBy("depth", "context", "key").select("depth", "context", "key", "n").toArrow())
-    depth, contexts, key, n = (rows.column(c).to_numpy() for c in range(4))
-    return _grow(depth, contexts, key & 255, n)
-
-
-def _grow(depth: np.ndarray, context: np.ndarray, symbol: np.ndarray, n: np.ndarray) -> SuffixTree:
-    """Kept contexts as a tree from counts sorted by depth and context."""
-    nodes = {(0, 0): 0}
-    tables = [np.full(256, 1 / 256)]
-    new = np.ones(len(depth), bool)
-    new[1:] = (depth[1:] != depth[:-1]) | (context[1:] != context[:-1])
-    bounds = np.append(np.flatnonzero(new), len(depth))
-    smooth: dict[tuple[int, int], np.ndarray] = {}
-    kept: set[tuple[int, int]] = set()
-    for start, stop in zip(bounds[:-1], bounds[1:], strict=True):
-        d, c = int(depth[start]), int(context[start])
-        if d >= 2 and (c >> (8 * (d - 2))) & 255 == END:
-            continue        # reaches back over the start of its text
-        shorter = c & ((1 << (8 * max(d - 1, 0))) - 1)
-        base = smooth.get((d - 1, shorter), tables[0]) if d else tables[0]
-        own = base * PRIOR
-        own[symbol[start:stop]] += n[start:stop]
-        own /= own.sum()
-        smooth[d, c] = own
-        if d == 0 or float(np.sum(own * np.log(own / base))) >= LEAST_DIVERGENCE:
-            while d > 0:            # the tree needs every shorter context as well
-                kept.add((d, c))
-                d, c = d - 1, c & ((1 << (8 * (d - 1))) - 1)
-    tables = [smooth.get((0, 0), tables[0]), *(smooth[k] for k in sorted(kept))]
-    nodes |= {k: i for i, k in enumerate(sorted(kept), 1)}
-    children = np.zeros((len(tables), 256), np.int32)
-    for (d, c), i in nodes.items():
-        if d:
-            children[nodes[d - 1, c & ((1 << (8 * (d - 1))) - 1)], c >> (8 * (d - 1))] = i
-    return SuffixTree(children, np.log10(np.array(tables)).astype(np.float32))
-
-
-def _log_probabilities(tree: SuffixTree, stream: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte in the longest kept context before it."""
-    padded = np.concatenate([np.zeros(DEPTH, np.uint8), stream])
-    n, flat = len(stream), tree.children.reshape(-1)
-    state = flat[padded[DEPTH - 1:DEPTH - 1 + n]]
-    alive = np.flatnonzero(state)
-    at = state[alive]
-    for back in range(2, DEPTH + 1):
-        at = flat[at * 256 + padded[alive + DEPTH - back]]
-        deeper = at > 0
-        alive, at = alive[deeper], at[deeper]
-        state[alive] = at
-    return tree.log_next.reshape(-1)[state.astype(np.int64) * 256 + stream]
+def _short_contexts(grams: DataFrame) -> np.ndarray:
+    """Next-byte probabilities after every single byte, 256 x 256."""
+    pair = F.col("key").bitwiseAND(0xFFFF)
+    rows = grams.groupBy(pair.alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    n = np.zeros(1 << 16)
+    n[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
+    n = n.reshape(256, 256)
+    single = (n.sum(0) + PRIOR / 256) / (n.sum() + PRIOR)
+    return (n + PRIOR * single) / (n.sum(1, keepdims=True) + PRIOR)
+
+
+def _log_probabilities(keys: np.ndarray, n: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """log10 probability of each run's last byte in the longest kept context before it.
+
+    ``keys`` holds every run whose last context byte pair is among them, so the counts
+    of all contexts of two and more bytes are complete.  Single bytes are always kept.
+    """
+    levels = []
+    for depth in range(DEPTH, 1, -1):
+        shorter, up = np.unique(keys & ((1 << (8 * depth)) - 1), return_inverse=True)
+        levels.append((depth, keys, n, up))
+        keys, n = shorter, np.bincount(up, n, len(shorter))
+    best = chance = short.reshape(-1)[keys]
+    tested = []
+    for depth, keys, n, up in reversed(levels):
+        contexts, owner = np.unique(keys >> 8, return_inverse=True)
+        total = np.bincount(owner, n, len(contexts))
+        base = chance[up]
+        chance = (n + PRIOR * base) / (total[owner] + PRIOR)
+        # Bytes never seen after a context all lose the same share of their probability.
+        left = PRIOR / (total + PRIOR)
+        unseen = np.maximum(1 - np.bincount(owner, base, len(contexts)), 0)
+        divergence = left * np.log(left) * unseen + np.bincount(
+            owner, chance * np.log(chance / base), len(contexts))
+        past_start = (contexts >> (8 * (depth - 2))) & 255 == END
+        kept = (total >= LEAST_COUNT) & (divergence >= LEAST_DIVERGENCE) & ~past_start
+        tested.append((up, owner, kept, chance))
+    for (_, owner, kept, _), (up, longer_owner, longer_kept, _) in zip(
+            tested[-2::-1], tested[:0:-1], strict=True):
+        kept[owner[up[longer_kept[longer_owner]]]] = True   # the tree needs every shorter context
+    for up, owner, kept, chance in tested:
+        best = np.where(kept[owner], chance, best[up])
+    return np.log10(best)
+
+
+def build_tree(grams: DataFrame) -> DataFrame:
+    """The tree as a table: (key, log_p) for every run of DEPTH + 1 bytes in (key, n)."""
+    short = _short_contexts(grams)
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [rows for rows in batches if rows.num_rows]
+        if found:
+            keys, n = (pa.Table.from_batches(found).column(c).to_numpy() for c in range(2))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys), pa.array(_log_probabilities(keys, n, short).astype(np.float32))],
+                names=["key", "log_p"])
+
+    last_two = F.shiftrightunsigned("key", 8).bitwiseAND(0xFFFF)
+    return grams.select("key", "n").repartition(
+        shuffle_partitions(grams.sparkSession), last_two).mapInArrow(test, "key bigint, log_p float")
+
+
+class _Lookup:
+    """Values by 64-bit key for many keys at once, each of which must be present."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        hashed = keys.view(np.uint64) * _ODD
+        order = np.argsort(hashed)
+        self._hashed, self._values = hashed[order], values[order]
+        bits = max(1, len(keys).bit_length())
+        self._shift = np.uint64(64 - bits)
+        self._first = np.searchsorted(
+            self._hashed, np.arange(1 << bits, dtype=np.uint64) << self._shift)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        hashed = keys * _ODD
+        at = self._first[hashed >> self._shift]
+        missed = np.flatnonzero(self._hashed[at] != hashed)
+        while len(missed):
+            at[missed] += 1
+            missed = missed[self._hashed[at[missed]] != hashed[missed]]
+        return self._values[at]
 
 
 def is_held_out() -> Column:
@@ -201,11 +220,18 @@ def score_corpus(docs: DataFrame) -> DataFrame:
     tree's log10 probability of the same sequence.  A null or empty text is its end
     only.  Without any training text all distributions are even.
     """
-    train = docs.where(~is_held_out())
-    counts = count_corpus(train)
-    tree = build_tree(counts)
-    words = counts.where("is_word").select("key", "n")
-    texts = train.count()
+    texts, size = docs.agg(
+        F.count_if(~is_held_out()), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts = 1 + size // PART_BYTES
+    dealt = docs.select("doc_id", text_or_empty().alias("text"), (~is_held_out()).alias("learnt")
+                        ).withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
+                                     .cast("int"))
+    counts = stored(dealt.select("text", "learnt", "part").repartitionById(parts, F.col("part"))
+                    .mapInArrow(_count_task, "is_word boolean, part int, key bigint, n bigint"),
+                    "part-counts")
+    runs = counts.where("not is_word")
+    tree = build_tree(stored(runs.groupBy("key").agg(F.sum("n").alias("n")), "run-counts"))
+    words = stored(counts.where("is_word").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, distinct = n_words + texts, n_distinct + bool(texts)
     scale = total + 0.1 * (distinct + 1)
@@ -213,17 +239,25 @@ def score_corpus(docs: DataFrame) -> DataFrame:
     head = words.where(F.col("n") > least).orderBy("key").toArrow()
     known, seen = head.column(0).to_numpy(), head.column(1).to_numpy()
     end_score = float(np.log10((texts + 0.1) / scale))
-    model = docs.sparkSession.sparkContext.broadcast((tree, known, seen))
+    model = docs.sparkSession.sparkContext.broadcast((known, seen))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, seen = model.value
+        known, seen = model.value
         logs = np.log10((np.append(seen, 0) + 0.1) / scale)
-        for rows in batches:
+        entries, lookup = [], None
+        for mixed in batches:
+            is_text = mixed.column("key").is_null()
+            rows = mixed.select(["doc_id", "text"]).filter(is_text)
+            if lookup is None:          # a part's runs come before its texts
+                entries.append(mixed.select(["key", "log_p"]).filter(pc.invert(is_text)))
+                if rows.num_rows:
+                    table = pa.Table.from_batches(entries)
+                    lookup = _Lookup(*(table.column(c).to_numpy() for c in range(2)))
             for part, data, offsets in text_slices(rows.column(1)):
                 found = find_words(data, offsets)
                 stream, ends = _stream(data, offsets, found)
                 sums = np.concatenate([[0], np.cumsum(
-                    _log_probabilities(tree, stream, ends), dtype=np.float64)])
+                    lookup(_grams(stream, ends)), dtype=np.float64)])
                 bounds = np.concatenate([[0], ends + 1])
                 hashed = RollingHash(LOWER[data]).ranges(found.starts, found.ends).view(np.int64)
                 place = np.searchsorted(known, hashed)
@@ -241,7 +275,10 @@ def score_corpus(docs: DataFrame) -> DataFrame:
                 ], names=["doc_id", "n_tokens", "common_score", "score", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+    mixed = runs.select("part", "key").join(tree, "key").unionByName(
+        dealt.drop("learnt"), allowMissingColumns=True)
+    scored = stored(mixed.repartitionById(parts, F.col("part")).sortWithinPartitions(
+        F.col("key").asc_nulls_last()).select("doc_id", "text", "key", "log_p").mapInArrow(
         score, f"doc_id {kind}, n_tokens bigint, common_score double, score double,"
                " rare array<bigint>").withColumn("row", F.monotonically_increasing_id()),
         "corpus-scores")

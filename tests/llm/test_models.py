@@ -87,6 +87,16 @@ def test_language_model_beats_word_frequencies_on_unseen_text(spark, small_dir):
     assert row[0] > row[1]
 
 
+def test_language_model_learns_rare_runs_in_a_large_corpus(spark):
+    """A sequence seen 40 times is predicted just as well among millions of other bytes."""
+    other = spark.range(1000, 1100).select(
+        "id", F.repeat(F.lit("plain words in a row "), 4000).alias("text"))
+    docs = spark.range(60).select("id", F.lit("82315 82315").alias("text")).union(other).toDF(
+        "doc_id", "text")
+    row = score_corpus(docs).where("held_out and doc_id < 60").first()
+    assert row.score > -6       # twelve bytes, each nearly certain after those before it
+
+
 def test_mix_reaches_weights_and_repeats_exactly(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("same length").alias("text"),
