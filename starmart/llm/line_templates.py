@@ -18,7 +18,7 @@ from starmart.operators.joins import bounded_broadcast
 LEADING = 3
 AGREEMENT = 0.7
 MIN_WORDS = 3
-MIN_DOCS = 3
+MIN_DOCS = 2
 _GAP, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 _FIELD = rf"(?<!{_WORD})[^\x20\x09-\x0D0-9]*+[0-9]{_WORD}*+"
 _ENOUGH_WORDS = rf"^{_GAP}*+(?:{_WORD}++{_GAP}++){{{MIN_WORDS - 1}}}{_WORD}"

@@ -84,6 +84,14 @@ def test_recurring_lines_stay_in_the_first_document(spark, docs):
         i: f"body text number {'abcd'[i]} only" for i in (1, 2, 3)}
 
 
+def test_line_shared_by_two_documents_stays_in_one(spark):
+    passage = " ".join(f"{a}{b}" for a in "bcdfghkl" for b in ("an", "er", "is", "ot", "um", "y", "el"))
+    rows = [(1, f"first story\n{passage}"), (2, f"{passage}\nsecond story"), (3, "third story")]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {
+        1: rows[0][1], 2: "second story", 3: "third story"}
+
+
 def test_empty_tables_give_empty_results(docs):
     empty = docs.limit(0)
     for operator in (content_sort_dedup, similar_documents, remove_repeated_passages,
