@@ -1,18 +1,24 @@
 """Dropping lines that recur across documents, found as log templates.
 
 A tree of fixed depth sorts lines by their number of words and then by their first
-words; words with a digit are variable fields and match any other.  The most common
-line of a leaf is its template, and lines that agree with it in most of the other words
-belong to it; any other line is its own template.  A template that occurs in several
+words; words with a digit are variable fields and match any other.  From the most common
+line of a leaf to the rarest, a line belongs to the first template that it agrees with in
+most of the other words, or else becomes a template itself.  A template that occurs in several
 documents is boilerplate: it stays in the first of them and is dropped from the rest.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import GAP_CHARS, WORD_GAP, stored, text_or_empty
+from starmart.llm.tables import GAP_CHARS, WORD_GAP, shuffle_partitions, stored, text_or_empty
 from starmart.operators.joins import bounded_broadcast
 
 LEADING = 3
@@ -37,6 +43,40 @@ def _lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("words").alias("body"))
 
 
+def _match_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Templates of lines that come leaf by leaf, the most common first.
+
+    Two lines that may differ in k words are equal in at least one of k + 1 sections, so
+    a line is compared only with the templates that share a section with it.
+    """
+    leaf, models, places = None, [], defaultdict(list)
+    for rows in batches:
+        found = []
+        words = rows.column("words")
+        flat, bounds = words.values.to_numpy(), words.offsets.to_numpy()
+        for k, (own_leaf, body) in enumerate(zip(
+                rows.column("leaf").to_pylist(), rows.column("body").to_pylist(), strict=True)):
+            if own_leaf != leaf:
+                leaf, models, places = own_leaf, [], defaultdict(list)
+            own = flat[bounds[k]:bounds[k + 1]].copy()
+            least = math.ceil(AGREEMENT * len(own))
+            sections = len(own) - least + 1
+            cuts = [i * len(own) // sections for i in range(sections + 1)]
+            keys = [(i, own[cuts[i]:cuts[i + 1]].tobytes()) for i in range(sections)]
+            near = sorted({m for key in keys for m in places.get(key, ())})
+            template = next((models[m][0] for m in near
+                             if np.count_nonzero(models[m][1] == own) >= least), None)
+            if template is None:
+                for key in keys:
+                    places[key].append(len(models))
+                models.append((body, own))
+            else:
+                found.append((body, template))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([pair[i] for pair in found], pa.int64()) for i in range(2)],
+            names=["body", "template"])
+
+
 def _merged_bodies(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines that follow another line's template: (body, template).
 
@@ -45,22 +85,21 @@ def _merged_bodies(docs: DataFrame, lines: DataFrame) -> DataFrame:
     site = F.xxhash64("doc_id", "line", "body")
     bodies = lines.groupBy("leaf", "body").agg(F.count(F.lit(1)).alias("n"),
                                                F.min(site).alias("site"))
-    leaves = bodies.groupBy("leaf").agg(
-        F.count(F.lit(1)).alias("bodies"), F.max(F.struct("n", "body"))["body"].alias("template")
-    ).where("bodies > 1").select("leaf", "template")
-    sites = stored(bodies.join(leaves, "leaf").select("site", "template"), "mixed-leaves")
-    texts = stored(_lines(docs).select(site.alias("site"), "body", "masked")
-                   .join(bounded_broadcast(sites), "site")
-                   .dropDuplicates(["body"]).select(
-        "template", "body", F.split(F.btrim("masked", F.lit(GAP_CHARS)), WORD_GAP).alias("words")),
-        "mixed-lines")
-    models = texts.where("body = template").select("template", F.col("words").alias("model"))
+    leaves = bodies.groupBy("leaf").agg(F.count(F.lit(1)).alias("bodies")).where("bodies > 1")
+    sites = stored(bodies.join(leaves.select("leaf"), "leaf").select("site", "n"), "mixed-leaves")
+    words = F.split(F.btrim("masked", F.lit(GAP_CHARS)), WORD_GAP)
     rest = F.size("words") - LEADING
-    agree = F.size(F.filter(F.zip_with(
-        F.slice("words", LEADING + 1, 1_000_000_000), F.slice("model", LEADING + 1, 1_000_000_000),
-        lambda x, y: x == y), lambda same: same))
-    return texts.where("body <> template").join(models, "template").where(
-        (rest > 0) & (agree >= AGREEMENT * rest)).select("body", "template")
+    texts = stored(_lines(docs).select(site.alias("site"), "leaf", "body", "masked")
+                   .join(bounded_broadcast(sites), "site").dropDuplicates(["body"])
+                   .select("leaf", "n", "body", words.alias("words"))
+                   .where(F.ceil(AGREEMENT * rest) < rest)      # shorter ones may not differ at all
+                   .select("leaf", "n", "body", F.transform(
+                       F.slice("words", LEADING + 1, 1_000_000_000), lambda w: F.xxhash64(w))
+                           .alias("words")), "mixed-lines")
+    return stored(texts.repartition(shuffle_partitions(docs.sparkSession), "leaf")
+                  .sortWithinPartitions("leaf", F.desc("n"), F.desc("body"))
+                  .select("leaf", "body", "words")
+                  .mapInArrow(_match_task, "body bigint, template bigint"), "merged-lines")
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:

@@ -92,6 +92,16 @@ def test_line_shared_by_two_documents_stays_in_one(spark):
         1: rows[0][1], 2: "second story", 3: "third story"}
 
 
+def test_lines_with_equal_beginnings_form_several_templates(spark):
+    names = ["Alba", "Brno", "Cork", "Dover"]
+    families = ["Read more about the old harbour of {} and its many boats",
+                "Read more about how people from {} bake their bread every morning"]
+    rows = [(10 * k + i, f"{line.format(name)}\n{name} {k}")
+            for k, line in enumerate(families) for i, name in enumerate(names)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in found.where("dropped_lines = 0").collect()} == {0, 10}
+
+
 def test_empty_tables_give_empty_results(docs):
     empty = docs.limit(0)
     for operator in (content_sort_dedup, similar_documents, remove_repeated_passages,
