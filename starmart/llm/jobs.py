@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.llm.clustering import cluster_vectors
 from starmart.llm.exact_dedup import content_sort_dedup
 from starmart.llm.line_templates import drop_recurring_lines
 from starmart.llm.mixing import mix_sources
+from starmart.llm.packing import pack_documents, with_checksums
 from starmart.llm.quality_classifier import classify_quality
 from starmart.llm.quality_rules import apply_quality_rules
 from starmart.llm.repeated_passages import remove_repeated_passages
@@ -64,3 +67,19 @@ def recurring_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte passages found earlier."""
     return remove_repeated_passages(read_table(spark, source_dir, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every vector, with the digest of its centroid's components."""
+    found = cluster_vectors(read_table(spark, source_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def packed_documents(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None
+                     ) -> DataFrame:
+    """Where the tokens of every document lie in training sequences, with their checksums."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        definition = file.read()
+    return with_checksums(pack_documents(read_table(spark, source_dir, "documents"), definition))
