@@ -31,7 +31,7 @@ END_ID = 1
 # Pieces that wait for a place in a task.
 POOL = 256
 # Text bytes tokenized and tokens returned at once inside a task.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 BATCH_TOKENS = 1_000_000
 
 
@@ -203,12 +203,13 @@ def _tokenized(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[t
     """Documents as examples whose tokens all bear loss."""
     tokenizer = word_tokenizer(definition)
     for batch in batches:
-        for rows, data, offsets in text_slices(batch.column("text"), BATCH_BYTES):
+        for rows, data, _ in text_slices(batch.column("text"), BATCH_BYTES):
+            texts = batch.column("text")[rows]
             if len(data) > 2 * BATCH_BYTES:
-                ids = tokenizer.encode_long(data.tobytes(), BATCH_BYTES)
+                ids = tokenizer.encode_long(texts[0].as_py(), BATCH_BYTES)
                 ends = [0, len(ids)]
             else:
-                ids, ends = tokenizer.encode(data.tobytes(), offsets.tolist())
+                ids, ends = tokenizer.encode(texts)
             for doc_id, first, last in zip(batch.column("doc_id")[rows].to_pylist(), ends, ends[1:]):
                 yield doc_id, np.append(ids[first:last], np.int32(END_ID)), None
 

@@ -7,15 +7,16 @@ those of its words in a row.  A task tokenizes each distinct word once.
 from __future__ import annotations
 
 from functools import cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Bytes of distinct words remembered at once.
-REMEMBERED_BYTES = 32_000_000
+# Characters of distinct words remembered at once.
+REMEMBERED = 6_000_000
 # Stands between new words that are tokenized together.
-MARK = b"\x1f"
+MARK = "\x1f"
 TOGETHER = 1000
 
 
@@ -24,61 +25,64 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        marks = self._ids([MARK.decode()])[0]
+        marks = self._ids([MARK])[0]
         if len(marks) != 1:
             raise ValueError("the tokenizer must give the separator one id")
         self.mark = marks[0]
         self._forget()
 
     def _forget(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.bytes = 0
+        self.places: dict[str, int] = {}
+        self.size = 0
         self.ids = np.zeros(0, np.int32)
         self.ends = np.zeros(1, np.int64)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``; those of word n end at ``ends[n + 1]``."""
         alone = [w for w in words if MARK in w]
-        words = [w for w in words if MARK not in w]
-        joined = [(b" " + MARK + b" ").join([*words[i:i + TOGETHER], b""]).decode()
-                  for i in range(0, len(words), TOGETHER)]
-        ids = np.fromiter(chain.from_iterable(self._ids(joined)), np.int32)
-        marks = np.nonzero(ids == self.mark)[0]
-        each = self._ids([w.decode() for w in alone])
-        ids = np.concatenate([self.ids, np.delete(ids, marks),
-                              np.fromiter(chain.from_iterable(each), np.int32)])
-        lengths = np.concatenate([np.diff(marks, prepend=-1) - 1, [len(i) for i in each]])
-        words += alone
+        words = [w for w in words if MARK not in w] if alone else words
+        found = [self.ids]
+        lengths = []
+        for first in range(0, len(words), TOGETHER):
+            text = f" {MARK} ".join([*words[first:first + TOGETHER], ""])
+            ids = np.array(self._ids([text])[0], np.int32)
+            marks = np.nonzero(ids == self.mark)[0]
+            found.append(np.delete(ids, marks))
+            lengths.append(np.diff(marks, prepend=-1) - 1)
+        for ids in self._ids(alone):
+            found.append(np.array(ids, np.int32))
+            lengths.append([len(ids)])
+        words = words + alone
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.bytes += sum(map(len, words))
-        self.ids, self.ends = ids, np.concatenate(
-            [self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)])
+        self.size += sum(map(len, words))
+        self.ids = np.concatenate(found)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths), dtype=np.int64)])
 
-    def encode(self, raw: bytes, offsets: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the UTF-8 texts between ``offsets`` in a row, and the texts' offsets there."""
-        texts = [raw[first:last].split() for first, last in zip(offsets, offsets[1:])]
-        counts = np.cumsum([0, *map(len, texts)])
-        words = list(chain.from_iterable(texts))
-        if self.bytes > REMEMBERED_BYTES:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row and the n + 1 offsets of the texts there; null is empty."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        counts = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if self.size > REMEMBERED:
             self._forget()
-        if new := list(set(words) - self.places.keys()):
+        if new := [w for w in distinct if w not in self.places]:
             self._learn(new)
-        place = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        starts, lengths = self.ends[place], self.ends[place + 1] - self.ends[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
-        return ids, ends[counts]
+        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        ids = pa.LargeListArray.from_arrays(self.ends, self.ids).take(
+            pa.array(place[words.indices.to_numpy()]))
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[counts]
 
-    def encode_long(self, raw: bytes, part: int) -> np.ndarray:
-        """Ids of one long text, taken in parts of about ``part`` bytes that end at blanks."""
-        found, first = [], 0
-        while first < len(raw):
-            last = raw.find(b" ", first + part)
-            last = len(raw) if last < 0 else last
-            found.append(self.encode(raw[first:last], [0, last - first])[0])
+    def encode_long(self, text: str, part: int) -> np.ndarray:
+        """Ids of one long text, taken in parts of about ``part`` characters that end at blanks."""
+        found, first = [np.zeros(0, np.int32)], 0
+        while first < len(text):
+            last = text.find(" ", first + part)
+            last = len(text) if last < 0 else last
+            found.append(self.encode(pa.array([text[first:last]]))[0])
             first = last
         return np.concatenate(found)
 

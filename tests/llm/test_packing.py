@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -76,10 +77,10 @@ def test_limits_on_loss_hold_for_instruction_data(spark):
 def test_long_texts_and_odd_words_get_the_tokenizer_s_ids(definition):
     """Made-up words around the separator, special tokens and white space beyond ASCII."""
     text = "it's a\x1fb \x1f <|endoftext|>x  é　z. ÀÉ\n\x85 12,5 " * 50
-    words, raw = WordTokenizer(definition), text.encode()
+    words = WordTokenizer(definition)
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    assert words.encode(raw, [0, len(raw)])[0].tolist() == expected
-    assert words.encode_long(raw, 100).tolist() == expected
+    assert words.encode(pa.array([text]))[0].tolist() == expected
+    assert words.encode_long(text, 100).tolist() == expected
 
 
 def test_checksums_cover_the_ids(docs, definition):
