@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         load.add_argument(f"--{table}", help=f"{table} as headed CSV, instead of --sources")
     load.add_argument("--out", required=True, help="folder of the stored star")
     load.add_argument("--mode", default="refresh", choices=["refresh", "append", "add", "resume"])
+    load.add_argument("--delivery", help="name of the delivery that --mode add adds; it counts once")
     run = sub.add_parser("run", help="run one named job and store its result")
     run.add_argument("name", choices=job_names())
     run.add_argument("--sources", required=True)
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         from starmart.sources.tables import read_sources
         sources = (read_sources(spark, args.sources) if args.sources
                    else read_csv_sources(spark, *csv_paths))
-        result = job.run(spark, sources, args.out, args.mode)
+        result = job.run(spark, sources, args.out, args.mode, delivery=args.delivery)
         result.row_counts.show(truncate=False)
     else:
         getattr(catalog, args.name)(spark, args.sources).write.mode("overwrite").parquet(args.out)

@@ -15,7 +15,7 @@ from starmart.operators.graph import link_ranks, reach_summary
 from starmart.plans import audits, checks, job, load, repair, reports, star
 from starmart.plans.model import train_and_evaluate
 from starmart.session import scratch_dir
-from starmart.sources.store import read_stored
+from starmart.sources.store import read_star, read_stored
 from starmart.sources.tables import read_sources, read_table
 from starmart.streaming import flights as streams
 
@@ -377,6 +377,14 @@ def stream_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
                        streams.read_fact_load, True)
 
 
+def stream_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flights of a star that a stream kept up to date, with their dates in the calendar."""
+    stored = _run_stream(spark, source_dir, streams.start_star_load, read_star, True)
+    dates = stored.d_time.select("time_id", "date")
+    flights = stored.f_flights.join(dates, "time_id")
+    return flights.select("flight_id", "date", *stored.f_flights.columns[2:])
+
+
 # ------------------------------------------------------------ model
 
 def arrival_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,21 +50,19 @@ def loaded_from_store(spark: SparkSession, out_dir: str) -> DataFrame:
     planner), giving codes, names, the date and the stored whole-minute
     measures, so every report in ``plans.reports`` runs over stored tables.
     """
-    d_airlines = store.read_stored(spark, out_dir, "d_airlines")
-    d_airports = store.read_stored(spark, out_dir, "d_airports")
-    d_time = store.read_stored(spark, out_dir, "d_time")
-    fact = store.read_stored(spark, out_dir, "f_flights")
+    star = store.read_star(spark, out_dir)
 
     def airport(role: str) -> DataFrame:
-        return d_airports.select(F.col("airport_id").alias(f"{role}_airport_id"),
-                                 F.col("IATA_CODE").alias(f"{role.upper()}_AIRPORT"),
-                                 F.col("AIRPORT").alias(f"{role}_name"))
+        return star.d_airports.select(F.col("airport_id").alias(f"{role}_airport_id"),
+                                      F.col("IATA_CODE").alias(f"{role.upper()}_AIRPORT"),
+                                      F.col("AIRPORT").alias(f"{role}_name"))
 
-    return (fact.join(d_airlines.select("airline_id", F.col("IATA_CODE").alias("AIRLINE"),
-                                        F.col("AIRLINE").alias("airline_name")), "airline_id")
+    airlines = star.d_airlines.select("airline_id", F.col("IATA_CODE").alias("AIRLINE"),
+                                      F.col("AIRLINE").alias("airline_name"))
+    return (star.f_flights.join(airlines, "airline_id")
                 .join(airport("origin"), "origin_airport_id")
                 .join(airport("destination"), "destination_airport_id")
-                .join(d_time.select("time_id", "date"), "time_id"))
+                .join(star.d_time.select("time_id", "date"), "time_id"))
 
 
 def stored_reports(spark: SparkSession, out_dir: str,
@@ -79,8 +77,11 @@ def stored_reports(spark: SparkSession, out_dir: str,
 
 
 def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "refresh",
-        min_flights: int = reports.DEFAULT_MIN_FLIGHTS) -> JobResult:
-    """Run the whole job into ``out_dir``; see the module docstring."""
+        min_flights: int = reports.DEFAULT_MIN_FLIGHTS, delivery: str | None = None) -> JobResult:
+    """Run the whole job into ``out_dir``; see the module docstring.
+
+    ``delivery`` names what ``add`` adds, so that it counts once.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     rejects = audits.reject_counts(sources)
@@ -92,7 +93,7 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
     elif mode == "append":
         load.checked_append(build_star(sources), out_dir)
     elif mode == "add":
-        load.add_delivery(sources, out_dir)
+        load.add_delivery(sources, out_dir, delivery)
     else:
         load.resume(build_star(sources), out_dir)
     # Profiles are stored only once the star is: a refused load writes nothing.

@@ -1,22 +1,28 @@
-"""Storing the star: full refresh, checked append, new deliveries, resuming a stopped load.
+"""Storing the star: full refresh, checked append, deliveries, months, resuming a stopped load.
 
-Every mode checks the star's constraints before its first write and writes the
-dimensions before the fact.  A store is read back through ``sources.store``,
-which only exposes tables whose write committed.
+Every load checks the star's constraints before its first write, writes new folders, the
+dimensions before the fact, and publishes them in one step at its end
+(``sources.store``).  One that stops before that changes nothing and can be run again.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
+from starmart.operators.joins import lookup
 from starmart.operators.keys import positional_id
+from starmart.plans.audits import rejected_flights
 from starmart.plans.checks import enforce
+from starmart.plans.reports import delay_totals
 from starmart.plans.star import (Star, airline_rows, airport_rows, calendar, keyed_flights,
                                  number_flights)
 from starmart.sources import store
+from starmart.sources.store import Published
 from starmart.sources.tables import FlightSources
 
 # Report over the stored star, in Spark SQL.  Averages of whole minutes are
@@ -38,30 +44,56 @@ class AppendRefused(RuntimeError):
 
 def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored table: (table_name, row_count), read from the store."""
-    parts = [store.read_stored(spark, root, name)
-                  .agg(F.count(F.lit(1)).cast(T.LongType()).alias("row_count"))
+    parts = [frame.agg(F.count(F.lit(1)).cast(T.LongType()).alias("row_count"))
                   .select(F.lit(name).alias("table_name"), "row_count")
-             for name in schemas.STAR_SCHEMAS]
+             for name, frame in store.read_star(spark, root).tables().items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def refresh(star: Star, root: str, check: bool = True) -> None:
+def _monthly(star: Star) -> dict[str, DataFrame]:
+    """The star's flights and their report totals, each with its flight month."""
+    months = star.d_time.select("time_id", F.date_format("date", "yyyy-MM").alias("month"))
+    return {"f_flights": lookup(star.f_flights, months, "time_id", "time_id",
+                                {"month": store.MONTH}, "left", checked=True),
+            store.REPORT_TOTALS: delay_totals(star).withColumnRenamed("month", store.MONTH)}
+
+
+def _last_ids(star: Star) -> dict[str, int]:
+    """The highest id of every table."""
+    return {name: frame.agg(F.max(schemas.PRIMARY_KEYS[name])).first()[0] or 0
+            for name, frame in star.tables().items()}
+
+
+def _write(star: Star, root: str, kept: dict[str, list[str]] | None = None) -> dict[str, list[str]]:
+    """Write the star's tables, dimensions first, to new folders; ``kept`` ones are there already."""
+    kept = kept or {}
+    return {name: kept[name] if name in kept else store.write_part(frame, root, name)
+            for name, frame in {**star.tables(), **_monthly(star)}.items()}
+
+
+def _replace(star: Star, root: str, base: Published, parts: dict[str, list[str]],
+             delivery: str | None) -> None:
+    """Publish ``parts`` as the whole star; what it held before goes."""
+    star_now = replace(base, folders=parts, last_ids=_last_ids(star),
+                       deliveries={delivery: 0} if delivery else {})
+    store.publish(star.d_airlines.sparkSession, root, star_now)
+
+
+def refresh(star: Star, root: str, check: bool = True, delivery: str | None = None) -> None:
     """Replace all four stored tables with ``star``; a rerun stores one copy.
 
-    Until a table is replaced readers refuse it, so they never combine two stars.
+    Readers see the old star until the new one is whole.
     """
     spark = star.d_airlines.sparkSession
     kept = star.persisted()
     try:
         if check:
             enforce(kept)
-        store.note_load(spark, root, store.BEGIN)
-        for name, frame in kept.conformed().tables().items():
-            store.write_table(frame, root, name, "overwrite")
-            store.note_load(spark, root, name)
+        base = store.published(spark, root)
+        _replace(kept, root, base, _write(kept, root), delivery)
     finally:
         kept.unpersist()
 
@@ -75,104 +107,161 @@ def _collisions(new: DataFrame, stored: DataFrame, column: str) -> DataFrame:
 def checked_append(star: Star, root: str, check: bool = True) -> None:
     """Append ``star`` to the stored tables unless an id or natural key is already stored.
 
-    Every collision check runs before the first write, so a refused append
-    writes nothing.  Appending into an empty folder stores the star as is.
+    A refused append writes nothing.  Appending into an empty folder stores the star as is.
     """
     spark = star.d_airlines.sparkSession
     star = star.persisted()
     try:
-        _checked_append(spark, star, root, check)
+        if check:
+            enforce(star)
+        base, clashes = store.published(spark, root), []
+        for name, frame in star.tables().items() if base.version else ():
+            stored = store.read_part(spark, root, name, base)
+            for key in (schemas.PRIMARY_KEYS[name], schemas.NATURAL_KEYS.get(name)):
+                if key and not _collisions(frame, stored, key).isEmpty():
+                    clashes.append(f"{name}.{key}")
+        if clashes:
+            raise AppendRefused(f"already stored in {root}: {', '.join(clashes)}")
+        last = {name: max(i, base.last_ids.get(name, 0)) for name, i in _last_ids(star).items()}
+        store.publish(spark, root, replace(base.with_folders(_write(star, root)), last_ids=last))
     finally:
         star.unpersist()
 
 
-def _checked_append(spark: SparkSession, star: Star, root: str, check: bool) -> None:
-    if check:
-        enforce(star)
-    states = {name: store.table_state(spark, root, name) for name in schemas.STAR_SCHEMAS}
-    if any(s == "incomplete" for s in states.values()):
-        raise store.IncompleteTable(f"store {root} has part-written tables {states}; resume it first")
-    tables = star.tables()
-    clashes = []
-    for name, state in states.items():
-        if state != "complete":
-            continue
-        stored = store.read_stored(spark, root, name)
-        keys = [schemas.PRIMARY_KEYS[name]] + ([schemas.NATURAL_KEYS[name]]
-                                               if name in schemas.NATURAL_KEYS else [])
-        for key in keys:
-            if not _collisions(tables[name], stored, key).isEmpty():
-                clashes.append(f"{name}.{key}")
-    if clashes:
-        raise AppendRefused(f"already stored in {root}: {', '.join(clashes)}")
-    for name, frame in star.conformed().tables().items():
-        store.write_table(frame, root, name, "append")
-
-
-def _last_id(df: DataFrame, column: str) -> int:
-    return df.agg(F.max(column)).first()[0] or 0
-
-
-def add_delivery(sources: FlightSources, root: str) -> None:
-    """Add one delivery of flight records to the stored star, or start a star with it.
+def _extend(sources: FlightSources, root: str, base: Published, month: str | None = None,
+            keep_rejected: bool = False, released: bool = False) -> tuple[Published, int]:
+    """The star of ``base`` with the flights of ``sources``, written but not published.
 
-    Carriers, airports and dates not stored yet get ids after the highest stored ones,
-    and so do the loaded flights; stored rows stay as they are.  All constraints are
-    checked first, and a violation adds nothing.  A run that stops before its flights are
-    stored can be repeated: the dimension rows it left are found again.  A delivery whose
-    flights are stored must not be added again.
+    Carriers, airports and dates not stored yet, and all loaded flights, get ids after the
+    highest ones ever used.  Also returns the number of loaded flights.
     """
     spark = sources.flights.sparkSession
-    states = {name: store.table_state(spark, root, name) for name in schemas.STAR_SCHEMAS}
-    if "incomplete" in states.values():
-        raise store.IncompleteTable(f"store {root} has part-written tables {states}; resume it first")
-    stored = {name: store.read_stored(spark, root, name) if states[name] == "complete"
-              else spark.createDataFrame([], schema) for name, schema in schemas.STAR_SCHEMAS.items()}
     delivered = {"d_time": calendar(sources.flights), "d_airlines": airline_rows(sources.airlines),
                  "d_airports": airport_rows(sources.airports)}
-    added, known = {}, {}
+    added, known, last = {}, {}, dict(base.last_ids)
     for name, rows in delivered.items():
         key, natural = schemas.PRIMARY_KEYS[name], schemas.NATURAL_KEYS[name]
-        new = rows.join(stored[name].select(natural), natural, "left_anti").withColumnRenamed(key, "place")
+        stored = store.read_part(spark, root, name, base)
+        new = rows.join(stored.select(natural), natural, "left_anti").withColumnRenamed(key, "place")
         new = positional_id(new, key, ["place"]).drop("place")
-        added[name] = new.withColumn(key, F.col(key) + _last_id(stored[name], key)).checkpoint()
-        # A copy of its own: Spark refreshes persisted plans that read a folder it appends to.
-        known[name] = stored[name].unionByName(added[name]).checkpoint()
+        added[name] = new.withColumn(key, F.col(key) + last.get(name, 0)).checkpoint()
+        known[name] = stored.unionByName(added[name])
+        last[name] = last.get(name, 0) + added[name].count()
     keyed = keyed_flights(sources.flights, **known)
-    flights = number_flights(keyed, sources.flights, after=_last_id(stored["f_flights"], "flight_id"))
+    flights = number_flights(keyed, sources.flights, after=last.get("f_flights", 0))
     star = Star(f_flights=flights, **known).persisted()
     try:
         enforce(star)
-        for name in schemas.STAR_SCHEMAS:
-            rows = added.get(name, star.f_flights)
-            if states[name] == "missing" or not rows.isEmpty():
-                store.write_table(rows, root, name, "append")
+        loaded = star.f_flights.count()
+        last["f_flights"] = last.get("f_flights", 0) + loaded
+        parts = {name: store.write_part(rows, root, name) for name, rows in added.items()
+                 if not rows.isEmpty()}
+        parts |= {name: store.write_part(rows, root, name) for name, rows in _monthly(star).items()}
+        if keep_rejected:
+            rows = rejected_flights(FlightSources(sources.flights, star.d_airlines, star.d_airports))
+            parts[store.REJECTED] = store.write_part(rows, root, store.REJECTED)
     finally:
         star.unpersist()
+    gone = (store.REJECTED,) if released else ()
+    return replace(base.with_folders(parts, gone, month), last_ids=last), loaded
+
+
+def add_delivery(sources: FlightSources, root: str, delivery: str | None = None, number: int = 0,
+                 keep_rejected: bool = False) -> bool:
+    """Add one delivery of flight records to the stored star, or start a star with it.
+
+    New carriers, airports, dates and flights get ids after the stored ones; stored rows
+    stay as they are.  All constraints are checked first, and a violation adds nothing.
+
+    A delivery with a name counts once: sent again, it changes nothing and False is
+    returned.  Of numbered ones under one name, only numbers above the last one count.
+    Unnamed deliveries always count.  With ``keep_rejected``, records that can't be loaded
+    are kept for ``reload_rejected``.
+    """
+    spark = sources.flights.sparkSession
+    base = store.published(spark, root)
+    if delivery is not None and base.deliveries.get(delivery, -1) >= number:
+        return False
+    star, _ = _extend(sources, root, base, keep_rejected=keep_rejected)
+    if delivery is not None:
+        star = replace(star, deliveries={**star.deliveries, delivery: number})
+    store.publish(spark, root, star)
+    return True
+
+
+def replace_month(sources: FlightSources, root: str, year: int, month: int) -> None:
+    """Replace one month's stored flights by ``sources``, a full extract of that month.
+
+    The other months' rows are neither rewritten nor read.  The new flights get ids after
+    the highest ever used.  Readers see the old month until the new one has been checked
+    and stored.
+    """
+    outside = sources.flights.where(~((F.col("YEAR") == year) & (F.col("MONTH") == month)))
+    if not outside.isEmpty():
+        raise ValueError(f"the extract holds flights outside {year}-{month:02}")
+    spark = sources.flights.sparkSession
+    star, _ = _extend(sources, root, store.published(spark, root), f"{year}-{month:02}")
+    store.publish(spark, root, star)
+
+
+def reload_rejected(airlines: DataFrame, airports: DataFrame, root: str) -> int:
+    """Load the kept rejected records that pass now that the lookups have gained codes.
+
+    Loaded records leave the rejected ones in the same step, so every record is always in
+    one of both places.  Stored rows keep their ids.  Returns the number of loaded records;
+    if the lookups bring nothing new, the store doesn't change.
+    """
+    spark = airlines.sparkSession
+    base = store.published(spark, root)
+    if not base.folders.get(store.REJECTED):
+        return 0
+    waiting = store.read_part(spark, root, store.REJECTED, base).drop("failed_columns")
+    star, loaded = _extend(FlightSources(waiting, airlines, airports), root, base,
+                           keep_rejected=True, released=True)
+    if loaded or star.last_ids != base.last_ids:
+        store.publish(spark, root, star)
+    return loaded
+
+
+def _digest(rows: DataFrame) -> tuple:
+    """Number of rows and a sum of their hashes: equal for equal rows in any order."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    return tuple(rows.agg(F.count(F.lit(1)), F.sum(hashes)).first())
 
 
 def resume(star: Star, root: str, check: bool = True) -> list[str]:
-    """Finish a load that stopped part way; returns the tables written now.
+    """Finish a refresh that stopped part way; returns the tables written now.
 
-    Tables that the stopped load stored are kept; a missing table, one whose folder
-    lacks the commit marker, or one left from an older star is written again in full
-    (overwrite), dimensions first.
-    ``star`` must be built from the same sources as the stopped run.
+    A table that is stored already with exactly the rows of ``star``, by the stopped load
+    or before, is kept; all others are written.  Then the whole star is published.
     """
     spark = star.d_airlines.sparkSession
-    kept = star.persisted()
+    built = star.persisted()
     try:
         if check:
-            enforce(kept)
-        written = []
-        for name, frame in kept.conformed().tables().items():
-            if not store.is_complete(spark, root, name):
-                store.write_table(frame, root, name, "overwrite")
-                store.note_load(spark, root, name)
-                written.append(name)
+            enforce(built)
+        base, kept = store.published(spark, root), {}
+        for name, frame in built.conformed().tables().items():
+            there = [*([base.folders[name]] if name in base.folders else []),
+                     *store.left_parts(spark, root, name)]
+            wanted = _digest(frame) if there else None
+            for folders in there:
+                if _digest(store.read_part(spark, root, name, Published(folders={name: folders}))) == wanted:
+                    kept[name] = folders
+                    break
+        written = [name for name in schemas.STAR_SCHEMAS if name not in kept]
+        if written or any(base.folders.get(name) != folders for name, folders in kept.items()):
+            _replace(built, root, base, _write(built, root, kept), None)
         return written
     finally:
-        kept.unpersist()
+        built.unpersist()
+
+
+def merge_folders(spark: SparkSession, root: str) -> None:
+    """Write each table's many folders as one (one per month), as after a stream's small batches."""
+    base = store.published(spark, root)
+    star = store.read_star(spark, root)
+    store.publish(spark, root, base.with_folders(_write(star, root), (*store.SCHEMAS,)))
 
 
 def run_sql(spark: SparkSession, root: str, sql: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import day_type, is_weekend, weekday_from_monday
-from starmart.functions.measures import mean_4dp
+from starmart.functions.measures import mean_4dp, whole_minutes
 from starmart.functions.names import fold_name
 from starmart.operators.joins import MAX_BROADCAST_ROWS, lookup
 from starmart.plans.duck import LOADED_FLIGHTS_CTE, mean_4dp as duck_mean
@@ -89,6 +89,39 @@ def top_airports_with_counts(loaded: DataFrame, min_flights: int = DEFAULT_MIN_F
     return airport_delays(loaded, min_flights, k, with_counts=True)
 
 
+def delay_totals(star) -> DataFrame:
+    """Flights and summed minutes per month, for each group of the three delay reports.
+
+    Sums of different loads can be added up, so reports stay current without a recount.
+    Columns: month (such as 2015-09), report, group_name, flights, minutes.
+    """
+    rows = lookup(star.f_flights, star.d_airlines, "airline_id", "airline_id",
+                  {"AIRLINE": "airline_name"}, "inner", checked=True)
+    rows = lookup(rows, star.d_airports, "origin_airport_id", "airport_id",
+                  {"AIRPORT": "origin_name"}, "inner", checked=True)
+    rows = lookup(rows, star.d_time, "time_id", "time_id", {"date": "date"}, "inner", checked=True)
+    groups = [("airline", F.col("airline_name"), "ARRIVAL_DELAY"),
+              ("airport", F.col("origin_name"), "DEPARTURE_DELAY"),
+              ("day_type", day_type(is_weekend("date")), "ARRIVAL_DELAY")]
+    entries = F.inline(F.array(*[
+        F.struct(F.lit(report).alias("report"), group.alias("group_name"),
+                 whole_minutes(delay).alias("delay")) for report, group, delay in groups]))
+    return rows.select(F.date_format("date", "yyyy-MM").alias("month"), entries).groupBy(
+        "month", "report", "group_name").agg(_count().alias("flights"), F.sum("delay").alias("minutes"))
+
+
+def reports_from_totals(totals: DataFrame) -> DataFrame:
+    """All groups of the delay reports from stored ``delay_totals``: flights and mean delay.
+
+    Means are rounded to 4 decimals, half away from zero.
+    """
+    sums = totals.groupBy("report", "group_name").agg(
+        F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
+    mean = F.col("minutes").cast("decimal(20,0)") / F.col("flights").cast("decimal(14,0)")
+    return sums.select("report", "group_name", "flights",
+                       F.round(mean, 4).cast("double").alias("average_delay"))
+
+
 def top_airports_sql(min_flights: int, with_counts: bool) -> str:
     counts = "CAST(count(*) AS BIGINT) AS total_flights, " if with_counts else ""
     return LOADED_FLIGHTS_CTE + f"""

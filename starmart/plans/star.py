@@ -297,23 +297,25 @@ LEFT JOIN p de ON s.DESTINATION_AIRPORT = de.IATA_CODE
 
 
 
-def fact_ctes(flights: str = "flights", delivery: str = "0") -> str:
+def fact_ctes(flights: str = "flights", delivery: str = "0", dates_by: str | None = None,
+              extra: str = "") -> str:
     """Fact table over the rows of ``flights``, as the end of a WITH clause.
 
-    Ids follow the ``delivery`` expression first, then the date or ``ROW_NUM``.
+    Ids follow the ``delivery`` expression first, then the date or ``ROW_NUM``; dates may
+    follow another one, ``dates_by``.  ``extra`` columns come last.
     """
     return f"""
 a AS (SELECT CAST(row_number() OVER (ORDER BY LINE_NO) AS INTEGER) AS id, IATA_CODE FROM airlines),
 p AS (SELECT CAST(row_number() OVER (ORDER BY LINE_NO) AS INTEGER) AS id, IATA_CODE FROM airports),
 t AS (SELECT CAST(row_number() OVER (ORDER BY nth, d) AS INTEGER) AS id, d
-      FROM (SELECT make_date(YEAR, MONTH, DAY) AS d, min({delivery}) AS nth FROM {flights} GROUP BY 1))
+      FROM (SELECT make_date(YEAR, MONTH, DAY) AS d, min({dates_by or delivery}) AS nth FROM {flights} GROUP BY 1))
 SELECT CAST(row_number() OVER (ORDER BY {delivery}, f.ROW_NUM) AS BIGINT) AS flight_id,
        t.id AS time_id, a.id AS airline_id, o.id AS origin_airport_id,
        de.id AS destination_airport_id,
        CAST(trunc(f.DEPARTURE_DELAY) AS INTEGER) AS DEPARTURE_DELAY,
        CAST(trunc(f.ARRIVAL_DELAY) AS INTEGER) AS ARRIVAL_DELAY,
        CAST(f.AIR_TIME AS FLOAT) AS AIR_TIME, CAST(f.DISTANCE AS INTEGER) AS DISTANCE,
-       CAST(f.CANCELLED AS TINYINT) AS CANCELLED, CAST(f.DIVERTED AS TINYINT) AS DIVERTED
+       CAST(f.CANCELLED AS TINYINT) AS CANCELLED, CAST(f.DIVERTED AS TINYINT) AS DIVERTED{extra}
 FROM {flights} f
 JOIN t ON make_date(f.YEAR, f.MONTH, f.DAY) = t.d
 JOIN a ON f.AIRLINE = a.IATA_CODE

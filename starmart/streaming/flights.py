@@ -20,6 +20,7 @@ from starmart.functions.measures import mean_4dp, present, whole_minutes
 from starmart.operators.joins import lookup
 from starmart.operators.quality import flag_match
 from starmart.plans.audits import HISTOGRAM_BINS, HISTOGRAM_RANGE
+from starmart.plans.load import add_delivery
 from starmart.plans.star import airline_rows, airport_rows, loadable
 from starmart.sources.tables import FlightSources
 
@@ -202,6 +203,27 @@ def start_fact_load(stream: DataFrame, lookups: FlightSources, out_dir: str, che
     return _trigger(writer, available_now, interval).start()
 
 
+def start_star_load(stream: DataFrame, lookups: FlightSources, root: str, checkpoint: str,
+                    available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Keep the whole star in ``root``, calendar and ids included, up to date from ``stream``.
+
+    Every micro-batch is a delivery (``plans.load.add_delivery``), numbered under the
+    stream's own name, so a batch replayed after a stop counts once.  A batch's dates and
+    flights become visible together.  After many small batches, ``plans.load.merge_folders``
+    keeps reading fast.
+    """
+    spark = stream.sparkSession
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        # The id that Spark keeps with the checkpoint: the same after every restart.
+        name = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        add_delivery(FlightSources(batch, lookups.airlines, lookups.airports), root,
+                     f"stream {name}", number)
+
+    writer = stream.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 FACT_LOAD_SCHEMA = (
     "ROW_NUM bigint, date date, airline_id int, origin_airport_id int, destination_airport_id int,"
     " DEPARTURE_DELAY int, ARRIVAL_DELAY int, AIR_TIME float, DISTANCE int, CANCELLED tinyint,"
