@@ -8,11 +8,14 @@ the tasks, and every fact-side check is one pass over the fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.joins import bounded_broadcast
+from starmart.session import checkpoint_root
 
 
 def flag_match(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str,
@@ -39,18 +42,42 @@ def _unpivot_counts(row: DataFrame, table: str, columns: list[str]) -> DataFrame
         F.col("violations").cast(T.LongType()).alias("violations"))
 
 
-def duplicate_values(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Per column: distinct non-null values that occur on more than one row."""
-    parts = []
-    for c in columns:
-        dupes = (df.where(F.col(c).isNotNull()).groupBy(c).count()
-                   .where(F.col("count") > 1)
-                   .agg(F.count(F.lit(1)).alias(c)))
-        parts.append(_unpivot_counts(dupes, table, [c]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def duplicate_values(keys: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
+    """Per column of (table, frame, columns): distinct non-null values on more than one row.
+
+    The values of all tables are counted together, as text, in one shuffle.
+    """
+    values = reduce(DataFrame.union, [
+        frame.select(F.inline(F.array(*[F.struct(F.lit(f"{table}.{c}").alias("key"),
+                                                 F.col(c).cast("string").alias("value")) for c in columns])))
+        for table, frame, columns in keys])
+    repeated = values.where("value IS NOT NULL").groupBy("key", "value").count().where("count > 1")
+    names = [(table, c) for table, _, columns in keys for c in columns]
+    row = repeated.agg(*[F.count_if(F.col("key") == f"{table}.{c}").alias(f"v{i}")
+                         for i, (table, c) in enumerate(names)])
+    pairs = ", ".join(f"'{table}', '{c}', v{i}" for i, (table, c) in enumerate(names))
+    return row.selectExpr(f"stack({len(names)}, {pairs}) AS (table_name, column_name, violations)")
+
+
+def duplicate_ids(df: DataFrame, table: str, column: str) -> DataFrame:
+    """``duplicate_values`` of one integer column, for tables too large to shuffle their ids.
+
+    Each task marks the ids it sees in bitmaps, one per range of 32,768 ids, and only these
+    bitmaps are shuffled: about a bit for an id instead of eight bytes.  A range with more
+    rows than marks holds repeated ids; only such ranges are grouped by id.
+    """
+    ids = df.where(F.col(column).isNotNull()).select(
+        F.col(column).cast(T.LongType()).alias("id"), F.bitmap_bucket_number(column).alias("range"))
+    marks = F.bitmap_construct_agg(F.bitmap_bit_position("id"))
+    checkpoint_root(df.sparkSession)
+    surplus = ids.groupBy("range").agg(F.count(F.lit(1)).alias("rows"), F.bitmap_count(marks).alias("marks")
+                                       ).where("rows > marks").select("range").checkpoint()
+    if surplus.isEmpty():
+        repeated = df.sparkSession.range(0)
+    else:
+        repeated = ids.join(bounded_broadcast(surplus), "range", "left_semi").groupBy("id").count().where(
+            "count > 1")
+    return _unpivot_counts(repeated.agg(F.count(F.lit(1)).alias(column)), table, [column])
 
 
 def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:

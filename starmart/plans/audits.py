@@ -15,7 +15,7 @@ from starmart import schemas
 from starmart.functions.dates import flight_date
 from starmart.functions.measures import present
 from starmart.operators.keys import positional_id
-from starmart.operators.profile import fixed_histogram, value_frequencies
+from starmart.operators.profile import fixed_histogram, histogram_bin, value_frequencies
 from starmart.operators.quality import flag_match
 from starmart.plans.duck import LOADED_FLIGHTS_CTE
 from starmart.plans.repair import distinct_flights
@@ -96,6 +96,37 @@ def reject_counts(sources: FlightSources) -> DataFrame:
         F.count_if(_loadable_row()).cast(T.LongType()).alias("loaded_rows"))
 
 
+def flight_profile(sources: FlightSources) -> DataFrame:
+    """Everything a load reports about the raw flights, in one pass: (kind, value, flights).
+
+    Kinds are 'airline' (carrier codes), 'bin' (of the arrival-delay histogram), 'date' and
+    'outcome': 'missing_measures', 'rejected_rows' or 'loaded_rows', as in ``reject_counts``.
+    Each row counts once per kind; the counts combine inside the tasks.
+    """
+    outcome = (F.when(~_measures_present(), "missing_measures").when(~_loadable_row(), "rejected_rows")
+               .otherwise("loaded_rows"))
+    values = {"airline": F.col("AIRLINE"), "date": flight_date().cast("string"), "outcome": outcome,
+              "bin": histogram_bin("ARRIVAL_DELAY", *HISTOGRAM_RANGE, HISTOGRAM_BINS).cast("string")}
+    entries = F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+                                 for kind, value in values.items()]))
+    return _code_flags(sources).select(entries).groupBy("kind", "value").agg(_count().alias("flights"))
+
+
+def profiled(profile: DataFrame, kind: str, name: str, data_type: str = "string") -> DataFrame:
+    """The non-null values of one kind in ``flight_profile``, as column ``name``, with their counts."""
+    return profile.where((F.col("kind") == kind) & F.col("value").isNotNull()).select(
+        F.col("value").cast(data_type).alias(name), "flights")
+
+
+def profiled_outcomes(profile: DataFrame) -> DataFrame:
+    """``reject_counts`` from ``flight_profile``."""
+    outcomes = ("missing_measures", "rejected_rows", "loaded_rows")
+    sums = [F.coalesce(F.sum(F.when(F.col("value") == o, F.col("flights"))), F.lit(0)).alias(o)
+            for o in outcomes]
+    return profile.where("kind = 'outcome'").agg(
+        F.coalesce(F.sum("flights"), F.lit(0)).alias("raw_rows"), *sums)
+
+
 def rejected_flights(sources: FlightSources) -> DataFrame:
     """Raw rows that the load leaves out, with all their columns and ``failed_columns``.
 

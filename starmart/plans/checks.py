@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart import schemas
-from starmart.operators.quality import (domain_counts, duplicate_values, null_counts,
+from starmart.operators.quality import (domain_counts, duplicate_ids, duplicate_values, null_counts,
                                         orphan_key_counts, row_checks)
 from starmart.plans.duck import STAR_CTE
 from starmart.plans.star import Star
@@ -27,13 +27,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def check_unique_keys(star: Star) -> DataFrame:
     """Primary and natural keys: distinct non-null values held by more than one row."""
     tables = star.tables()
-    frames = []
-    for name in schemas.STAR_SCHEMAS:
-        cols = [schemas.PRIMARY_KEYS[name]]
-        if name in schemas.NATURAL_KEYS:
-            cols.append(schemas.NATURAL_KEYS[name])
-        frames.append(duplicate_values(tables[name], name, cols))
-    return _union(frames)
+    dimensions = [(name, tables[name], [schemas.PRIMARY_KEYS[name], schemas.NATURAL_KEYS[name]])
+                  for name in schemas.NATURAL_KEYS]
+    return duplicate_values(dimensions).unionByName(
+        duplicate_ids(star.f_flights, "f_flights", schemas.PRIMARY_KEYS["f_flights"]))
 
 
 def check_not_null(star: Star) -> DataFrame:

@@ -18,8 +18,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.profile import all_bins
 from starmart.plans import audits, load, reports
 from starmart.plans.star import build_star
+from starmart.session import checkpoint_root
 from starmart.sources import store
 from starmart.sources.tables import FlightSources
 
@@ -84,22 +86,25 @@ def run(spark: SparkSession, sources: FlightSources, out_dir: str, mode: str = "
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    rejects = audits.reject_counts(sources)
+    checkpoint_root(spark)
+    # One pass over the raw flights gives the profiles, the counts and the calendar's dates.
+    seen = audits.flight_profile(sources).checkpoint()
+    rejects = audits.profiled_outcomes(seen)
     counts = rejects.first()
     log.info("raw %s, missing measures %s, rejected %s, loaded %s", counts["raw_rows"],
              counts["missing_measures"], counts["rejected_rows"], counts["loaded_rows"])
-    if mode == "refresh":
-        load.refresh(build_star(sources), out_dir)
-    elif mode == "append":
-        load.checked_append(build_star(sources), out_dir)
-    elif mode == "add":
+    if mode == "add":
         load.add_delivery(sources, out_dir, delivery)
     else:
-        load.resume(build_star(sources), out_dir)
+        store_star = {"refresh": load.refresh, "append": load.checked_append, "resume": load.resume}[mode]
+        dates = audits.profiled(seen, "date", "date", "date").select("date")
+        store_star(build_star(sources, dates=dates), out_dir)
     # Profiles are stored only once the star is: a refused load writes nothing.
     profile = {}
-    for name, frame in (("airline_frequencies", audits.airline_frequencies(sources.flights)),
-                        ("arrival_delay_histogram", audits.delay_histogram(sources.flights))):
+    codes = audits.profiled(seen, "airline", "airline_code").orderBy(F.desc("flights"), "airline_code")
+    bins = all_bins(audits.profiled(seen, "bin", "bin", "int"), *audits.HISTOGRAM_RANGE,
+                    audits.HISTOGRAM_BINS)
+    for name, frame in (("airline_frequencies", codes), ("arrival_delay_histogram", bins)):
         path = f"{out_dir.rstrip('/')}/{PROFILE_DIR}/{name}"
         frame.write.mode("overwrite").parquet(path)
         profile[name] = spark.read.parquet(path)

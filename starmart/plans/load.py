@@ -138,7 +138,7 @@ def _extend(sources: FlightSources, root: str, base: Published, month: str | Non
     spark = sources.flights.sparkSession
     delivered = {"d_time": calendar(sources.flights), "d_airlines": airline_rows(sources.airlines),
                  "d_airports": airport_rows(sources.airports)}
-    added, known, last = {}, {}, dict(base.last_ids)
+    added, known, new_rows, last = {}, {}, {}, dict(base.last_ids)
     for name, rows in delivered.items():
         key, natural = schemas.PRIMARY_KEYS[name], schemas.NATURAL_KEYS[name]
         stored = store.read_part(spark, root, name, base)
@@ -146,7 +146,8 @@ def _extend(sources: FlightSources, root: str, base: Published, month: str | Non
         new = positional_id(new, key, ["place"]).drop("place")
         added[name] = new.withColumn(key, F.col(key) + last.get(name, 0)).checkpoint()
         known[name] = stored.unionByName(added[name])
-        last[name] = last.get(name, 0) + added[name].count()
+        new_rows[name] = added[name].count()
+        last[name] = last.get(name, 0) + new_rows[name]
     keyed = keyed_flights(sources.flights, **known)
     flights = number_flights(keyed, sources.flights, after=last.get("f_flights", 0))
     star = Star(f_flights=flights, **known).persisted()
@@ -155,7 +156,7 @@ def _extend(sources: FlightSources, root: str, base: Published, month: str | Non
         loaded = star.f_flights.count()
         last["f_flights"] = last.get("f_flights", 0) + loaded
         parts = {name: store.write_part(rows, root, name) for name, rows in added.items()
-                 if not rows.isEmpty()}
+                 if new_rows[name]}
         parts |= {name: store.write_part(rows, root, name) for name, rows in _monthly(star).items()}
         if keep_rejected:
             rows = rejected_flights(FlightSources(sources.flights, star.d_airlines, star.d_airports))

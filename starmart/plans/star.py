@@ -99,7 +99,11 @@ def dim_time(flights: DataFrame) -> DataFrame:
     all rejected keeps its row; a day without flights has none.  Date parts are
     derived after the ``distinct``, once per date.
     """
-    dates = flights.select(flight_date().alias("date")).distinct()
+    return numbered_dates(flights.select(flight_date().alias("date")).distinct())
+
+
+def numbered_dates(dates: DataFrame) -> DataFrame:
+    """``d_time`` of the given distinct dates, numbered in their order."""
     numbered = positional_id(dates, "time_id", ["date"])
     return numbered.select(
         "time_id", "date",
@@ -226,13 +230,15 @@ def number_flights(keyed: DataFrame, flights: DataFrame, partitions: int | None
     return numbered.drop("ROW_NUM").withColumn("flight_id", F.col("flight_id") + F.lit(after))
 
 
-def build_star(sources: FlightSources, partitions: int | None = None, numbered: bool = True) -> Star:
+def build_star(sources: FlightSources, partitions: int | None = None, numbered: bool = True,
+               dates: DataFrame | None = None) -> Star:
     """The star before storage casts; ``.conformed()`` gives the stored types.
 
     Without ``numbered`` the fact lacks ``flight_id``, which is enough for checks that
-    don't use it and saves the shuffle of its rows.
+    don't use it and saves the shuffle of its rows.  ``dates`` are the flights' distinct
+    dates, if they are known already; finding them takes a pass over the flights.
     """
-    d_time = calendar(sources.flights)
+    d_time = calendar(sources.flights) if dates is None else numbered_dates(dates).checkpoint()
     d_airlines, d_airports = airline_rows(sources.airlines), airport_rows(sources.airports)
     fact = keyed_flights(sources.flights, d_time, d_airlines, d_airports)
     return Star(d_airlines=d_airlines, d_airports=d_airports, d_time=d_time,

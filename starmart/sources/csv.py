@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas
+from starmart.operators.joins import bounded_broadcast
+from starmart.session import checkpoint_root
 
 # Field values read as missing, besides an empty field.
 NULL_TOKENS = ("NA", "N/A", "NULL", "NaN", "null")
@@ -108,28 +110,47 @@ def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.St
                    for raw in _read_text(spark, paths, options)])
 
 
+def _number_lines(rows: DataFrame, name: str) -> DataFrame:
+    """Number the data lines 1..n in file order, without moving or storing them.
+
+    A first pass counts the lines of every file split, which gives each split's offset; a
+    line's number is its split's offset and its place in the split.  Both passes must see
+    the same splits.  How Spark splits files depends on the number of cores, which may change
+    while a cluster grows, so the session is held to the present one; a line outside the
+    split that was counted raises an error.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism))
+    checkpoint_root(spark)
+    lines = F.sum("__lines").over(Window.orderBy("__file", "__block")) - F.col("__lines")
+    splits = rows.groupBy("__file", "__block").agg(
+        F.count(F.lit(1)).alias("__lines"), F.min("__row").alias("__first")).withColumn(
+        "__before", lines).checkpoint()
+    place = F.col("__row") - F.col("__first")
+    number = F.when(place.between(0, F.col("__lines") - 1), F.col("__before") + place + 1)
+    changed = F.raise_error(F.lit("the files changed, or were split anew, after their lines were counted"))
+    return rows.join(bounded_broadcast(splits), ["__file", "__block"], "left").withColumn(
+        name, F.coalesce(number, changed.cast(T.LongType())))
+
+
 def read_flights_csv(spark: SparkSession, paths: str | Sequence[str],
                      null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Flight records as delivered: the source columns the star uses, typed.
 
-    A file without a ``ROW_NUM`` column gets one: data lines are numbered
-    1..n in file order (file path, then split offset, then place in the
-    split) by the distributed ``running_id``, never in a single task.
+    Files without a ``ROW_NUM`` column get one: data lines are numbered 1..n in file
+    order (by path, then by place in the file).
     """
-    from starmart.operators.keys import running_id
-
     parts = _read_text(spark, paths)
     if any("ROW_NUM" in raw.columns for raw in parts):
-        return _union([raw.select(*_typed(raw, schemas.FLIGHTS_SOURCE.fields, null_tokens))
-                       for raw in parts])
+        return _union([raw.select(*_typed(raw, schemas.FLIGHTS_SOURCE.fields, null_tokens)) for raw in parts])
     fields = [f for f in schemas.FLIGHTS_SOURCE.fields if f.name != "ROW_NUM"]
     typed = _union([raw.select(
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__row"),
         *_typed(raw, fields, null_tokens)) for raw in parts])
-    numbered = running_id(typed, "ROW_NUM", ["__file", "__block", "__row"])
-    return numbered.select(*[f.name for f in schemas.FLIGHTS_SOURCE.fields])
+    return _number_lines(typed, "ROW_NUM").select(*[f.name for f in schemas.FLIGHTS_SOURCE.fields])
 
 
 def read_positioned_csv(spark: SparkSession, path: str, schema: T.StructType,
@@ -166,8 +187,7 @@ def read_csv_sources(spark: SparkSession, flights: str | Sequence[str], airlines
                      airports: str):
     """The three sources from CSV; lookups carry ``LINE_NO`` from their file position."""
     from starmart.sources.tables import FlightSources
-    return FlightSources(
-        flights=read_flights_csv(spark, flights),
-        airlines=read_airlines_csv(spark, airlines).withColumnRenamed("position", "LINE_NO"),
-        airports=read_airports_csv(spark, airports).withColumnRenamed("position", "LINE_NO"),
-    )
+    # The small lists come first: if one is missing, no work is done on the flights.
+    lookups = {"airlines": read_airlines_csv(spark, airlines), "airports": read_airports_csv(spark, airports)}
+    return FlightSources(flights=read_flights_csv(spark, flights), **{
+        name: frame.withColumnRenamed("position", "LINE_NO") for name, frame in lookups.items()})

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart import schemas
-from starmart.functions.measures import mean_4dp, present, whole_minutes
+from starmart.functions.measures import mean_4dp, whole_minutes
 from starmart.operators.joins import lookup
-from starmart.operators.quality import flag_match
-from starmart.plans.audits import HISTOGRAM_BINS, HISTOGRAM_RANGE
+from starmart.operators.profile import all_bins, histogram_counts
+from starmart.plans.audits import (HISTOGRAM_BINS, HISTOGRAM_RANGE, orphan_airport_audit,
+                                   reject_counts)
 from starmart.plans.load import add_delivery
 from starmart.plans.star import airline_rows, airport_rows, loadable
 from starmart.sources.tables import FlightSources
@@ -99,28 +99,13 @@ def read_airline_frequencies(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_arrival_histogram(stream: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True,
                             interval: str | None = None) -> StreamingQuery:
-    low, high = HISTOGRAM_RANGE
-    width = (high - low) / HISTOGRAM_BINS
-    value = F.col("ARRIVAL_DELAY")
-    bin_of = F.least(F.floor((value - F.lit(low)) / F.lit(width)), F.lit(HISTOGRAM_BINS - 1))
-    agg = (stream.where(present(value) & value.between(low, high))
-                 .groupBy(bin_of.cast(T.IntegerType()).alias("bin"))
-                 .agg(F.count(F.lit(1)).cast(T.LongType()).alias("flights")))
+    agg = histogram_counts(stream, "ARRIVAL_DELAY", *HISTOGRAM_RANGE, HISTOGRAM_BINS)
     return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
 
 
 def read_arrival_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
     """All bins, empty ones with 0."""
-    low, high = HISTOGRAM_RANGE
-    width = (high - low) / HISTOGRAM_BINS
-    counts = read_running_table(spark, out_dir)
-    bins = spark.range(HISTOGRAM_BINS).select(F.col("id").cast(T.IntegerType()).alias("bin"))
-    return (bins.join(F.broadcast(counts), "bin", "left")
-                .select("bin",
-                        (F.lit(low) + F.col("bin") * F.lit(width)).cast(T.DoubleType()).alias("bin_start"),
-                        (F.lit(low) + (F.col("bin") + 1) * F.lit(width)).cast(T.DoubleType()).alias("bin_end"),
-                        F.coalesce("flights", F.lit(0)).cast(T.LongType()).alias("flights"))
-                .orderBy("bin"))
+    return all_bins(read_running_table(spark, out_dir), *HISTOGRAM_RANGE, HISTOGRAM_BINS)
 
 
 # ------------------------------------------------------------ audits against the lookups
@@ -128,33 +113,15 @@ def read_arrival_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_orphan_audit(stream: DataFrame, airports: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True,
                        interval: str | None = None) -> StreamingQuery:
-    flagged = flag_match(stream.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT"),
-                         "ORIGIN_AIRPORT", airports, "IATA_CODE", "origin_ok")
-    flagged = flag_match(flagged, "DESTINATION_AIRPORT", airports, "IATA_CODE", "destination_ok")
-    agg = flagged.agg(
-        F.count_if(~F.col("origin_ok")).cast(T.LongType()).alias("orphan_origin"),
-        F.count_if(~F.col("destination_ok")).cast(T.LongType()).alias("orphan_destination"),
-        F.count_if(~(F.col("origin_ok") & F.col("destination_ok"))).cast(T.LongType()).alias("orphan_records"))
-    return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
+    return _start_running_table(orphan_airport_audit(stream, airports), out_dir, checkpoint,
+                                available_now, interval)
 
 
 def start_reject_counts(stream: DataFrame, lookups: FlightSources, out_dir: str, checkpoint: str,
                         available_now: bool = True,
                         interval: str | None = None) -> StreamingQuery:
-    used = stream.select(*schemas.FLIGHT_CODES, *schemas.REQUIRED_MEASURES, *schemas.OTHER_MEASURES)
-    flagged = flag_match(used, "AIRLINE", lookups.airlines, "IATA_CODE", "airline_ok")
-    flagged = flag_match(flagged, "ORIGIN_AIRPORT", lookups.airports, "IATA_CODE", "origin_ok")
-    flagged = flag_match(flagged, "DESTINATION_AIRPORT", lookups.airports, "IATA_CODE", "destination_ok")
-    measures = present("DEPARTURE_DELAY") & present("ARRIVAL_DELAY") & present("AIR_TIME")
-    loadable_row = (measures & F.col("DISTANCE").isNotNull() & F.col("CANCELLED").isNotNull()
-                    & F.col("DIVERTED").isNotNull() & F.col("airline_ok") & F.col("origin_ok")
-                    & F.col("destination_ok"))
-    agg = flagged.agg(
-        F.count(F.lit(1)).cast(T.LongType()).alias("raw_rows"),
-        F.count_if(~measures).cast(T.LongType()).alias("missing_measures"),
-        F.count_if(measures & ~loadable_row).cast(T.LongType()).alias("rejected_rows"),
-        F.count_if(loadable_row).cast(T.LongType()).alias("loaded_rows"))
-    return _start_running_table(agg, out_dir, checkpoint, available_now, interval)
+    counts = reject_counts(FlightSources(stream, lookups.airlines, lookups.airports))
+    return _start_running_table(counts, out_dir, checkpoint, available_now, interval)
 
 
 # ------------------------------------------------------------ the load

@@ -41,9 +41,6 @@ def stop_at(monkeypatch, step):
     monkeypatch.setattr(store, "publish", stopping_publish)
 
 
-STEPS = ["d_time", "f_flights", "publish"]
-
-
 @pytest.fixture(scope="module")
 def sources(spark, small_dir):
     return read_sources(spark, small_dir)
@@ -88,7 +85,7 @@ def test_checked_append_refuses_a_second_copy(spark, sources, expected, tmp_path
     assert counts(spark, out) == expected
 
 
-@pytest.mark.parametrize("step", STEPS)
+@pytest.mark.parametrize("step", ["d_time", "publish"])
 def test_a_stopped_load_changes_nothing_and_can_be_run_again(spark, sources, expected, tmp_path,
                                                              monkeypatch, step):
     out, fresh = str(tmp_path / "star"), str(tmp_path / "fresh")
@@ -161,7 +158,7 @@ def test_readers_keep_the_star_they_opened(spark, sources, expected, tmp_path):
     assert len(store.unused_folders(spark, out)) == len(store.SCHEMAS)
 
 
-@pytest.mark.parametrize("step", STEPS)
+@pytest.mark.parametrize("step", ["f_flights", "publish"])
 def test_resume_keeps_what_the_stopped_load_stored(spark, sources, expected, tmp_path, monkeypatch, step):
     out = str(tmp_path / "star")
     load.refresh(build_star(part(sources, "MONTH <= 3")), out)
@@ -170,7 +167,7 @@ def test_resume_keeps_what_the_stopped_load_stored(spark, sources, expected, tmp
         load.refresh(build_star(sources), out)
     monkeypatch.undo()
     # The older star's lookups hold the same rows, so they are never written again.
-    left = {"d_time": ["d_time", "f_flights"], "f_flights": ["f_flights"], "publish": []}[step]
+    left = {"f_flights": ["f_flights"], "publish": []}[step]
     assert load.resume(build_star(sources), out) == left
     assert counts(spark, out) == expected
     version = store.published(spark, out).version
