@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tables import text_or_empty, text_slices
+from starmart.llm.tables import stored, text_or_empty, text_slices
 
 WIDTH = 6           # bytes that a filter sees
 FILTERS = 12
@@ -147,12 +147,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = TRAIN_DOCS,
     """Train on at most ``max_docs`` labelled documents of up to ``max_bytes`` bytes.
 
     The sample is the one with the smallest hashes of ``doc_id``, so a rerun draws
-    the same documents.  Rows without a label or text are left out.
+    the same documents.  It is chosen by ids and lengths alone; only its own texts are
+    then moved.  Rows without a label or text are left out, and an id counts once.
     """
-    known = labels.where("quality is not null").select("doc_id", "quality")
-    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
-            .join(known, "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_docs).collect())
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    short = F.octet_length("text") <= max_bytes
+    chosen = stored(docs.where(short).select("doc_id").join(known, "doc_id").distinct()
+                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs), "training-ids")
+    rows = (docs.where(short).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").collect())
     return train_network([r["text"].encode() for r in rows],
                          np.array([r["quality"] for r in rows], np.float32))
 
