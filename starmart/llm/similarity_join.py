@@ -30,6 +30,11 @@ WORDS = 5
 PERCENT = 80
 # N-grams above this share of all occurrences count as frequent; at most 1 / share can.
 FREQUENT_SHARE = 2.0 ** -18
+# An n-gram in more prefixes than this is common, however large the corpus.  Common ones are
+# marked in a table of fixed size and go last; each time, others take their places.
+COMMON_HOLDERS = 8
+COMMON_BITS = 27
+COMMON_ROUNDS = 2
 RANGE_BITS = 8
 RANGES = 1 << RANGE_BITS
 
@@ -62,15 +67,44 @@ def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return gram[order], n[order]
 
 
+def _mark_common(profiles: DataFrame, marks: np.ndarray) -> np.ndarray:
+    """``marks`` with the slots of n-grams that more than ``COMMON_HOLDERS`` prefixes hold.
+
+    N-grams that share a slot are marked together.  That changes the order, the same way
+    for all documents, and so never the result.
+    """
+    slot = F.col("gram").bitwiseAND((1 << COMMON_BITS) - 1) + 1
+    found = (profiles.select(F.explode("prefix").alias("gram")).groupBy("gram").count()
+             .where(F.col("count") > COMMON_HOLDERS).select(slot.alias("slot"))
+             .groupBy((F.bitmap_bucket_number("slot") - 1).alias("at"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    marks = marks.reshape(-1, 4096).copy()
+    for row in found.toLocalIterator():
+        marks[row["at"]] |= np.frombuffer(row["bits"], np.uint8)
+    return marks.ravel()
+
+
 def ngram_profiles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Size, identity, ordered prefix and range counts of every document's n-gram set.
 
     Columns: doc_id, n_shingles, identity (equal for equal sets), prefix, ranges.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_ngrams(docs, words))
+    frequent = _frequent_ngrams(docs, words)
+    marks = np.zeros(1 << (COMMON_BITS - 3), np.uint8)
+    profiles = _profiles(docs, words, percent, frequent, marks)
+    for _ in range(COMMON_ROUNDS):
+        marks = _mark_common(profiles, marks)
+        profiles = _profiles(docs, words, percent, frequent, marks)
+    return profiles
+
+
+def _profiles(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray],
+              marks: np.ndarray) -> DataFrame:
+    """``ngram_profiles`` with n-grams ordered by frequency, then unmarked ones first."""
+    sent = docs.sparkSession.sparkContext.broadcast((*frequent, marks))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = frequent.value
+        known, counts, common = sent.value
         for rows in batches:
             for part, data, offsets in text_slices(rows.column(1)):
                 grams, first = shingle_sets(data, offsets, words)
@@ -78,7 +112,9 @@ def ngram_profiles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.searchsorted(known, grams)
                 often = np.where(np.append(known, 0)[place] == grams, np.append(counts, 0)[place], 0)
-                order = np.lexsort((grams, often, owner))
+                slot = (grams & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int64)
+                marked = common[slot >> 3] >> (slot & 7).astype(np.uint8) & 1
+                order = np.lexsort((grams, marked, often, owner))
                 lengths = np.where(sizes, sizes - (percent * sizes + 99) // 100 + 1, 0)
                 inside = np.arange(len(grams)) - first[owner] < lengths[owner]
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(grams))])
