@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import link_ranks, reach_summary
-from starmart.plans import audits, checks, job, load, repair, reports, star
+from starmart.plans import audits, checks, history, job, load, repair, reports, star
 from starmart.plans.model import train_and_evaluate
 from starmart.session import scratch_dir
 from starmart.sources.store import read_star, read_stored
@@ -273,6 +273,16 @@ def aircraft_delay_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.aircraft_delay_chains(read_table(spark, source_dir, "flights"))
 
 
+def delay_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded flights with the delay history known before their day, to train predictions on."""
+    return history.delay_history(read_sources(spark, source_dir))
+
+
+def adjusted_departure_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carriers' and airports' own shares in departure delays."""
+    return history.adjusted_delays(_loaded(spark, source_dir)[1])
+
+
 # ------------------------------------------------------------ loads
 
 def star_schema_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,3 +34,10 @@ def mean_4dp(column: Column | str) -> Column:
     result is then returned as a double.
     """
     return F.avg(_col(column).cast(T.DecimalType(10, 0))).cast(T.DoubleType())
+
+
+def ratio_4dp(total: Column | str, count: Column | str) -> Column:
+    """``mean_4dp`` from a whole sum and a count; null if the count is 0."""
+    n = _col(count)
+    mean = _col(total).cast(T.DecimalType(20, 0)) / F.when(n != 0, n).cast(T.DecimalType(14, 0))
+    return F.round(mean, 4).cast(T.DoubleType())

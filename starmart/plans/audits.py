@@ -127,6 +127,11 @@ def profiled_outcomes(profile: DataFrame) -> DataFrame:
         F.coalesce(F.sum("flights"), F.lit(0)).alias("raw_rows"), *sums)
 
 
+def loaded_records(sources: FlightSources) -> DataFrame:
+    """Raw rows that the load takes, with all their columns; repeated rows kept."""
+    return _code_flags(sources).where(_loadable_row()).select(*sources.flights.columns)
+
+
 def rejected_flights(sources: FlightSources) -> DataFrame:
     """Raw rows that the load leaves out, with all their columns and ``failed_columns``.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import day_type, is_weekend, weekday_from_monday
-from starmart.functions.measures import mean_4dp, whole_minutes
+from starmart.functions.measures import mean_4dp, ratio_4dp, whole_minutes
 from starmart.functions.names import fold_name
 from starmart.operators.joins import MAX_BROADCAST_ROWS, lookup
 from starmart.plans.duck import LOADED_FLIGHTS_CTE, mean_4dp as duck_mean
@@ -117,9 +117,8 @@ def reports_from_totals(totals: DataFrame) -> DataFrame:
     """
     sums = totals.groupBy("report", "group_name").agg(
         F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
-    mean = F.col("minutes").cast("decimal(20,0)") / F.col("flights").cast("decimal(14,0)")
     return sums.select("report", "group_name", "flights",
-                       F.round(mean, 4).cast("double").alias("average_delay"))
+                       ratio_4dp("minutes", "flights").alias("average_delay"))
 
 
 def top_airports_sql(min_flights: int, with_counts: bool) -> str:
