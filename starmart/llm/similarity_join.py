@@ -67,14 +67,14 @@ def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return gram[order], n[order]
 
 
-def _mark_common(profiles: DataFrame, marks: np.ndarray) -> np.ndarray:
+def _mark_common(prefixes: DataFrame, marks: np.ndarray) -> np.ndarray:
     """``marks`` with the slots of n-grams that more than ``COMMON_HOLDERS`` prefixes hold.
 
     N-grams that share a slot are marked together.  That changes the order, the same way
     for all documents, and so never the result.
     """
     slot = F.col("gram").bitwiseAND((1 << COMMON_BITS) - 1) + 1
-    found = (profiles.select(F.explode("prefix").alias("gram")).groupBy("gram").count()
+    found = (prefixes.select(F.explode("prefix").alias("gram")).groupBy("gram").count()
              .where(F.col("count") > COMMON_HOLDERS).select(slot.alias("slot"))
              .groupBy((F.bitmap_bucket_number("slot") - 1).alias("at"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
@@ -91,16 +91,14 @@ def ngram_profiles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     """
     frequent = _frequent_ngrams(docs, words)
     marks = np.zeros(1 << (COMMON_BITS - 3), np.uint8)
-    profiles = _profiles(docs, words, percent, frequent, marks)
     for _ in range(COMMON_ROUNDS):
-        marks = _mark_common(profiles, marks)
-        profiles = _profiles(docs, words, percent, frequent, marks)
-    return profiles
+        marks = _mark_common(_profiles(docs, words, percent, frequent, marks, prefix_only=True), marks)
+    return stored(_profiles(docs, words, percent, frequent, marks), "ngram-profiles")
 
 
 def _profiles(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndarray, np.ndarray],
-              marks: np.ndarray) -> DataFrame:
-    """``ngram_profiles`` with n-grams ordered by frequency, then unmarked ones first."""
+              marks: np.ndarray, prefix_only: bool = False) -> DataFrame:
+    """``ngram_profiles``, or their prefixes alone, with n-grams ordered by frequency, then unmarked ones first."""
     sent = docs.sparkSession.sparkContext.broadcast((*frequent, marks))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,23 +115,26 @@ def _profiles(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndar
                 order = np.lexsort((grams, marked, often, owner))
                 lengths = np.where(sizes, sizes - (percent * sizes + 99) // 100 + 1, 0)
                 inside = np.arange(len(grams)) - first[owner] < lengths[owner]
+                prefix = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
+                    pa.array(grams[order][inside].view(np.int64)))
+                if prefix_only:
+                    yield pa.record_batch({"prefix": prefix})
+                    continue
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(grams))])
                 identity = scramble(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64))
                 ranges = np.bincount(owner * RANGES + (grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64),
                                      minlength=len(sizes) * RANGES).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0)[part], pa.array(sizes), pa.array(identity.view(np.int64)),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                        pa.array(grams[order][inside].view(np.int64))),
+                    rows.column(0)[part], pa.array(sizes), pa.array(identity.view(np.int64)), prefix,
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(len(sizes) + 1) * RANGES, pa.int32()),
                         pa.array(ranges))],
                     names=["doc_id", "n_shingles", "identity", "prefix", "ranges"])
 
-    return stored(docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
-        profile, "doc_id bigint, n_shingles bigint, identity bigint, prefix array<bigint>,"
-                 " ranges array<int>"), "ngram-profiles")
+    columns = ("prefix array<bigint>" if prefix_only else
+               "doc_id bigint, n_shingles bigint, identity bigint, prefix array<bigint>, ranges array<int>")
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(profile, columns)
 
 
 def _ngram_sets(docs: DataFrame, words: int) -> DataFrame:
