@@ -4,7 +4,7 @@ The n-grams of a document are ordered from rare to frequent, the same way everyw
 Two documents that are similar enough share an n-gram within the first fifth of that
 order, so only these prefixes are joined.  Filters on the length, on the number of
 n-grams that the prefixes have in common and on how the rest is spread over the hash
-range discard most candidates.  Each remaining pair is verified once on the whole sets.
+range discard most candidates, sketches of the sets the rest of them.  Each remaining pair is verified once on the whole sets.
 
 A group of near copies shares many n-grams, but its pairs are not all needed to find
 who belongs together: first every member is compared with the most typical document under
@@ -31,12 +31,14 @@ PERCENT = 80
 # N-grams above this share of all occurrences count as frequent; at most 1 / share can.
 FREQUENT_SHARE = 2.0 ** -18
 # An n-gram in more prefixes than this is common, however large the corpus.  Common ones are
-# marked in a table of fixed size and go last; each time, others take their places.
+# marked in a table of fixed size and go last.
 COMMON_HOLDERS = 8
 COMMON_BITS = 27
-COMMON_ROUNDS = 2
 RANGE_BITS = 8
 RANGES = 1 << RANGE_BITS
+# Every n-gram flips one bit of its document's sketch, so two sketches differ in at most as
+# many bits as the sets differ in n-grams.
+SKETCH_BITS = 512
 
 
 def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +69,8 @@ def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return gram[order], n[order]
 
 
-def _mark_common(prefixes: DataFrame, marks: np.ndarray) -> np.ndarray:
-    """``marks`` with the slots of n-grams that more than ``COMMON_HOLDERS`` prefixes hold.
+def _common_marks(prefixes: DataFrame) -> np.ndarray:
+    """Bits set in the slots of n-grams that more than ``COMMON_HOLDERS`` prefixes hold.
 
     N-grams that share a slot are marked together.  That changes the order, the same way
     for all documents, and so never the result.
@@ -78,21 +80,20 @@ def _mark_common(prefixes: DataFrame, marks: np.ndarray) -> np.ndarray:
              .where(F.col("count") > COMMON_HOLDERS).select(slot.alias("slot"))
              .groupBy((F.bitmap_bucket_number("slot") - 1).alias("at"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    marks = marks.reshape(-1, 4096).copy()
+    marks = np.zeros((1 << (COMMON_BITS - 15), 4096), np.uint8)
     for row in found.toLocalIterator():
-        marks[row["at"]] |= np.frombuffer(row["bits"], np.uint8)
+        marks[row["at"]] = np.frombuffer(row["bits"], np.uint8)
     return marks.ravel()
 
 
 def ngram_profiles(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Size, identity, ordered prefix and range counts of every document's n-gram set.
+    """Size, identity, ordered prefix, range counts and sketch of every document's n-gram set.
 
-    Columns: doc_id, n_shingles, identity (equal for equal sets), prefix, ranges.
+    Columns: doc_id, n_shingles, identity (equal for equal sets), prefix, ranges, sketch.
     """
     frequent = _frequent_ngrams(docs, words)
-    marks = np.zeros(1 << (COMMON_BITS - 3), np.uint8)
-    for _ in range(COMMON_ROUNDS):
-        marks = _mark_common(_profiles(docs, words, percent, frequent, marks, prefix_only=True), marks)
+    unmarked = np.zeros(1 << (COMMON_BITS - 3), np.uint8)
+    marks = _common_marks(_profiles(docs, words, percent, frequent, unmarked, prefix_only=True))
     return stored(_profiles(docs, words, percent, frequent, marks), "ngram-profiles")
 
 
@@ -123,17 +124,23 @@ def _profiles(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndar
                     continue
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(grams))])
                 identity = scramble(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64))
-                ranges = np.bincount(owner * RANGES + (grams >> np.uint64(64 - RANGE_BITS)).astype(np.int64),
-                                     minlength=len(sizes) * RANGES).astype(np.int32)
+                bit = (grams // np.uint64(2**64 // SKETCH_BITS)).astype(np.int64)
+                held = np.bincount(owner * SKETCH_BITS + bit, minlength=len(sizes) * SKETCH_BITS)
+                ranges = held.reshape(-1, SKETCH_BITS // RANGES).sum(axis=1).astype(np.int32)
+                sketch = np.packbits((held & 1).astype(np.uint8)).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     rows.column(0)[part], pa.array(sizes), pa.array(identity.view(np.int64)), prefix,
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(len(sizes) + 1) * RANGES, pa.int32()),
-                        pa.array(ranges))],
-                    names=["doc_id", "n_shingles", "identity", "prefix", "ranges"])
+                        pa.array(ranges)),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.arange(len(sizes) + 1) * (SKETCH_BITS // 64), pa.int32()),
+                        pa.array(sketch))],
+                    names=["doc_id", "n_shingles", "identity", "prefix", "ranges", "sketch"])
 
     columns = ("prefix array<bigint>" if prefix_only else
-               "doc_id bigint, n_shingles bigint, identity bigint, prefix array<bigint>, ranges array<int>")
+               "doc_id bigint, n_shingles bigint, identity bigint, prefix array<bigint>,"
+               " ranges array<int>, sketch array<bigint>")
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(profile, columns)
 
 
@@ -155,6 +162,22 @@ def _enough(common: Column, size_a: Column, size_b: Column, percent: int) -> Col
     return (100 + percent) * common >= percent * (size_a + size_b)
 
 
+def _pairs_sharing_ngrams(left: DataFrame, percent: int) -> DataFrame:
+    """A row (a, b, sizes) for every prefix n-gram that two documents of different groups share.
+
+    ``left`` has columns gram, node, size, joined (the group found so far) and sketch.  Pairs
+    whose sizes or sketches differ too much for a link never leave the join.
+    """
+    right = left.withColumnsRenamed({c: f"{c}_b" for c in left.columns})
+    differing = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("sketch_b", F.lit(k))))
+                     for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return left.join(right, (F.col("gram") == F.col("gram_b")) & (F.col("node") < F.col("node_b"))
+                     & (F.col("joined") != F.col("joined_b"))
+                     & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+                     & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("size_b")))
+                     ).select(F.col("node").alias("a"), F.col("node_b").alias("b"), "size", "size_b")
+
+
 def _verify(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, words: int, percent: int
             ) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough, after the suffix filter."""
@@ -213,16 +236,12 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         "apart-ngrams")
     open_grams = apart.groupBy("gram").agg(F.min("joined").alias("x"), F.max("joined").alias("y")
                                            ).where("x < y").select("gram")
-    left = apart.join(open_grams, "gram")
-    right = left.withColumnsRenamed({c: f"{c}_b" for c in left.columns})
+    sketches = profiles.select(F.col("doc_id").alias("node"), "sketch").dropDuplicates(["node"])
+    left = apart.join(open_grams, "gram").join(sketches, "node")
     # Beyond the n-grams common to both prefixes, at most the longer rest can be common.
     rest = F.greatest(*[F.floor((F.col(size) * percent + 99) / 100) - 1
                         for size in ("size", "size_b")])
-    crossing = left.join(right, (F.col("gram") == F.col("gram_b")) & (F.col("node") < F.col("node_b"))
-                         & (F.col("joined") != F.col("joined_b"))
-                         & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
-                         ).groupBy(
-        F.col("node").alias("a"), F.col("node_b").alias("b"), "size", "size_b").agg(
+    crossing = _pairs_sharing_ngrams(left, percent).groupBy("a", "b", "size", "size_b").agg(
         F.count(F.lit(1)).alias("common")).where(
         _enough(F.col("common") + rest, F.col("size"), F.col("size_b"), percent)).select(
         "a", "b").join(stars, ["a", "b"], "left_anti")
