@@ -30,6 +30,8 @@ BLANK = 0x20
 N_BEST = 2
 _BYTE_PENALTY = 10.0
 _FILTER_BITS = 22
+# Longer words are scored one at a time; shorter ones all together, byte by byte.
+_LONG_WORD = 256
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,6 @@ class _Lattice:
 
     def __init__(self, vocab: Vocabulary, data: np.ndarray, starts: np.ndarray,
                  ends: np.ndarray, hashed: RollingHash) -> None:
-        hashes, ids, seen = vocab.table
         longest = int(vocab.lengths.max())
         order = np.argsort(starts - ends, kind="stable")        # longest first
         sizes = (ends - starts)[order]
@@ -98,19 +99,19 @@ class _Lattice:
         last = np.zeros(nodes[-1], np.int32)
         best[nodes[:-1]] = 0
         begin = starts[order]
-        for end in range(1, (sizes[0] if len(sizes) else 0) + 1):
+        long = int(np.searchsorted(-sizes, -_LONG_WORD))
+        for k in range(long):
+            own = slice(nodes[k], nodes[k + 1])
+            best[own], second[own], last[own] = self._walk(vocab, data, hashed, begin[k], sizes[k])
+        for end in range(1, (sizes[long] if long < len(sizes) else 0) + 1):
             live = int(np.searchsorted(-sizes, -end, side="right"))
-            here = nodes[:live] + end
+            here = nodes[long:live] + end
             for length in range(1, min(end, longest) + 1):
-                stop = begin[:live] + end
+                stop = begin[long:live] + end
                 if length == 1:
-                    rows, piece = np.arange(live), vocab.first_byte + data[stop - 1].astype(int)
+                    rows, piece = np.arange(live - long), vocab.first_byte + data[stop - 1].astype(int)
                     self._relax(best, second, last, here, rows, piece, vocab.scores[piece], 1)
-                h = hashed.ranges(stop - length, stop)
-                rows = np.flatnonzero(seen[h >> np.uint64(64 - _FILTER_BITS)])
-                place = np.minimum(np.searchsorted(hashes, h[rows]), len(hashes) - 1)
-                found = hashes[place] == h[rows]
-                rows, piece = rows[found], ids[place[found]]
+                rows, piece = self._matches(vocab, hashed, stop, length)
                 self._relax(best, second, last, here, rows, piece, vocab.scores[piece], length)
         tail = nodes[1:] - 1
         path, owner, at = [], [], tail.copy()
@@ -133,6 +134,47 @@ class _Lattice:
         self.nodes[order] = nodes[:-1]
         self.prefix_scores = best
 
+    @staticmethod
+    def _matches(vocab: Vocabulary, hashed: RollingHash, stop: np.ndarray, length: int
+                 ) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the runs of ``length`` bytes before ``stop`` are pieces, and their ids."""
+        hashes, ids, seen = vocab.table
+        h = hashed.ranges(stop - length, stop)
+        rows = np.flatnonzero(seen[h >> np.uint64(64 - _FILTER_BITS)])
+        place = np.minimum(np.searchsorted(hashes, h[rows]), len(hashes) - 1)
+        found = hashes[place] == h[rows]
+        return rows[found], ids[place[found]]
+
+    @classmethod
+    def _walk(cls, vocab: Vocabulary, data: np.ndarray, hashed: RollingHash, begin: int, size: int
+              ) -> tuple[list[float], list[float], list[int]]:
+        """Best and second-best score and last piece of every prefix of one long word.
+
+        All places of all pieces are found first, one piece length at a time.
+        """
+        ends = [np.arange(1, size + 1)]
+        pieces = [vocab.first_byte + data[begin:begin + size].astype(int)]
+        for length in range(1, min(size, int(vocab.lengths.max())) + 1):
+            rows, piece = cls._matches(vocab, hashed, np.arange(begin + length, begin + size + 1), length)
+            ends.append(rows + length)
+            pieces.append(piece)
+        ends, pieces = np.concatenate(ends), np.concatenate(pieces)
+        order = np.argsort(ends, kind="stable")
+        best, second, last = [-np.inf] * (size + 1), [-np.inf] * (size + 1), [0] * (size + 1)
+        best[0] = 0.0
+        for part in np.array_split(order, len(order) // 50_000 + 1):
+            piece = pieces[part]
+            for end, start, score, p in zip(
+                    ends[part].tolist(), (ends[part] - vocab.lengths[piece]).tolist(),
+                    vocab.scores[piece].tolist(), piece.tolist(), strict=True):
+                first = best[start] + score
+                if first > best[end]:
+                    second[end] = max(best[end], second[start] + score)
+                    best[end], last[end] = first, p
+                else:
+                    second[end] = max(second[end], first)
+        return best, second, last
+
     @staticmethod
     def _relax(best, second, last, here, rows, piece, score, length) -> None:
         at = here[rows]
@@ -145,21 +187,31 @@ class _Lattice:
 
 def _search(vocab: Vocabulary, word: bytes, forward: np.ndarray, n: int
             ) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``n`` best segmentations of one word: A* from its end, guided by ``forward``."""
+    """The ``n`` best segmentations of one word: A* from its end, guided by ``forward``.
+
+    An entry links its first piece to those behind it.  Its total is that of a whole
+    segmentation which no other entry leads to, so no more entries are kept than
+    segmentations are still wanted.
+    """
     longest = int(vocab.lengths.max())
-    agenda = [(-forward[len(word)], len(word), (), 0.0)]
+    agenda = [(-forward[len(word)], len(word), None, 0.0)]
     found = []
     while agenda and len(found) < n:
-        total, end, pieces, behind = heapq.heappop(agenda)
+        total, end, link, behind = agenda.pop(0)
         if end == 0:
-            found.append((-total, pieces))
+            pieces = []
+            while link:
+                piece, link = link
+                pieces.append(piece)
+            found.append((-total, tuple(pieces)))
             continue
         arcs = [vocab.first_byte + word[end - 1]]
         arcs += [vocab.ids[word[start:end]] for start in range(max(0, end - longest), end)
                  if word[start:end] in vocab.ids]
         for piece in arcs:
             start, score = end - int(vocab.lengths[piece]), behind + vocab.scores[piece]
-            heapq.heappush(agenda, (-(forward[start] + score), start, (piece, *pieces), score))
+            agenda.append((-(forward[start] + score), start, (piece, link), score))
+        agenda = heapq.nsmallest(n - len(found), agenda, key=lambda entry: entry[:2])
     return found
 
 

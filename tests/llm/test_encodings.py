@@ -8,6 +8,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+from starmart.llm import segmentation
 from starmart.llm.chat_trees import build_chat_trees, chat_digests, escape, unescape
 from starmart.llm.segmentation import (
     decode_pieces,
@@ -40,6 +41,24 @@ def test_n_best_matches_full_enumeration(vocab, text):
     assert all(restore_text(vocab, p).decode() == text for p in found)
 
 
+def test_long_words_are_scored_like_short_ones(vocab, monkeypatch):
+    data = np.frombuffer("therestofthewords ababababab naïve\tcafé antidis".encode(), np.uint8)
+    offsets = np.array([0, 20, len(data)])
+    together = segment_texts(vocab, data, offsets, 4)
+    monkeypatch.setattr(segmentation, "_LONG_WORD", 1)
+    alone = segment_texts(vocab, data, offsets, 4)
+    assert [p.tolist() for p in alone[0]] == [p.tolist() for p in together[0]]
+    assert alone[1] == together[1]
+
+
+@pytest.mark.parametrize("unit", ["ab", "数据在雪中飞过山谷", "Zm9vYmFyQmF6cXV4"])
+def test_long_text_without_blanks(vocab, unit):
+    text = (unit * (1_000_000 // len(unit.encode()))).encode()
+    found, scores, _ = segment_texts(vocab, np.frombuffer(text, np.uint8), np.array([0, len(text)]), 2)
+    assert scores[0] >= scores[1] and found[0].tolist() != found[1].tolist()
+    assert all(restore_text(vocab, p) == text for p in found)
+
+
 def test_every_text_is_restored(docs, texts, vocab):
     encoded = encode_pieces(docs, vocab)
     assert encoded.where("restored").count() == len(texts)
