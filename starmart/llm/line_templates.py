@@ -107,8 +107,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
 
     Returns the rows and columns of ``docs`` with the shortened ``text`` and
     ``dropped_lines``, their number.  The document with the smallest doc_id keeps its
-    lines, so one copy of every text survives.  Lines under three words always stay; a
-    null text stays null.  Rows that repeat a doc_id repeat the document.
+    lines, so one copy of every text survives.  Lines under three words always stay,
+    since ordinary prose repeats them by chance; a null text stays null.  Rows that repeat a doc_id repeat the document.
     """
     lines = stored(_lines(docs).drop("masked"), "line-hashes")
     templates = lines.join(_merged_bodies(docs, lines), "body", "left").select(
@@ -118,11 +118,13 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame
         F.col("docs") >= min_docs)
     dropped = templates.join(recurring, "template").where("doc_id > first_doc").groupBy(
         F.col("doc_id").alias("dropped_from")).agg(F.collect_set("line").alias("dropped"))
-    kept = docs.drop("dropped_lines").join(dropped, F.col("doc_id") == F.col("dropped_from"), "left")
-    parts = kept.withColumn("parts", F.when(F.col("dropped").isNotNull(), F.split("text", "\n")))
+    rows = docs.select(F.struct("*").alias("row"))      # its columns may have any names
+    parts = rows.join(dropped, F.col("row.doc_id") == F.col("dropped_from"), "left").withColumn(
+        "parts", F.when(F.col("dropped").isNotNull(), F.split("row.text", "\n")))
     stay = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "dropped")
     shorter = F.array_join(F.transform(stay, lambda i: F.get(F.col("parts"), i)), "\n")
     return parts.select(
-        *[F.when(F.col("dropped").isNull(), F.col("text")).otherwise(shorter).alias("text")
-          if c == "text" else kept[c] for c in docs.columns if c != "dropped_lines"],
+        *[F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(shorter).alias("text")
+          if c == "text" else F.col("row").getField(c).alias(c)
+          for c in docs.columns if c != "dropped_lines"],
         F.coalesce(F.size("dropped"), F.lit(0)).alias("dropped_lines"))

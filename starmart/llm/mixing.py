@@ -82,13 +82,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None,
     count = F.aggregate(
         F.sequence(F.lit(1), F.col("draws")), F.lit(0),
         lambda acc, k: acc + F.size(F.filter(
-            "cumulative", lambda p: p <= _uniform(F.lit(seed), F.col("doc_id"), k))))
-    kept = docs.drop("copy")
-    copies = (kept.join(bounded_broadcast(rates),
-                        F.col("source").eqNullSafe(F.col("rated_source")))
+            "cumulative", lambda p: p <= _uniform(F.lit(seed), F.col("row.doc_id"), k))))
+    rows = docs.drop("copy").select(F.struct("*").alias("row"))     # its columns may have any names
+    copies = (rows.join(bounded_broadcast(rates),
+                        F.col("row.source").eqNullSafe(F.col("rated_source")))
               .withColumn("copies", count).where("copies > 0")
-              .select(*[kept[c] for c in kept.columns],
-                      F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
+              .select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
     return (copies.repartition(partitions or shuffle_partitions(spark), place)
             .sortWithinPartitions(place))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starmart.llm.exact_dedup import content_sort_dedup
 from starmart.llm.line_templates import drop_recurring_lines
+from starmart.llm.mixing import mix_sources
 from starmart.llm.quality_rules import apply_quality_rules
 from starmart.llm.repeated_passages import remove_repeated_passages
 from starmart.llm.similarity_join import similar_documents
@@ -57,3 +58,14 @@ def test_rows_without_id_are_returned(unnamed, operator):
     found = operator(unnamed)
     assert found.count() == unnamed.count()
     assert found.where("doc_id is null").count() == 5      # document 5 comes twice
+
+
+@pytest.mark.parametrize("operator", [drop_recurring_lines, mix_sources])
+def test_columns_may_have_any_names(docs, operator):
+    names = ["row", "draws", "cumulative", "copies", "rated_source", "dropped", "parts",
+             "dropped_from", "template", "a.b"]
+    wide = docs.withColumns({name: F.lit(k) for k, name in enumerate(names)})
+    found = operator(wide)
+    assert set(found.columns) >= set(names)
+    assert {tuple(r) for r in found.select([f"`{name}`" for name in names]).collect()} == {
+        tuple(range(len(names)))}
