@@ -34,6 +34,7 @@ HEAD_SHARE = 1e-5
 PART_BYTES = 32_000_000
 END = 0
 _BLANK = 0x20
+_ZERO = 0x0A        # stands for byte 0 of a text; no word contains a line feed
 
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -50,6 +51,7 @@ def _stream(data: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.nda
     np.add.at(flag, words.ends, -1)
     keep = np.cumsum(flag[:-1], dtype=np.int8).astype(bool)
     text = LOWER[data]
+    text[text == END] = _ZERO
     text[gap_at] = _BLANK
     keep[gap_at] = True
     kept = np.concatenate([[0], np.cumsum(keep)])[offsets[1:]]

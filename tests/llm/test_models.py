@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starmart.llm.mixing import mix_sources, repetition_rates
 from starmart.llm.quality_classifier import classify_quality
 from starmart.llm.quality_rules import apply_quality_rules
-from starmart.llm.suffix_model import score_corpus
+from starmart.llm.suffix_model import END, _stream, score_corpus
+from starmart.llm.words import find_words
 
 GAP = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -81,6 +82,15 @@ def test_language_model_base_matches_word_counts(docs, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_only_the_end_of_a_text_is_an_end_symbol():
+    texts = [b"one\x00two  Three", b"\x00", b"", b" four\n"]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = np.cumsum([0, *map(len, texts)])
+    stream, ends = _stream(data, offsets, find_words(data, offsets))
+    assert np.flatnonzero(stream == END).tolist() == ends.tolist()
+    assert bytes(stream) == b"one\ntwo three\x00\n\x00\x00four\x00"
+
+
 def test_language_model_beats_word_frequencies_on_unseen_text(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/../sf0.1/documents.parquet")
     row = score_corpus(docs).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
