@@ -3,7 +3,8 @@
 Every text is measured once.  Quantile sketches of the measures are built per
 language and source and merged into one per language and one of all texts; a
 group with too few texts borrows the next wider one.  A text fails when a measure
-lies far outside the usual range of its group.
+lies far outside the usual range of its group.  Most texts have no symbols and no
+repeats at all, so the range of such a measure follows the few that do.
 """
 
 from __future__ import annotations
@@ -18,10 +19,15 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 
-# Measures with a fence, and the least spread assumed for a group, so that a group
-# of near-identical values does not reject ordinary texts.
-MEASURES = {"symbols_per_word": 0.1, "word_length": 0.8, "dup_line_share": 0.2,
-            "repeat_word_share": 0.1}
+# Measures with a fence.  ``tail`` is the quantile that still counts as usual: lower for
+# measures that spoil more texts.  ``least`` is the smallest margin beyond it, for groups
+# whose texts are all alike: one symbol in 20 words, a tenth of a letter, and so on.
+MEASURES = {
+    "symbols_per_word": {"tail": 0.9, "least": 0.05},
+    "word_length": {"tail": 0.95, "least": 0.1},
+    "dup_line_share": {"tail": 0.98, "least": 0.05},
+    "repeat_word_share": {"tail": 0.98, "least": 0.02},
+}
 FENCE = 3.0
 MIN_GROUP = 200
 SKETCH_K = 1000
@@ -83,6 +89,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         _covered_words(F.col("starts")), F.lit(0).cast("long")).alias("n_repeat_words"))
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def _ratios(measured: DataFrame) -> DataFrame:
     words = F.nullif(F.col("n_words"), F.lit(0))
     return measured.withColumns({
@@ -95,11 +106,12 @@ def _ratios(measured: DataFrame) -> DataFrame:
 def adaptive_fences(measured: DataFrame) -> DataFrame:
     """Lowest and highest usual value of each measure per (lang, source).
 
-    The range is the interquartile range widened by ``FENCE`` times itself on both
-    sides.  Groups under ``MIN_GROUP`` texts take the merged sketch of their
-    language, and small languages that of all texts.
+    The usual values reach up to the measure's ``tail`` quantile and down to the opposite
+    one; each side is widened by ``FENCE`` times that quantile's distance from the median.
+    Only texts that pass the base rule count.  Groups under ``MIN_GROUP`` such texts take
+    the merged sketch of their language, and small languages that of all texts.
     """
-    own = stored(_ratios(measured).where("n_words > 0").groupBy("lang", "source").agg(
+    own = stored(_ratios(measured).where(~_base_failed()).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in MEASURES]),
         "quality-sketches")
@@ -117,14 +129,14 @@ def adaptive_fences(measured: DataFrame) -> DataFrame:
 
     groups = widen(own, merged("lang"), F.col("lang").eqNullSafe(F.col("lang_key")))
     groups = widen(groups, F.broadcast(merged()), F.lit(True))
-    quartile = {m: [F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)) for q in (0.25, 0.75)]
-                for m in MEASURES}
-    spread = {m: FENCE * F.greatest(quartile[m][1] - quartile[m][0], F.lit(least))
-              for m, least in MEASURES.items()}
-    return stored(groups.select(
-        "lang", "source",
-        *[(quartile[m][0] - spread[m]).alias(f"{m}_low") for m in MEASURES],
-        *[(quartile[m][1] + spread[m]).alias(f"{m}_high") for m in MEASURES]), "quality-fences")
+    fences = []
+    for m, rule in MEASURES.items():
+        low, middle, high = (F.kll_sketch_get_quantile_double(F.col(m), F.lit(q))
+                             for q in (1 - rule["tail"], 0.5, rule["tail"]))
+        least = F.lit(rule["least"])
+        fences += [(low - F.greatest(FENCE * (middle - low), least)).alias(f"{m}_low"),
+                   (high + F.greatest(FENCE * (high - middle), least)).alias(f"{m}_high")]
+    return stored(groups.select("lang", "source", *fences), "quality-fences")
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
@@ -144,8 +156,7 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     failed = F.filter(F.array(*[
         F.when(~F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(m))
         for m in MEASURES]), lambda x: x.isNotNull())
-    base_failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    base_failed = _base_failed()
     return joined.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & (F.size(failed) == 0)).alias("kept"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.mixing import mix_sources, repetition_rates
 from starmart.llm.quality_classifier import classify_quality
-from starmart.llm.quality_rules import apply_quality_rules
+from starmart.llm.quality_rules import FENCE, MEASURES, adaptive_fences, apply_quality_rules, measure_texts
 from starmart.llm.suffix_model import END, _stream, score_corpus
 from starmart.llm.words import find_words
 
@@ -52,6 +52,30 @@ def test_unusual_text_fails_its_groups_range(spark):
     assert "symbols_per_word" in found[0].failed
 
 
+def test_limits_follow_each_groups_own_habits(spark):
+    """Prose and price lists, made up here: what is usual in one is far outside the other."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        words = ["w" * int(n) for n in rng.integers(2, 9, 40)]
+        marks = int(rng.integers(0, 12)) if i % 2 else int(rng.random() < 0.05)
+        rows.append((i, " ".join([f"no{i}", *words, *["$5"] * marks]), "en", "prices" if i % 2 else "prose"))
+    rows += [(1000, rows[0][1] + " $5 $6 $7 $8 $9 $1 $2 $3", "en", source) for source in ("prices", "prose")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    fences = {r.source: r for r in adaptive_fences(measure_texts(docs)).collect()}
+    for source, fence in fences.items():
+        own = [_measures(r[1]) for r in rows if r[3] == source]
+        for name, values in (("symbols_per_word", [m[2] / m[0] for m in own if not m[5]]),
+                             ("word_length", [m[1] / m[0] for m in own if not m[5]])):
+            tail, least = MEASURES[name]["tail"], MEASURES[name]["least"]
+            low, middle, high = np.quantile(values, [1 - tail, 0.5, tail], method="inverted_cdf")
+            assert fence[f"{name}_high"] == pytest.approx(high + max(FENCE * (high - middle), least), abs=0.02)
+            assert fence[f"{name}_low"] == pytest.approx(low - max(FENCE * (middle - low), least), abs=0.02)
+    assert fences["prices"].symbols_per_word_high > 3 * fences["prose"].symbols_per_word_high
+    verdicts = apply_quality_rules(docs).where("doc_id = 1000").select("kept", "failed").collect()
+    assert sorted((r.kept, *r.failed) for r in verdicts) == [(False, "symbols_per_word"), (True,)]
+
+
 def test_classifier_separates_held_out_labels(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/../sf0.01/labels.parquet")
