@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import shuffle_partitions, stored, text_or_empty, text_slices
 from starmart.llm.words import LOWER, RollingHash, Words, find_words
 
-DEPTH = 5
+DEPTH = 6           # the tree's table has about three times the rows for each further byte
 # Occurrences of a kept context, whatever the size of the corpus.
 LEAST_COUNT = 2
 LEAST_DIVERGENCE = 0.003

@@ -131,6 +131,18 @@ def test_language_model_learns_rare_runs_in_a_large_corpus(spark):
     assert row.score > -6       # twelve bytes, each nearly certain after those before it
 
 
+def test_language_model_looks_six_bytes_back(spark):
+    """After the same five bytes, only the byte before them tells what follows."""
+    docs = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, "xabcdep").otherwise("yabcdeq")).toDF(
+        "doc_id", "text")
+    unseen = next(i for i in range(10**6, 2 * 10**6) if crc32(str(i).encode()) % 10 == 0)
+    docs = docs.union(spark.createDataFrame([(unseen, "xabcdeq")], docs.schema))
+    scores = {r.text: r.score for r in score_corpus(docs).where("held_out").join(
+        docs, "doc_id").select("text", "score").distinct().collect()}
+    assert scores["xabcdep"] > -0.5 and scores["yabcdeq"] > -0.5     # only the first byte is open
+    assert scores["xabcdeq"] < -2
+
+
 def test_mix_reaches_weights_and_repeats_exactly(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("same length").alias("text"),
