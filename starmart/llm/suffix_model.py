@@ -32,6 +32,8 @@ PRIOR = 20.0
 HEAD_SHARE = 1e-5
 # Text bytes scored with one table of runs; smaller parts repeat more of the common runs.
 PART_BYTES = 32_000_000
+# Counts a task holds.  Half as many distinct runs are still merged, enough for a usual part.
+MOST_COUNTS = 6_000_000
 END = 0
 _BLANK = 0x20
 _ZERO = 0x0A        # stands for byte 0 of a text; no word contains a line feed
@@ -87,9 +89,12 @@ class _Counter:
     def take(self, least: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The sums so far, once more than ``least`` entries wait."""
         if self._waiting > least:
-            keys, place = np.unique(np.concatenate(self._keys), return_inverse=True)
-            counts = np.bincount(place, np.concatenate(self._counts)).astype(np.int64)
+            keys, counts = np.concatenate(self._keys), np.concatenate(self._counts)
             self.__init__()
+            order = np.argsort(keys, kind="stable")     # merges the sorted arrays
+            keys = keys[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, counts = keys[first], np.add.reduceat(counts[order], first)
             if len(keys) <= least // 2:
                 self._keys, self._counts, self._waiting = [keys], [counts], len(keys)
             else:
@@ -119,7 +124,7 @@ def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counters[False].add(_grams(stream, ends), int(learnt))
                 if learnt:
                     counters[True].add(RollingHash(LOWER[data]).ranges(words.starts, words.ends))
-                yield from take(3_000_000)
+                yield from take(MOST_COUNTS)
     yield from take(0)
 
 
