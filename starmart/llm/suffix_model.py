@@ -31,9 +31,9 @@ PRIOR = 20.0
 # Words above this share of all tokens travel with the tasks: at most 1 / HEAD_SHARE.
 HEAD_SHARE = 1e-5
 # Text bytes scored with one table of runs; smaller parts repeat more of the common runs.
-PART_BYTES = 32_000_000
+PART_BYTES = 64_000_000
 # Counts a task holds.  Half as many distinct runs are still merged, enough for a usual part.
-MOST_COUNTS = 6_000_000
+MOST_COUNTS = 8_000_000
 END = 0
 _BLANK = 0x20
 _ZERO = 0x0A        # stands for byte 0 of a text; no word contains a line feed
@@ -83,7 +83,7 @@ class _Counter:
     def add(self, keys: np.ndarray, weight: int = 1) -> None:
         values, counts = np.unique(keys, return_counts=True)
         self._keys.append(values)
-        self._counts.append(counts * weight)
+        self._counts.append((counts * weight).astype(np.int32))    # a part has fewer bytes
         self._waiting += len(values)
 
     def take(self, least: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -98,7 +98,7 @@ class _Counter:
             if len(keys) <= least // 2:
                 self._keys, self._counts, self._waiting = [keys], [counts], len(keys)
             else:
-                yield keys, counts
+                yield keys, counts.astype(np.int64)
 
 
 def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
