@@ -197,10 +197,10 @@ class _Lookup:
         hashed = keys.view(np.uint64) * _ODD
         order = np.argsort(hashed)
         self._hashed, self._values = hashed[order], values[order]
-        bits = max(1, len(keys).bit_length())
+        bits = max(1, len(keys).bit_length() - 1)
         self._shift = np.uint64(64 - bits)
         self._first = np.searchsorted(
-            self._hashed, np.arange(1 << bits, dtype=np.uint64) << self._shift)
+            self._hashed, np.arange(1 << bits, dtype=np.uint64) << self._shift).astype(np.int32)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         hashed = keys * _ODD
@@ -260,6 +260,7 @@ def score_corpus(docs: DataFrame) -> DataFrame:
                 if rows.num_rows:
                     table = pa.Table.from_batches(entries)
                     lookup = _Lookup(*(table.column(c).to_numpy() for c in range(2)))
+                    entries, table = [], None       # free the rows behind the lookup
             for part, data, offsets in text_slices(rows.column(1)):
                 found = find_words(data, offsets)
                 stream, ends = _stream(data, offsets, found)
