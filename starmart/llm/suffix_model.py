@@ -31,7 +31,7 @@ PRIOR = 20.0
 # Words above this share of all tokens travel with the tasks: at most 1 / HEAD_SHARE.
 HEAD_SHARE = 1e-5
 # Text bytes scored with one table of runs; smaller parts repeat more of the common runs.
-PART_BYTES = 64_000_000
+PART_BYTES = 48_000_000
 # Counts a task holds.  Half as many distinct runs are still merged, enough for a usual part.
 MOST_COUNTS = 8_000_000
 END = 0
