@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.llm.mixing import mix_sources, repetition_rates
 from starmart.llm.quality_classifier import classify_quality
 from starmart.llm.quality_rules import FENCE, MEASURES, adaptive_fences, apply_quality_rules, measure_texts
-from starmart.llm.suffix_model import END, _stream, score_corpus
+from starmart.llm.suffix_model import END, _Counter, _stream, score_corpus
 from starmart.llm.words import find_words
 
 GAP = re.compile(r"[\x20\x09-\x0D]+")
@@ -106,6 +107,23 @@ def test_language_model_base_matches_word_counts(docs, texts):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_counting_holds_each_distinct_run_once():
+    keys = np.random.default_rng(2).integers(0, 2**56, 200_000, dtype=np.uint64)
+    counter = _Counter()
+    tracemalloc.start()
+    try:
+        for k in range(21):
+            counter.add(np.append(keys, np.uint64(2**60 + k % 2)), k % 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * len(keys)
+    batches = list(counter.take())
+    found = dict(zip(*(np.concatenate(x).tolist() for x in zip(*batches))))
+    assert found == dict.fromkeys(keys.tolist(), 21) | {2**60: 11, 2**60 + 1: 10}
+    assert not list(counter.take())
+
+
 def test_only_the_end_of_a_text_is_an_end_symbol():
     texts = [b"one\x00two  Three", b"\x00", b"", b" four\n"]
     data = np.frombuffer(b"".join(texts), np.uint8)
