@@ -396,12 +396,13 @@ def aircraft_delay_chains(flights: DataFrame) -> DataFrame:
     """Runs of at least two successive late departures of an aircraft on one date.
 
     Repeated deliveries count once.  A flight that is on time, cancelled or without a
-    departure delay ends a run.  The window and the grouping share one shuffle.
+    departure delay ends a run.  Merging copies, the window and the grouping share one shuffle.
     """
     late = (present("DEPARTURE_DELAY") & (F.col("DEPARTURE_DELAY") > 0)
             & ~F.col("CANCELLED").eqNullSafe(1))
-    legs = distinct_flights(flights.where("TAIL_NUMBER is not null")).select(
-        F.col("TAIL_NUMBER").alias("tail_number"), flight_date().alias("date"),
+    dated = flights.where("TAIL_NUMBER is not null").withColumn("date", flight_date())
+    legs = distinct_flights(dated, together=("TAIL_NUMBER", "date")).select(
+        F.col("TAIL_NUMBER").alias("tail_number"), "date",
         F.struct("SCHEDULED_DEPARTURE", "ROW_NUM", "DEPARTURE_DELAY").alias("leg"), late.alias("late"))
     day = Window.partitionBy("tail_number", "date").orderBy("leg")
     runs = legs.withColumn("run", F.count_if(~F.col("late")).over(day)).where("late")

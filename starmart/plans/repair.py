@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,22 @@ from starmart.sources.tables import FlightSources
 
 # Columns that tell deliveries of one flight apart, not flights.
 DELIVERY_COLUMNS = ("ROW_NUM", "RECEIVED_AT")
+# Rows that a task holds to find the copies among them.
+ROWS_PER_TASK = 250_000
 
 
-def distinct_flights(flights: DataFrame) -> DataFrame:
+def distinct_flights(flights: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Each flight once, with its lowest ``ROW_NUM``; ``RECEIVED_AT`` is left out.
 
     Rows equal in all other columns are one flight, where null equals null and NaN
-    equals NaN.  Copies are merged before the shuffle.
+    equals NaN.  Flights alike in the columns ``together`` end up in one partition.
+
+    Few rows are copies, so merging them before the shuffle would only fill memory.  The
+    rows are dealt to as many tasks as they need, whatever the session's partitions.
     """
     described = [c for c in flights.columns if c not in DELIVERY_COLUMNS]
-    return flights.groupBy(*described).agg(F.min("ROW_NUM").alias("ROW_NUM"))
+    tasks = max(flights.sparkSession.sparkContext.defaultParallelism, 1 + flights.count() // ROWS_PER_TASK)
+    return flights.repartition(tasks, *(together or described)).groupBy(*described).agg(F.min("ROW_NUM").alias("ROW_NUM"))
 
 
 def orphan_airport_matches(flights: DataFrame, airports: DataFrame) -> DataFrame:
