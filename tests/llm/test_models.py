@@ -9,13 +9,14 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.mixing import mix_sources, repetition_rates
 from starmart.llm.quality_classifier import classify_quality
 from starmart.llm.quality_rules import FENCE, MEASURES, adaptive_fences, apply_quality_rules, measure_texts
-from starmart.llm.suffix_model import END, _Counter, _stream, score_corpus
+from starmart.llm.suffix_model import END, _Counter, _stream, _unpack, _unpack_keys, count_parts, score_corpus
 from starmart.llm.words import find_words
 
 GAP = re.compile(r"[\x20\x09-\x0D]+")
@@ -124,6 +125,23 @@ def test_counting_holds_each_distinct_run_once():
     assert not list(counter.take())
 
 
+def test_packed_runs_of_a_part_are_whole_and_small(docs, texts):
+    blocks = count_parts(docs.selectExpr("coalesce(text, '') AS text", "true AS learnt",
+                                         "int(doc_id % 2) AS part"), 2, 4).where("bucket < 4").collect()
+    found, size = Counter(), 0
+    for block in blocks:
+        keys, counts = _unpack_keys(block["keys"]).tolist(), _unpack(block["n"], np.int64).tolist()
+        found.update({(block.part, key): n for key, n in zip(keys, counts, strict=True)})
+        size += sum(pa.compress(block[name], "lz4").size for name in ("keys", "n"))
+    expected = Counter()
+    for doc_id, text, *_ in texts:
+        words = " ".join(_words(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")))
+        stream = bytes(6) + words.encode().replace(b"\0", b"\n") + b"\0"
+        expected.update((doc_id % 2, int.from_bytes(stream[k:k + 7])) for k in range(len(stream) - 6))
+    assert found == expected
+    assert size < 8 * len(found)        # less than the bare keys
+
+
 def test_only_the_end_of_a_text_is_an_end_symbol():
     texts = [b"one\x00two  Three", b"\x00", b"", b" four\n"]
     data = np.frombuffer(b"".join(texts), np.uint8)
