@@ -167,6 +167,17 @@ def test_language_model_learns_rare_runs_in_a_large_corpus(spark):
     assert row.score > -6       # twelve bytes, each nearly certain after those before it
 
 
+def test_language_model_moves_runs_in_small_blocks(spark):
+    """Many blocks cross to Python at once, so a part with many runs has many small ones."""
+    text = " ".join(map(str, np.random.default_rng(3).integers(10**9, 10**10, 10_000)))
+    dealt = spark.createDataFrame([(text, True, 0)], "text string, learnt boolean, part int")
+    blocks = count_parts(dealt, 1, 1).where("bucket = 0").collect()
+    assert max(len(b["keys"]) for b in blocks) <= 8 * 8192
+    keys = np.concatenate([_unpack_keys(b["keys"]) for b in blocks])
+    assert len(np.unique(keys)) == len(keys) > 50_000
+    assert sum(_unpack(b["n"], np.int64).sum() for b in blocks) == len(text) + 1
+
+
 def test_language_model_looks_six_bytes_back(spark):
     """After the same five bytes, only the byte before them tells what follows."""
     docs = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, "xabcdep").otherwise("yabcdeq")).toDF(
