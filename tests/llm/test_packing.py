@@ -83,6 +83,16 @@ def test_long_texts_and_odd_words_get_the_tokenizer_s_ids(definition):
     assert words.encode_long(text, 100).tolist() == expected
 
 
+def test_known_words_before_punctuation_are_not_tokenized_again(definition, monkeypatch):
+    words = WordTokenizer(definition)
+    words.encode(pa.array(["Some plain words . ,"]))
+    expected = Tokenizer.from_str(definition).encode("words, plain. Some", add_special_tokens=False).ids
+    given = []
+    monkeypatch.setattr(words, "_ids", lambda texts: given.extend(texts) or [])
+    assert words.encode(pa.array(["words, plain. Some"]))[0].tolist() == expected
+    assert not given
+
+
 def test_checksums_cover_the_ids(docs, definition):
     pieces = pack_documents(docs, definition)
     found = {(r.sequence_id, r.offset): (r.length, r.ids_crc32) for r in with_checksums(pieces).collect()}
