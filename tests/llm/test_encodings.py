@@ -17,6 +17,7 @@ from starmart.llm.segmentation import (
     restore_text,
     segment_texts,
 )
+from starmart.llm.words import RollingHash
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,17 @@ def test_long_words_are_scored_like_short_ones(vocab, monkeypatch):
     assert alone[1] == together[1]
 
 
+def test_only_words_are_hashed(vocab, monkeypatch):
+    """Pieces are found by their first bytes, without a hash of every run in every word."""
+    hashed = []
+    ranges = RollingHash.ranges
+    monkeypatch.setattr(RollingHash, "ranges", lambda self, starts, ends: (
+        hashed.append(len(starts)), ranges(self, starts, ends))[1])
+    text = b"the rest of the words, and the words again"
+    segment_texts(vocab, np.frombuffer(text, np.uint8), np.array([0, len(text)]), 2)
+    assert sum(hashed) == len(text.split())
+
+
 @pytest.mark.parametrize("unit", ["ab", "数据在雪中飞过山谷", "Zm9vYmFyQmF6cXV4"])
 def test_long_text_without_blanks(vocab, unit):
     text = (unit * (1_000_000 // len(unit.encode()))).encode()
